@@ -35,3 +35,13 @@ def floor_to_hour(ts) -> Column:
 def day_of(ts) -> Column:
     """Calendar date of a zone-free timestamp."""
     return F.to_date(_col(ts))
+
+
+def epoch_seconds(ts) -> Column:
+    """Seconds since 1970-01-01 00:00:00 of a zone-free timestamp (fraction kept).
+
+    Built from calendar fields, so no time zone enters the arithmetic.
+    """
+    ts = _col(ts)
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("decimal(20,6)")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + _seconds_with_fraction(ts)
