@@ -26,7 +26,7 @@ def parse_op_time(text) -> Column:
     def part(i: int) -> Column:
         return F.regexp_extract(t, _DATETIME, i).cast("int")
 
-    real_date = F.try_to_date(F.substring(t, 1, 10), F.lit("yyyy-MM-dd"))
+    real_date = F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd")
     ok = t.rlike(_DATETIME) & real_date.isNotNull()
     return F.when(ok, F.make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)))
 
