@@ -17,6 +17,8 @@ lineage and gives the next round an exact count.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from linkforge.functions.times import floor_to_second
 
 # Largest number of pending keys whose proposals are broadcast in retry rounds.
 BROADCAST_PROPOSALS_LIMIT = 200_000
+# New rows numbered by one ordered task; larger batches are range partitioned.
+ROWS_PER_NUMBERING_TASK = 2_000_000
 
 
 def generate_codes(keys: DataFrame, code_length: int = 6, seed: int = 0, attempt: int = 0) -> DataFrame:
@@ -43,30 +47,35 @@ def allocate_codes(
     code_length: int = 6,
     seed: int = 0,
     max_attempts: int = 8,
+    n_pending: int | None = None,
+    stats: dict | None = None,
 ) -> DataFrame:
     """Codes unique ignoring case against the registry and within the batch.
 
     ``pending`` has one row per ``url_key`` with ``ts`` and ``request_id``;
     any other columns ride along.  Returns every pending key with
     ``short_link_ID`` and ``attempt`` (both NULL when all rounds lost).
+    When the caller knows the number of pending keys (``n_pending``) and it is
+    small, round 0 already broadcasts the proposals instead of shuffling the
+    registry.  ``stats``, if given, receives ``unallocated``: the keys left
+    without a code.
     """
-    taken = registry_code_keys(links)
+    registry_keys = links.select(F.lower("short_link_ID").alias("code_key"))
     payload = [c for c in pending.columns if c not in ("short_link_ID", "attempt")]
     current = pending.select(*payload)
-    n_pending = None
     rounds: list[DataFrame] = []
     for attempt in range(max_attempts):
         proposals = generate_codes(current, code_length, seed, attempt).withColumn(
             "code_key", F.lower("short_link_ID")
         )
-        if attempt == 0 or n_pending > BROADCAST_PROPOSALS_LIMIT:
-            blocked = taken
+        if n_pending is None or n_pending > BROADCAST_PROPOSALS_LIMIT:
+            blocked = registry_keys
             for won in rounds:
                 blocked = blocked.unionByName(won.select("code_key"))
             blocked = blocked.distinct()
         else:
             wanted = F.broadcast(proposals.select("code_key").distinct())
-            blocked = taken.join(wanted, "code_key", "left_semi")
+            blocked = registry_keys.join(wanted, "code_key", "left_semi")
             for won in rounds:
                 blocked = blocked.unionByName(won.select("code_key").join(wanted, "code_key", "left_semi"))
             blocked = blocked.distinct()
@@ -91,6 +100,8 @@ def allocate_codes(
     for won in rounds[1:]:
         result = result.unionByName(won)
     result = result.select(*payload, "short_link_ID", F.col("attempt").cast("int"))
+    if stats is not None:
+        stats["unallocated"] = n_pending
     if n_pending:
         result = result.unionByName(
             current.withColumn("short_link_ID", F.lit(None).cast("string")).withColumn(
@@ -106,18 +117,31 @@ def max_entry(links: DataFrame) -> int:
     return int(value) if value is not None else 0
 
 
-def assign_entries(rows: DataFrame, first_entry_after: int, partitions: int | None = None) -> DataFrame:
+def assign_entries(
+    rows: DataFrame,
+    first_entry_after: int,
+    rows_per_task: int = ROWS_PER_NUMBERING_TASK,
+    n_rows: int | None = None,
+) -> DataFrame:
     """Number ``rows`` consecutively after ``first_entry_after`` in ``(ts, request_id)`` order.
 
-    A global ``row_number`` would pull every row into one task.  Instead the
-    rows are range partitioned on ``(ts, request_id)`` (so even a batch sharing
-    one ``ts`` spreads out), sorted within partitions, and checkpointed; each
-    row's offset is its partition's start (a running sum over the per-partition
-    counts, a table with one row per partition) plus its position inside the
-    partition.  ``op_time`` is ``ts`` cut to whole seconds.
+    The rows are counted first (unless ``n_rows`` is given).  Up to ``rows_per_task`` rows are numbered by
+    one ordered window in a single task (a checked bound).  Beyond that a
+    global ``row_number`` would pull every row into one task, so the rows are
+    range partitioned on ``(ts, request_id)`` (even a batch sharing one ``ts``
+    spreads out), sorted within partitions and checkpointed; each row's number
+    is its partition's start (a running sum over the per-partition counts, a
+    table with one row per partition) plus its position in the partition.
+    ``op_time`` is ``ts`` cut to whole seconds.
     """
-    spark = rows.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if n_rows is None:
+        n_rows = rows.count()
+    base = F.lit(int(first_entry_after))
+    if n_rows <= rows_per_task:
+        order = Window.orderBy("ts", "request_id")
+        numbered = rows.withColumn("entry", base + F.row_number().over(order))
+        return numbered.withColumn("op_time", floor_to_second("ts"))
+    n = int(math.ceil(n_rows / rows_per_task)) * 4
     ordered = (
         rows.repartitionByRange(n, "ts", "request_id")
         .sortWithinPartitions("ts", "request_id")
@@ -139,7 +163,7 @@ def assign_entries(rows: DataFrame, first_entry_after: int, partitions: int | No
     )
     return (
         ordered.join(F.broadcast(starts), "_part")
-        .withColumn("entry", F.lit(int(first_entry_after)) + F.col("_start") + F.col("_pos") + 1)
+        .withColumn("entry", base + F.col("_start") + F.col("_pos") + 1)
         .withColumn("op_time", floor_to_second("ts"))
         .drop("_part", "_pos", "_start")
     )

@@ -21,6 +21,7 @@ from linkforge.operators.submissions import (
     validate_urls,
 )
 from linkforge.plans import tables
+from linkforge.plans.daily import run_daily_batches
 from linkforge.plans.shorten import OUTCOME_COLUMNS, ShortenResult, shorten
 from linkforge.session import run_dir
 from linkforge.sources.registry import Registry
@@ -152,35 +153,14 @@ def registry_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shorten_daily_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shorten each day of submissions in date order, each day seeing earlier days' rows.
 
-    The batch id is the day number since 1970-01-01.  Outcomes of a day are
-    written to their own folder once its registry batch is committed; a
-    restart skips days whose outcomes exist and replays the others.
+    The batch id is the day number since 1970-01-01.  Each day's registry
+    batch is committed before the next day runs; a restart resumes at the
+    first unfinished day.  Outcomes are written partitioned by batch id.
     """
     base = run_dir(spark, "shorten_daily_batches")
     registry = Registry(spark, f"{base}/registry", base=[tables.table_path(tables_dir, tables.LINKS)])
-    return run_daily_batches(
-        registry, tables.submissions(spark, tables_dir), tables.hosts(spark, tables_dir), f"{base}/outcomes"
-    )
-
-
-def run_daily_batches(registry: Registry, submissions: DataFrame, hosts: DataFrame, outcomes_path: str) -> DataFrame:
-    from linkforge.sources import fs
-
-    spark = submissions.sparkSession
-    by_day = submissions.withColumn("batch_id", F.datediff(day_of("ts"), F.lit("1970-01-01").cast("date")))
-    by_day = by_day.checkpoint()
-    days = [r[0] for r in by_day.select("batch_id").distinct().orderBy("batch_id").collect()]
-    for day in days:
-        out_path = f"{outcomes_path}/batch_id={day}"
-        if fs.is_committed(spark, out_path):
-            continue
-        batch = by_day.filter(F.col("batch_id") == day).drop("batch_id")
-        result = shorten_into(registry, batch, hosts, day, deduplicate=False)
-        result.outcomes.select("request_id", "status", "short_link_ID").write.mode("overwrite").parquet(out_path)
-    out = spark.read.schema("request_id long, status string, short_link_ID string").option(
-        "basePath", outcomes_path
-    ).parquet(outcomes_path)
-    return out.select("request_id", F.col("batch_id").cast("int"), "status", "short_link_ID")
+    out = run_daily_batches(registry, tables.submissions(spark, tables_dir), tables.hosts(spark, tables_dir))
+    return tables.write_table(out, f"{base}/outcomes", partition_by=["batch_id"])
 
 
 def create_requests_to_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,6 +41,7 @@ class Registry:
     spark: SparkSession
     root: str
     base: list[str] = field(default_factory=list)
+    _base_checked: bool = field(default=False, init=False, repr=False)
 
     @property
     def batches_path(self) -> str:
@@ -88,9 +89,12 @@ class Registry:
             if before is not None:
                 rows = rows.filter(F.col("batch_id") < before)
             parts.append(rows)
-        else:
-            for path in self.base:
-                parts.append(read_links(self.spark, path).withColumn("batch_id", F.lit(BASE_BATCH_ID).cast("long")))
+        elif self.base:
+            if not self._base_checked:
+                read_links(self.spark, self.base)
+                self._base_checked = True
+            rows = self.spark.read.schema(schemas.LINKS).parquet(*self.base)
+            parts.append(rows.withColumn("batch_id", F.lit(BASE_BATCH_ID).cast("long")))
         ids = [b for b in self.committed_batches() if (upto is None or b > upto) and (before is None or b < before)]
         if ids:
             batch_rows = (
@@ -106,6 +110,10 @@ class Registry:
             out = out.unionByName(p)
         return out
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """Rows of one committed batch."""
+        return self.spark.read.schema(schemas.LINKS).parquet(self.batch_path(batch_id))
+
     def read(self, before: int | None = None) -> DataFrame:
         """The registry rows visible to a batch with id ``before`` (all if None)."""
         return self.read_with_batch(before).select(*schemas.LINK_COLUMNS)
