@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkforge.functions.keys import real_keys, spread_key
 from linkforge.functions.urls import is_ipv4
 
 
@@ -22,20 +23,22 @@ def reduce_hosts(hosts: DataFrame) -> DataFrame:
     )
 
 
-def attach_ip(rows: DataFrame, reduced_hosts: DataFrame, host_col: str = "host", ip_col: str = "ip") -> DataFrame:
+def attach_ip(
+    rows: DataFrame, reduced_hosts: DataFrame, spread_by: str, host_col: str = "host", ip_col: str = "ip"
+) -> DataFrame:
     """Add ``ip_col``: the host itself when it is an IPv4 literal, else its DNS address.
 
-    Only rows whose host needs a name lookup take part in the join; rows with
-    a literal or NULL host skip the shuffle, so neither a flood of NULL hosts
-    nor literal addresses land in one join partition.  A hot host (a popular
-    target) is left to AQE's skew-join split.
+    One left join on the host; rows whose host needs no lookup (a literal or
+    NULL) join on a never-matching key spread by ``spread_by``, so a flood of
+    NULL hosts cannot land in one partition.  A hot host (a popular target) is
+    left to AQE's skew-join split, or to a broadcast when the reduced DNS table
+    measures small.
     """
     host = F.col(host_col)
-    needs_lookup = host.isNotNull() & ~is_ipv4(host)
-    looked_up = rows.filter(needs_lookup).join(
-        reduced_hosts.select(F.col("host").alias(host_col), F.col("ip").alias(ip_col)),
-        host_col,
-        "left",
+    literal = is_ipv4(host)
+    key = spread_key(host, ~literal, F.col(spread_by))
+    answers = reduced_hosts.filter(real_keys(F.col("host"))).select(
+        F.col("host").alias("_host_key"), F.col("ip").alias("_dns_ip")
     )
-    direct = rows.filter(~needs_lookup).withColumn(ip_col, F.when(is_ipv4(host), host))
-    return looked_up.unionByName(direct)
+    joined = rows.withColumn("_host_key", key).join(answers, "_host_key", "left")
+    return joined.withColumn(ip_col, F.when(literal, host).otherwise(F.col("_dns_ip"))).drop("_host_key", "_dns_ip")

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkforge.functions.keys import real_keys, spread_key
 from linkforge.functions.requests import route, submitted_url
 from linkforge.functions.urls import redirect_target
 
@@ -92,22 +93,33 @@ def resolve_requests(
     """Route every request and resolve lookups.
 
     Returns all requests with ``route``, ``status`` (the lookup outcome, or the
-    route), ``location`` and the resolved ``entry``/``short_link_ID``.
+    route), ``location`` and the resolved ``entry``/``short_link_ID``.  One
+    left join serves all routes: requests that are not lookups join on a
+    never-matching key spread by ``request_id``.
     """
     classified = classify_requests(requests, code_length)
-    lookups = resolve_codes(classified.filter(F.col("route") == "lookup"), links, case_sensitive)
-    others = (
-        classified.filter(F.col("route") != "lookup")
-        .withColumn("code_key", F.lit(None).cast("string"))
-        .withColumn("status", F.col("route"))
-        .withColumn("entry", F.lit(None).cast("long"))
-        .withColumn("short_link_ID", F.lit(None).cast("string"))
-        .withColumn("long_link", F.lit(None).cast("string"))
-        .withColumn("op_time", F.lit(None).cast("timestamp_ntz"))
+    index = (
+        code_index(links, case_sensitive)
+        .filter(real_keys(F.col("code_key")))
+        .withColumnRenamed("short_link_ID", "registered_code")
+        .withColumnRenamed("entry", "registered_entry")
+        .withColumnRenamed("long_link", "registered_link")
+        .withColumnRenamed("op_time", "registered_time")
     )
-    both = lookups.unionByName(others)
-    return both.withColumn(
-        "location", F.when(F.col("status") == "found", location("long_link", "is_https"))
+    is_lookup = F.col("route") == "lookup"
+    key = spread_key(lookup_key("code", case_sensitive), is_lookup, F.col("request_id"))
+    joined = classified.withColumn("code_key", key).join(index, "code_key", "left")
+    found = is_lookup & F.coalesce(F.col("n_rows") == 1, F.lit(False))
+    status = F.when(~is_lookup, F.col("route")).when(found, F.lit("found")).otherwise(F.lit("not_found"))
+    return (
+        joined.withColumn("status", status)
+        .withColumn("code_key", F.when(is_lookup, F.col("code_key")))
+        .withColumn("entry", F.when(found, F.col("registered_entry")))
+        .withColumn("short_link_ID", F.when(found, F.col("registered_code")))
+        .withColumn("long_link", F.when(found, F.col("registered_link")))
+        .withColumn("op_time", F.when(found, F.col("registered_time")))
+        .withColumn("location", F.when(found, location("registered_link", "is_https")))
+        .drop("n_rows", "registered_code", "registered_entry", "registered_link", "registered_time")
     )
 
 

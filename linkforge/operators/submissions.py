@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkforge import schemas
+from linkforge.functions.keys import real_keys, spread_key
 from linkforge.functions.urls import link_key, stored_link, syntax_status, target_host
 from linkforge.operators.hosts import attach_ip
 
@@ -36,7 +37,7 @@ def check_live(urls: DataFrame, reduced_hosts: DataFrame) -> DataFrame:
     ``urls`` carries ``host`` and a syntax ``status``; rows that already failed
     keep their status.
     """
-    with_ip = attach_ip(urls, reduced_hosts)
+    with_ip = attach_ip(urls, reduced_hosts, spread_by="request_id")
     return with_ip.withColumn(
         "status", F.when(F.col("status").isNotNull(), F.col("status")).when(F.col("ip").isNull(), F.lit("unreachable"))
     )
@@ -49,16 +50,16 @@ def registry_link_index(links: DataFrame) -> DataFrame:
     )
 
 
-def match_existing(urls: DataFrame, links: DataFrame) -> DataFrame:
+def match_existing(urls: DataFrame, links: DataFrame, spread_by: str = "request_id") -> DataFrame:
     """Add ``registered_code``: the code registered for ``url_key``, or NULL.
 
     Registry links are compared as stored, so a legacy ``https://x`` row is
-    not found by the key ``x``.  Rows without a key skip the join.
+    not found by the key ``x``.  Rows without a key join on a never-matching
+    key spread by ``spread_by``.
     """
-    index = registry_link_index(links)
-    keyed = urls.filter(F.col("url_key").isNotNull()).join(index, "url_key", "left")
-    unkeyed = urls.filter(F.col("url_key").isNull()).withColumn("registered_code", F.lit(None).cast("string"))
-    return keyed.unionByName(unkeyed)
+    index = registry_link_index(links).filter(real_keys(F.col("url_key"))).withColumnRenamed("url_key", "_link_key")
+    key = spread_key(F.col("url_key"), F.lit(True), F.col(spread_by))
+    return urls.withColumn("_link_key", key).join(index, "_link_key", "left").drop("_link_key")
 
 
 def pre_registry_status(subs: DataFrame, links: DataFrame, reduced_hosts: DataFrame) -> DataFrame:

@@ -167,7 +167,7 @@ def registry_legacy_rows(spark, tables_dir: str) -> DataFrame:
 def registry_liveness_audit(spark, tables_dir: str) -> DataFrame:
     """Registry rows whose host no longer resolves, or resolves elsewhere."""
     links = tables.links(spark, tables_dir).withColumn("host", target_host("long_link"))
-    current = attach_ip(links, reduce_hosts(tables.hosts(spark, tables_dir)), ip_col="current_ip")
+    current = attach_ip(links, reduce_hosts(tables.hosts(spark, tables_dir)), spread_by="entry", ip_col="current_ip")
     state = F.when(F.col("current_ip").isNull(), F.lit("unreachable")).when(
         F.col("current_ip") != F.col("entry_source_ip"), F.lit("moved")
     )

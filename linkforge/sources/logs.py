@@ -15,8 +15,15 @@ from linkforge.functions.times import day_of
 
 
 def distinct_requests(log: DataFrame) -> DataFrame:
-    """One row per ``request_id`` (copies are identical, any one is the row)."""
-    return log.dropDuplicates(["request_id"])
+    """One row per ``request_id``.
+
+    Copies of a request share every value, so whole-row ``distinct`` is the
+    same rule.  It groups on the columns themselves (a hash aggregate with
+    map-side combining); ``dropDuplicates(["request_id"])`` would instead keep
+    ``first()`` buffers of strings, which forces a sort-based aggregate over
+    the whole log.
+    """
+    return log.distinct()
 
 
 def ingest_log(log: DataFrame, out_path: str, partitions: int | None = None) -> DataFrame:
@@ -32,7 +39,7 @@ def ingest_log(log: DataFrame, out_path: str, partitions: int | None = None) ->
     clean = (
         log.withColumn("day", day_of("ts"))
         .repartitionByRange(n, "day", "request_id")
-        .dropDuplicates(["day", "request_id"])
+        .distinct()
     )
     clean.write.mode("overwrite").partitionBy("day").parquet(out_path)
     return spark.read.schema(log.schema).parquet(out_path).select(*columns)
