@@ -167,3 +167,68 @@ def assign_entries(
         .withColumn("op_time", floor_to_second("ts"))
         .drop("_part", "_pos", "_start")
     )
+
+
+def allocate_by_day(
+    pending: DataFrame,
+    links: DataFrame,
+    code_length: int = 6,
+    seed: int = 0,
+    max_attempts: int = 8,
+) -> DataFrame:
+    """Allocation as if each day (``batch_id``) ran on its own, in day order.
+
+    A day sees the registry plus every code won on earlier days.  Days only
+    interact through collisions, so keys are split:
+
+    * a key is *uncontested* when its round-0 code is not in the registry, is
+      not reserved, and is proposed by no other key in any round.  Such a key
+      wins round 0 on its day whatever the order, and nobody else ever needs
+      its code, so all of them are settled in one parallel pass;
+    * the remaining, contested keys (few unless the code space is crowded) run
+      the rounds day by day against the registry plus the contested keys won
+      on earlier days.  Uncontested codes can never block them.
+
+    ``pending`` has one row per ``url_key`` with ``ts``, ``request_id`` and
+    ``batch_id``.  Returns the pending rows with ``short_link_ID`` and
+    ``attempt``.
+    """
+    payload = [c for c in pending.columns if c not in ("short_link_ID", "attempt")]
+    proposals = (
+        pending.select("url_key", F.explode(F.sequence(F.lit(0), F.lit(max_attempts - 1))).alias("attempt"))
+        .withColumn("code_key", F.lower(proposed_code("url_key", seed, F.col("attempt"), code_length)))
+        .checkpoint()
+    )
+    shared = (
+        proposals.groupBy("code_key")
+        .agg(F.count_distinct("url_key").alias("keys"))
+        .filter(F.col("keys") > 1)
+        .select("code_key")
+    )
+    registered = links.select(F.lower("short_link_ID").alias("code_key")).join(
+        proposals.select("code_key"), "code_key", "left_semi"
+    )
+    reserved = pending.sparkSession.createDataFrame([(c,) for c in RESERVED_CODE_KEYS], "code_key string")
+    contested_codes = shared.unionByName(registered).unionByName(reserved).distinct()
+    first = proposals.filter(F.col("attempt") == 0)
+    free = first.join(contested_codes, "code_key", "left_anti").select("url_key")
+    settled = (
+        pending.join(free, "url_key", "left_semi")
+        .withColumn("short_link_ID", proposed_code("url_key", seed, 0, code_length))
+        .withColumn("attempt", F.lit(0))
+        .select(*payload, "short_link_ID", "attempt")
+    )
+    contested = pending.join(free, "url_key", "left_anti").checkpoint()
+    per_day = {r["batch_id"]: r["count"] for r in contested.groupBy("batch_id").count().collect()}
+    parts = [settled]
+    earlier = links.select("short_link_ID")
+    for day in sorted(per_day):
+        today = contested.filter(F.col("batch_id") == day)
+        won = allocate_codes(today, earlier, code_length, seed, max_attempts, n_pending=per_day[day])
+        won = won.select(*payload, "short_link_ID", "attempt").checkpoint()
+        parts.append(won)
+        earlier = earlier.unionByName(won.filter(F.col("short_link_ID").isNotNull()).select("short_link_ID"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -8,14 +8,15 @@ actually depend on earlier days, so the plan splits the work:
    the first day (syntax, liveness, registered, too long).  A key's first
    valid, live submission decides the day it is created on: later rows of the
    key, on that day or after, are ``existing``.
-2. Day by day, in order, the keys created that day get codes against the
-   registry including all earlier days, are numbered after the highest entry
-   so far, and are appended as that day's registry batch.  A day whose batch
-   is already committed is not recomputed, so a restart resumes at the first
-   unfinished day and a replayed day changes nothing.
-3. Outcomes of all rows come from one join of the judged rows with the codes.
-
-The sequential part touches only the new keys of one day at a time.
+2. Codes are allocated as if day after day (see ``allocate_by_day``): keys
+   whose code nobody else can want are settled in one pass, and only
+   contested keys run rounds day by day.
+3. New rows are numbered in ``(ts, request_id)`` order after the highest
+   entry, which is the order the days would number them in, and every day is
+   appended as its own registry batch.  Batches are committed in day order,
+   so a restart reads the committed days back, resumes at the first
+   unfinished day, and a replayed day changes nothing.
+4. Outcomes of all rows come from one join of the judged rows with the codes.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from linkforge.functions.times import day_of
 from linkforge.functions.urls import link_key
-from linkforge.operators.allocation import allocate_codes, assign_entries, max_entry
+from linkforge.operators.allocation import allocate_by_day, assign_entries, max_entry
 from linkforge.operators.constraints import check_constraints, require_clean
 from linkforge.operators.hosts import reduce_hosts
 from linkforge.operators.submissions import pre_registry_status, select_new
@@ -57,42 +58,37 @@ def run_daily_batches(
     start = registry.read(before=days[0])
     judged = pre_registry_status(subs, start, reduce_hosts(hosts)).checkpoint()
     new = select_new(judged).withColumn("batch_id", day_number("ts")).checkpoint()
-    per_day = {r["batch_id"]: r["count"] for r in new.groupBy("batch_id").count().collect()}
-    entry_after = max_entry(start)
+    committed = [d for d in days if registry.has_batch(d)]
+    todo = [d for d in days if d not in set(committed)]
     codes = []
-    for day in days:
-        pending = new.filter(F.col("batch_id") == day).drop("batch_id")
-        if not per_day.get(day):
-            continue
-        if registry.has_batch(day):
-            done = registry.read_batch(day).select(
-                link_key("long_link").alias("url_key"), "short_link_ID", "entry"
-            ).checkpoint()
-            top = done.agg(F.max("entry")).first()[0]
-            entry_after = max(entry_after, int(top)) if top is not None else entry_after
-            codes.append(pending.join(done.drop("entry"), "url_key", "left").select("url_key", "request_id", "short_link_ID"))
-            continue
-        stats: dict = {}
-        allocated = allocate_codes(
-            pending, registry.read(before=day), code_length, seed, max_attempts, n_pending=per_day[day], stats=stats
+    if committed:
+        done = (
+            registry.read_with_batch()
+            .filter(F.col("batch_id").isin(committed))
+            .select(link_key("long_link").alias("url_key"), "short_link_ID")
+        )
+        codes.append(
+            new.filter(F.col("batch_id").isin(committed)).join(done, "url_key", "left").select(
+                "url_key", "request_id", "short_link_ID"
+            )
         )
+    if todo:
+        before = registry.read(before=todo[0])
+        pending = new.filter(F.col("batch_id").isin(todo))
+        allocated = allocate_by_day(pending, before, code_length, seed, max_attempts).checkpoint()
         won = allocated.filter(F.col("short_link_ID").isNotNull())
-        n_won = per_day[day] - stats["unallocated"]
-        numbered = assign_entries(won, entry_after, n_rows=n_won)
-        registry.append(
-            numbered.select(
-                "entry", "long_link", "short_link_ID", "op_time", F.col("ip").alias("entry_source_ip")
-            ),
-            day,
+        numbered = assign_entries(won, max_entry(before))
+        rows = numbered.select(
+            "entry", "long_link", "short_link_ID", "op_time", F.col("ip").alias("entry_source_ip"), "batch_id"
         )
-        entry_after += n_won
+        registry.append_batches(rows, todo)
         codes.append(allocated.select("url_key", "request_id", "short_link_ID"))
     require_clean(check_constraints(registry.read()), "daily batches")
-    all_codes = codes[0] if codes else new.select("url_key", "request_id", F.lit(None).cast("string").alias("short_link_ID"))
+    all_codes = codes[0]
     for part in codes[1:]:
         all_codes = all_codes.unionByName(part)
     all_codes = all_codes.select("url_key", F.col("request_id").alias("creator"), F.col("short_link_ID").alias("new_code"))
-    pending = judged.filter(F.col("status").isNull()).join(all_codes, "url_key", "left").select(
+    pending_rows = judged.filter(F.col("status").isNull()).join(all_codes, "url_key", "left").select(
         "request_id",
         "batch_id",
         F.when(F.col("new_code").isNull(), F.lit("code_exhausted"))
@@ -107,6 +103,5 @@ def run_daily_batches(
         "status",
         F.when(F.col("status") == "existing", F.col("registered_code")).alias("short_link_ID"),
     )
-    out = settled.unionByName(pending)
+    out = settled.unionByName(pending_rows)
     return out.select("request_id", F.col("batch_id").cast("int"), "status", "short_link_ID")
-

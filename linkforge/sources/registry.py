@@ -133,6 +133,35 @@ class Registry:
         out.write.mode("overwrite").parquet(self.batch_path(batch_id))
         return True
 
+    def append_batches(self, rows: DataFrame, batch_ids: list[int]) -> list[int]:
+        """Append ``rows`` (with a ``batch_id`` column) as several batches in one write.
+
+        Only ``batch_ids`` not yet committed are written; their folders are
+        replaced (dynamic partition overwrite) and then committed one by one
+        in ascending order by writing each folder's ``_SUCCESS`` marker, so
+        the committed batches always form a prefix of the list.  Returns the
+        ids written.
+        """
+        todo = sorted(b for b in set(int(b) for b in batch_ids) if not self.has_batch(b))
+        if not todo:
+            return []
+        if todo[0] < 0:
+            raise ValueError("batch ids start at 0")
+        out = rows.filter(F.col("batch_id").isin(todo)).select(
+            *[F.col(f.name).cast(f.dataType) for f in schemas.LINKS.fields], F.col("batch_id").cast("long")
+        )
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        (
+            out.repartitionByRange(n, "batch_id", "entry")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(self.batches_path)
+        )
+        for bid in todo:
+            fs.write_marker(self.spark, f"{self.batch_path(bid)}/_SUCCESS")
+        return todo
+
     def compact(self) -> str:
         """Write all visible rows as one snapshot and return its folder.
 

@@ -139,3 +139,30 @@ def test_resolve_stream_matches_batch_and_replays_nothing(spark):
 
 def test_table_path_names_tables_by_file():
     assert table_path("/data/x/", "hit_requests") == "/data/x/hit_requests.parquet"
+
+
+def test_daily_batches_equal_a_plain_day_loop_with_three_character_codes(spark):
+    hosts, links, subs = _world(spark)
+    base = tempfile.mkdtemp(prefix="daily3-")
+    links.write.parquet(f"{base}/links.parquet")
+    want, want_registry = _naive_daily(spark, hosts, links, subs, code_length=3)
+    registry = Registry(spark, f"{base}/registry", base=[f"{base}/links.parquet"])
+    got = {r["request_id"]: (r["status"], r["short_link_ID"])
+           for r in run_daily_batches(registry, subs, hosts, code_length=3).collect()}
+    assert got == want
+    assert sorted(registry.read().collect()) == sorted(want_registry.collect())
+
+
+def test_daily_batches_resume_after_a_partial_run(spark):
+    hosts, links, subs = _world(spark)
+    base = tempfile.mkdtemp(prefix="daily-resume-")
+    links.write.parquet(f"{base}/links.parquet")
+    want, want_registry = _naive_daily(spark, hosts, links, subs, code_length=2)
+    registry = Registry(spark, f"{base}/registry", base=[f"{base}/links.parquet"])
+    # A first run that only saw the first two days, as if it stopped there.
+    first_days = subs.filter(F.to_date("ts") < F.lit(dt.date(2024, 3, 3)))
+    run_daily_batches(registry, first_days, hosts, code_length=2).collect()
+    got = {r["request_id"]: (r["status"], r["short_link_ID"])
+           for r in run_daily_batches(registry, subs, hosts, code_length=2).collect()}
+    assert got == want
+    assert sorted(registry.read().collect()) == sorted(want_registry.collect())
