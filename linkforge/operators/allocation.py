@@ -93,7 +93,7 @@ def allocate_codes(
         )
         rounds.append(judged.filter("won").drop("won"))
         current = judged.filter(~F.col("won")).select(*payload)
-        n_pending = current.count()
+        n_pending = judged.agg(F.count_if(~F.col("won"))).first()[0] or 0
         if n_pending == 0:
             break
     result = rounds[0]

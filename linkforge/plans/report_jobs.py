@@ -208,3 +208,45 @@ def registry_daily_growth(spark, tables_dir: str) -> DataFrame:
     )
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.withColumn("cumulative_links", F.sum("new_links").over(running))
+
+
+def tracking_suffix_params(spark, tables_dir: str) -> DataFrame:
+    """Parameter names appended after a registered code, per day.
+
+    Requests too long to be a code whose head (up to the first '&' or '?')
+    is a registered code lost their redirect to an appended suffix; this
+    counts, per day, how many such requests carried each parameter name
+    (the text before '=' of each '&'/'?'-separated part of the suffix).
+    """
+    too_long = classify_requests(tables.requests(spark, tables_dir)).filter(F.col("route") == "code_too_long")
+    heads = too_long.withColumn("head", code_head("query_string")).filter(F.octet_length("head") == 6)
+    recovered = heads.withColumn("code_key", F.lower("head")).join(
+        found_index(tables.links(spark, tables_dir)).select("code_key"), "code_key", "left_semi"
+    )
+    suffix = F.substring(F.col("query_string"), F.length("head") + 2, 1 << 30)
+    names = F.array_distinct(
+        F.filter(
+            F.transform(F.split(suffix, "[&?]"), lambda part: F.substring_index(part, "=", 1)),
+            lambda name: name != "",
+        )
+    )
+    return (
+        recovered.select(day_of("ts").alias("day"), F.explode(names).alias("param"))
+        .groupBy("day", "param")
+        .agg(F.count(F.lit(1)).alias("requests"))
+    )
+
+
+def submissions_per_host_daily(spark, tables_dir: str) -> DataFrame:
+    """Submissions per target host and day with their outcome mix.
+
+    ``created`` and ``existing`` got a code; ``rejected`` counts every other
+    status.  A NULL host (no host could be read) forms its own row.
+    """
+    outcomes = _shortened(spark, tables_dir, "submissions_per_host_daily").outcomes
+    return outcomes.groupBy(day_of("ts").alias("day"), "host").agg(
+        F.count(F.lit(1)).alias("submissions"),
+        F.count_if(F.col("status") == "created").alias("created"),
+        F.count_if(F.col("status") == "existing").alias("existing"),
+        F.count_if(~F.col("status").isin("created", "existing")).alias("rejected"),
+    )

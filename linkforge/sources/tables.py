@@ -63,3 +63,35 @@ def read_hosts(spark: SparkSession, path) -> DataFrame:
 
 def read_dump(spark: SparkSession, path) -> DataFrame:
     return read_parquet(spark, path, schemas.DUMP)
+
+
+def read_links_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    options: dict[str, str] | None = None,
+    entry_bounds: tuple[int, int] | None = None,
+    partitions: int = 1,
+) -> DataFrame:
+    """Read a live registry table over JDBC into the declared schema.
+
+    With ``entry_bounds`` the read is split into ``partitions`` parallel
+    ranges of ``entry``.  Column names are checked; values are cast to the
+    declared types (a zoned database time becomes a zone-free timestamp in
+    the session time zone, so run with the zone the database stores).
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    if entry_bounds is not None and partitions > 1:
+        reader = (
+            reader.option("partitionColumn", "entry")
+            .option("lowerBound", str(entry_bounds[0]))
+            .option("upperBound", str(entry_bounds[1]))
+            .option("numPartitions", str(partitions))
+        )
+    raw = reader.load()
+    missing = [c for c in schemas.LINK_COLUMNS if c not in raw.columns]
+    if missing:
+        raise SchemaMismatch(f"{table}: missing column(s) {', '.join(missing)}")
+    return raw.select(*[raw[f.name].cast(f.dataType).alias(f.name) for f in schemas.LINKS.fields])

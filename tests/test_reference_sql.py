@@ -61,6 +61,8 @@ JOBS = [
     (report_jobs.registry_links_per_host, "links_by_host"),
     (report_jobs.code_space_usage, "code_space_by_length"),
     (report_jobs.registry_daily_growth, "registry_growth_by_day"),
+    (report_jobs.tracking_suffix_params, "appended_parameter_names"),
+    (report_jobs.submissions_per_host_daily, "host_submission_mix"),
     (stream_jobs.resolve_stream, "request_outcomes"),
     (stream_jobs.hits_per_code_stream, "hits_by_registry_row"),
     (stream_jobs.status_windowed_stream, "hourly_request_statuses"),
