@@ -36,11 +36,6 @@ def generate_codes(keys: DataFrame, code_length: int = 6, seed: int = 0, attempt
     return keys.withColumn("short_link_ID", proposed_code("url_key", seed, attempt, code_length))
 
 
-def registry_code_keys(links: DataFrame) -> DataFrame:
-    """Distinct lower-case codes of the registry, one column ``code_key``."""
-    return links.select(F.lower("short_link_ID").alias("code_key")).distinct()
-
-
 def allocate_codes(
     pending: DataFrame,
     links: DataFrame,

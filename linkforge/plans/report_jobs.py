@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkforge.functions.requests import code_head
 from linkforge.functions.times import day_of, epoch_seconds
-from linkforge.functions.urls import is_ipv4, link_key, starts_with_stored_prefix, stored_link, target_host
+from linkforge.functions.urls import link_key, starts_with_stored_prefix, stored_link, target_host
 from linkforge.operators.hosts import attach_ip, reduce_hosts
 from linkforge.operators.reports import found_index, hits_by_code, lookups, status_counts, top_ranked
 from linkforge.operators.resolution import classify_requests

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkforge.functions.times import day_of
 from linkforge.operators.allocation import allocate_codes, assign_entries, generate_codes, max_entry
 from linkforge.operators.constraints import check_after_append, require_clean
 from linkforge.operators.hosts import reduce_hosts

@@ -25,6 +25,21 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings that only take effect when the session is created: remove the
+# checkpoint files of allocation rounds and other intermediates once they are
+# no longer referenced.
+SESSION_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
+def builder_with_recommended_conf(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Add ``SESSION_CONF`` and ``RECOMMENDED_CONF`` to a session builder."""
+    for key, value in {**SESSION_CONF, **RECOMMENDED_CONF}.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Set the SQL settings the jobs expect on an existing session."""
     for key, value in RECOMMENDED_CONF.items():

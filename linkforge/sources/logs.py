@@ -9,7 +9,6 @@ the dedupe needs no second shuffle and each writer task holds about one day.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from linkforge.functions.times import day_of
 

@@ -13,21 +13,20 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from linkforge.session import apply_recommended_conf
+from linkforge.session import apply_recommended_conf, builder_with_recommended_conf
 
 TABLES = ["link_mapping", "mapping_dump", "host_addresses", "url_submissions", "hit_requests"]
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
+    builder = (
         SparkSession.builder.master("local[4]")
         .appName("linkforge-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
     )
+    session = builder_with_recommended_conf(builder).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     apply_recommended_conf(session)
     conf = session.sparkContext.getConf()

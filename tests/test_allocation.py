@@ -6,7 +6,6 @@ import datetime as dt
 import hashlib
 import random
 
-from pyspark.sql import functions as F
 
 from linkforge import schemas
 from linkforge.functions.codes import LETTERS
