@@ -27,9 +27,9 @@ def lookups(requests: DataFrame, code_length: int = 6) -> DataFrame:
     )
 
 
-def found_index(links: DataFrame) -> DataFrame:
-    """Registry codes that resolve: keys held by exactly one row."""
-    return code_index(links).filter(F.col("n_rows") == 1).drop("n_rows")
+def found_index(links: DataFrame, fields: tuple[str, ...] = ("entry", "short_link_ID", "op_time")) -> DataFrame:
+    """Registry codes that resolve: keys held by exactly one row, with ``fields``."""
+    return code_index(links, fields=fields).filter(F.col("n_rows") == 1).drop("n_rows")
 
 
 def hits_by_code(requests: DataFrame, links: DataFrame, by_day: bool = False) -> DataFrame:
@@ -51,7 +51,7 @@ def status_counts(requests: DataFrame, links: DataFrame, time_key) -> DataFrame:
         classified.filter(F.col("route") == "lookup")
         .groupBy("bucket", F.lower("code").alias("code_key"))
         .agg(F.count(F.lit(1)).alias("requests"))
-        .join(found_index(links).select("code_key", F.lit(True).alias("hit")), "code_key", "left")
+        .join(found_index(links, fields=("entry",)).select("code_key", F.lit(True).alias("hit")), "code_key", "left")
         .select("bucket", F.when(F.col("hit"), "found").otherwise("not_found").alias("status"), "requests")
     )
     others = (

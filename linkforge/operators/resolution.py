@@ -31,18 +31,23 @@ def classify_requests(requests: DataFrame, code_length: int = 6) -> DataFrame:
     )
 
 
-def code_index(links: DataFrame, case_sensitive: bool = False) -> DataFrame:
+ROW_FIELDS = ("entry", "short_link_ID", "long_link", "op_time")
+
+
+def code_index(links: DataFrame, case_sensitive: bool = False, fields: tuple[str, ...] = ROW_FIELDS) -> DataFrame:
     """One row per code key: how many registry rows share it, and the first row.
 
-    Columns: ``code_key``, ``n_rows``, ``entry``, ``short_link_ID``,
-    ``long_link``, ``op_time``.  Row values matter only when ``n_rows = 1``.
+    Columns: ``code_key``, ``n_rows`` and the requested row ``fields`` of the
+    row with the lowest entry; they matter only when ``n_rows = 1``.  Asking
+    only for the fields a job needs keeps the aggregation buffers small.
     """
     key = F.col("short_link_ID") if case_sensitive else F.lower("short_link_ID")
-    first = F.min_by(F.struct("entry", "short_link_ID", "long_link", "op_time"), F.col("entry"))
+    wanted = [f for f in ROW_FIELDS if f in fields]
+    first = F.min_by(F.struct(*wanted), F.col("entry"))
     return (
         links.groupBy(key.alias("code_key"))
         .agg(F.count(F.lit(1)).alias("n_rows"), first.alias("r"))
-        .select("code_key", "n_rows", "r.entry", "r.short_link_ID", "r.long_link", "r.op_time")
+        .select("code_key", "n_rows", *[F.col(f"r.{f}").alias(f) for f in wanted])
     )
 
 

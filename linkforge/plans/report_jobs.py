@@ -43,7 +43,9 @@ def not_found_codes_top(spark, tables_dir: str) -> DataFrame:
     per_code = lookups(tables.requests(spark, tables_dir)).groupBy("code_key").agg(
         F.count(F.lit(1)).alias("requests"), F.min("ts").alias("first_seen")
     )
-    missing = per_code.join(found_index(tables.links(spark, tables_dir)).select("code_key"), "code_key", "left_anti")
+    missing = per_code.join(
+        found_index(tables.links(spark, tables_dir), fields=("entry",)).select("code_key"), "code_key", "left_anti"
+    )
     return top_ranked(missing, "requests", 100).select("code_key", "requests", "first_seen", "rank")
 
 
@@ -51,7 +53,7 @@ def unused_codes(spark, tables_dir: str) -> DataFrame:
     """Registry rows that no request resolved to."""
     links = tables.links(spark, tables_dir)
     asked = lookups(tables.requests(spark, tables_dir)).select("code_key").distinct()
-    used = found_index(links).join(asked, "code_key", "left_semi").select("entry")
+    used = found_index(links, fields=("entry",)).join(asked, "code_key", "left_semi").select("entry")
     return links.join(used, "entry", "left_anti").select("entry", "short_link_ID", "op_time")
 
 
@@ -67,7 +69,7 @@ def case_folded_hits(spark, tables_dir: str) -> DataFrame:
     per_raw = lookups(tables.requests(spark, tables_dir)).groupBy("code_key", "code").agg(
         F.count(F.lit(1)).alias("hits")
     )
-    joined = per_raw.join(found_index(tables.links(spark, tables_dir)), "code_key")
+    joined = per_raw.join(found_index(tables.links(spark, tables_dir), fields=("entry", "short_link_ID")), "code_key")
     exact = F.when(F.col("code") == F.col("short_link_ID"), F.col("hits")).otherwise(F.lit(0))
     out = joined.groupBy("entry").agg(F.sum("hits").alias("hits"), F.sum(exact).alias("exact_case_hits"))
     return out.withColumn("folded_hits", F.col("hits") - F.col("exact_case_hits"))
@@ -78,7 +80,7 @@ def recoverable_long_requests(spark, tables_dir: str) -> DataFrame:
     too_long = classify_requests(tables.requests(spark, tables_dir)).filter(F.col("route") == "code_too_long")
     heads = too_long.withColumn("head", code_head("query_string")).filter(F.octet_length("head") == 6)
     joined = heads.withColumn("code_key", F.lower("head")).join(
-        found_index(tables.links(spark, tables_dir)).select("code_key", "entry"), "code_key"
+        found_index(tables.links(spark, tables_dir), fields=("entry",)).select("code_key", "entry"), "code_key"
     )
     return joined.select("request_id", "head", "entry")
 
@@ -221,7 +223,7 @@ def tracking_suffix_params(spark, tables_dir: str) -> DataFrame:
     too_long = classify_requests(tables.requests(spark, tables_dir)).filter(F.col("route") == "code_too_long")
     heads = too_long.withColumn("head", code_head("query_string")).filter(F.octet_length("head") == 6)
     recovered = heads.withColumn("code_key", F.lower("head")).join(
-        found_index(tables.links(spark, tables_dir)).select("code_key"), "code_key", "left_semi"
+        found_index(tables.links(spark, tables_dir), fields=("entry",)).select("code_key"), "code_key", "left_semi"
     )
     suffix = F.substring(F.col("query_string"), F.length("head") + 2, 1 << 30)
     names = F.array_distinct(

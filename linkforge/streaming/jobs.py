@@ -171,7 +171,7 @@ def hits_per_code_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_counts(lookup_counts_stream(stream), f"{base}/changes", f"{base}/checkpoint")
     values = ["hits", "https_hits", "first_hit", "last_hit"]
     counts = latest_changes(spark, f"{base}/changes", ["code_key"], values)
-    index = code_index(tables.links(spark, tables_dir)).filter(F.col("n_rows") == 1)
+    index = code_index(tables.links(spark, tables_dir), fields=("entry", "short_link_ID")).filter(F.col("n_rows") == 1)
     return counts.join(index, "code_key").select("entry", "short_link_ID", *values)
 
 
@@ -194,7 +194,7 @@ def _hourly_counts(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
 def status_windowed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per hourly event-time window and outcome from the request stream."""
     counts = _hourly_counts(spark, tables_dir, "status_windowed_stream")
-    found = code_index(tables.links(spark, tables_dir)).filter(F.col("n_rows") == 1).select(
+    found = code_index(tables.links(spark, tables_dir), fields=("entry",)).filter(F.col("n_rows") == 1).select(
         "code_key", F.lit(True).alias("hit")
     )
     status = (
@@ -214,7 +214,7 @@ def hot_codes_hourly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pyspark.sql import Window
 
     counts = _hourly_counts(spark, tables_dir, "hot_codes_hourly_stream").filter(F.col("route") == "lookup")
-    index = code_index(tables.links(spark, tables_dir)).filter(F.col("n_rows") == 1)
+    index = code_index(tables.links(spark, tables_dir), fields=("entry", "short_link_ID")).filter(F.col("n_rows") == 1)
     found = counts.join(index, "code_key").select("window_start", "entry", "short_link_ID", F.col("requests").alias("hits"))
     total = F.sum("hits").over(Window.partitionBy("window_start"))
     return (
