@@ -6,13 +6,14 @@ registry code, a code won in an earlier round, or reserved; among equal
 remaining proposals the lowest ``(ts, request_id)`` wins.  Losers retry in the
 next round; after ``max_attempts`` rounds they get no code.
 
-Round 0 joins all proposals with the registry's code keys on ``code_key``; the
-ranking window then reuses that partitioning, so a round costs one shuffle of
-the proposals.  Later rounds hold only the few collision losers: when their
-count (known from the previous round) is under a fixed bound, their code keys
-are broadcast and semi-joined against the registry and the earlier winners,
-which avoids reshuffling either.  Every round is checkpointed, which cuts the
-lineage and gives the next round an exact count.
+Every round semi-joins the registry's code keys (and earlier winners) with the
+round's distinct proposed codes, then ranks the proposals per code.  When the
+number of pending keys is known and under a fixed bound (every retry round,
+and callers that counted), the proposed codes are broadcast, so the registry
+is only scanned; otherwise AQE picks a broadcast from the measured size or a
+shuffle join on ``code_key``, whose partitioning the ranking window reuses.
+Every round is checkpointed, which cuts the lineage and gives the next round
+an exact count.
 """
 
 from __future__ import annotations
@@ -63,17 +64,13 @@ def allocate_codes(
         proposals = generate_codes(current, code_length, seed, attempt).withColumn(
             "code_key", F.lower("short_link_ID")
         )
-        if n_pending is None or n_pending > BROADCAST_PROPOSALS_LIMIT:
-            blocked = registry_keys
-            for won in rounds:
-                blocked = blocked.unionByName(won.select("code_key"))
-            blocked = blocked.distinct()
-        else:
-            wanted = F.broadcast(proposals.select("code_key").distinct())
-            blocked = registry_keys.join(wanted, "code_key", "left_semi")
-            for won in rounds:
-                blocked = blocked.unionByName(won.select("code_key").join(wanted, "code_key", "left_semi"))
-            blocked = blocked.distinct()
+        wanted = proposals.select("code_key").distinct()
+        if n_pending is not None and n_pending <= BROADCAST_PROPOSALS_LIMIT:
+            wanted = F.broadcast(wanted)
+        blocked = registry_keys.join(wanted, "code_key", "left_semi")
+        for won in rounds:
+            blocked = blocked.unionByName(won.select("code_key").join(wanted, "code_key", "left_semi"))
+        blocked = blocked.distinct()
         order = Window.partitionBy("code_key").orderBy("ts", "request_id")
         judged = (
             proposals.join(blocked.withColumn("blocked", F.lit(True)), "code_key", "left")

@@ -55,9 +55,13 @@ def match_existing(urls: DataFrame, links: DataFrame, spread_by: str = "request_
 
     Registry links are compared as stored, so a legacy ``https://x`` row is
     not found by the key ``x``.  Rows without a key join on a never-matching
-    key spread by ``spread_by``.
+    key spread by ``spread_by``.  Only registry rows whose key occurs in
+    ``urls`` are grouped: the semi-join is a broadcast when the batch's keys
+    measure small, so a small batch never reshuffles the whole registry.
     """
-    index = registry_link_index(links).filter(real_keys(F.col("url_key"))).withColumnRenamed("url_key", "_link_key")
+    wanted = urls.select("url_key").filter(real_keys(F.col("url_key"))).distinct()
+    relevant = links.join(wanted, link_key("long_link") == wanted["url_key"], "left_semi")
+    index = registry_link_index(relevant).withColumnRenamed("url_key", "_link_key")
     key = spread_key(F.col("url_key"), F.lit(True), F.col(spread_by))
     return urls.withColumn("_link_key", key).join(index, "_link_key", "left").drop("_link_key")
 
