@@ -83,3 +83,27 @@ def test_negative_batch_ids_are_refused(spark, base_path):
     reg = Registry(spark, tempfile.mkdtemp(prefix="registry-"), base=[base_path])
     with pytest.raises(ValueError):
         reg.append(_rows(spark, 10, 1, "x"), -1)
+
+
+def test_import_rerun_adds_nothing_and_keeps_constraints(spark, sf_small):
+    from linkforge.operators.constraints import check_constraints
+    from linkforge.plans import tables
+    from linkforge.plans.registry_jobs import import_dump
+
+    root = tempfile.mkdtemp(prefix="import-")
+    reg = Registry(spark, f"{root}/registry", base=[tables.table_path(sf_small, tables.LINKS)])
+    dump = tables.dump(spark, sf_small)
+    first = {tuple(r) for r in import_dump(reg, dump, 0, f"{root}/q0").collect()}
+    imported = sum(1 for r in first if r[-1] == "imported")
+    assert imported > 0
+    size = reg.read().count()
+    assert size == tables.links(spark, sf_small).count() + imported
+    again = {tuple(r) for r in import_dump(reg, dump, 0, f"{root}/q0").collect()}
+    assert again == first and reg.read().count() == size
+    later = import_dump(reg, dump, 1, f"{root}/q1").collect()
+    assert sum(1 for r in later if r["outcome"] == "imported") == 0
+    assert sum(1 for r in later if r["outcome"] == "present") >= imported
+    assert reg.read().count() == size
+    assert check_constraints(reg.read()).count() == 0
+    quarantined = spark.read.parquet(f"{root}/q0").count()
+    assert quarantined == len(first) - imported
