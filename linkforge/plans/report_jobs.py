@@ -252,3 +252,43 @@ def submissions_per_host_daily(spark, tables_dir: str) -> DataFrame:
         F.count_if(F.col("status") == "existing").alias("existing"),
         F.count_if(~F.col("status").isin("created", "existing")).alias("rejected"),
     )
+
+
+def registry_code_neighbours(spark, tables_dir: str) -> DataFrame:
+    """Registry rows whose code is easy to confuse with another registered code.
+
+    ``case_twins`` counts other rows whose code equals this one ignoring
+    letter case (but not exactly); ``one_char_neighbours`` counts rows whose
+    case-free code differs in exactly one position.  Each code is masked once
+    per position; codes one character apart share exactly one mask, so
+    neighbours are counted by grouping masks, without pairing codes.  Rows
+    with neither are left out.
+    """
+    links = tables.links(spark, tables_dir).filter(F.col("short_link_ID").isNotNull())
+    keyed = links.select("entry", "short_link_ID", F.lower("short_link_ID").alias("k"))
+    same_key = keyed.groupBy("k").agg(F.count(F.lit(1)).alias("same"))
+    exact = keyed.groupBy("short_link_ID").agg(F.count(F.lit(1)).alias("exact"))
+    masks = F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length("k"), F.lit(1))),
+        lambda i: F.concat(F.substring("k", 1, i - 1), F.lit("\u0000"), F.substr("k", i + 1), F.lit("|"), i.cast("string")),
+    )
+    masked = keyed.select("entry", "k", F.explode(masks).alias("mask"))
+    per_mask = masked.groupBy("mask").agg(F.count(F.lit(1)).alias("sharing"))
+    neighbours = (
+        masked.join(per_mask, "mask")
+        .join(same_key, "k")
+        .groupBy("entry")
+        .agg(F.sum(F.col("sharing") - F.col("same")).alias("one_char_neighbours"))
+    )
+    out = (
+        keyed.join(same_key, "k")
+        .join(exact, "short_link_ID")
+        .join(neighbours, "entry")
+        .select(
+            "entry",
+            "short_link_ID",
+            (F.col("same") - F.col("exact")).alias("case_twins"),
+            F.col("one_char_neighbours").cast("long").alias("one_char_neighbours"),
+        )
+    )
+    return out.filter((F.col("case_twins") > 0) | (F.col("one_char_neighbours") > 0))

@@ -86,3 +86,35 @@ def test_request_log_serve_is_resolve_plus_shorten_of_creates(spark, sf_small):
     live_creates = [r for r in creates.collect() if r["url"]]
     assert live_creates, "the log should hold form submissions"
     assert shortened.outcomes.filter(F.col("status") == "created").count() > 0
+
+
+def test_code_neighbours_match_pairwise_python(spark, tmp_path):
+    import datetime as dt
+    import random
+
+    from linkforge import schemas
+    from linkforge.plans import report_jobs
+
+    # Made-up registry rows with planted case twins and one-character neighbours.
+    rnd = random.Random(4)
+    alphabet = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    codes = ["".join(rnd.choice("ab01") for _ in range(3)) for _ in range(80)]
+    codes += ["aB3x90", "Ab3x90", "aB3x91", "zzzzzz", "zzzzzy", "q"]
+    codes += ["".join(rnd.choice(alphabet) for _ in range(6)) for _ in range(40)]
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [(i + 1, f"site{i}.example.com/", c, t0, "192.0.2.1") for i, c in enumerate(codes)]
+    folder = tmp_path / "tables"
+    spark.createDataFrame(rows, schemas.LINKS).write.parquet(str(folder / "link_mapping.parquet"))
+
+    want = {}
+    for i, a in enumerate(codes):
+        twins = sum(1 for j, b in enumerate(codes) if j != i and a.lower() == b.lower() and a != b)
+        near = sum(
+            1 for j, b in enumerate(codes)
+            if j != i and len(a) == len(b) and sum(x != y for x, y in zip(a.lower(), b.lower())) == 1
+        )
+        if twins or near:
+            want[i + 1] = (a, twins, near)
+    got = {r["entry"]: (r["short_link_ID"], r["case_twins"], r["one_char_neighbours"])
+           for r in report_jobs.registry_code_neighbours(spark, str(folder)).collect()}
+    assert want and got == want

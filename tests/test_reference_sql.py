@@ -63,6 +63,7 @@ JOBS = [
     (report_jobs.registry_daily_growth, "registry_growth_by_day"),
     (report_jobs.tracking_suffix_params, "appended_parameter_names"),
     (report_jobs.submissions_per_host_daily, "host_submission_mix"),
+    (report_jobs.registry_code_neighbours, "confusable_codes"),
     (stream_jobs.resolve_stream, "request_outcomes"),
     (stream_jobs.hits_per_code_stream, "hits_by_registry_row"),
     (stream_jobs.status_windowed_stream, "hourly_request_statuses"),
