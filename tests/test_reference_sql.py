@@ -98,3 +98,22 @@ def test_job_matches_reference_sql_on_odd_rows(spark, data_root, job, sql):
             pytest.skip("the odd registry copy breaks its own constraints, so appends are refused")
         raise
     assert_same(actual, expected)
+
+
+ZONE_SENSITIVE = [
+    (shorten_jobs.entries_assign, "new_registry_rows"),
+    (report_jobs.first_hit_latency, "first_hit_delays"),
+    (stream_jobs.status_windowed_stream, "hourly_request_statuses"),
+]
+
+
+@pytest.mark.parametrize("job, sql", ZONE_SENSITIVE, ids=[j.__name__ for j, _ in ZONE_SENSITIVE])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf_small, job, sql):
+    con = duckdb_for(sf_small)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        actual = rows_of(job(spark, sf_small))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert_same(actual, duck_rows(con, load(sql)))
