@@ -55,13 +55,21 @@ class Registry:
         return f"{self.batches_path}/batch_id={int(batch_id)}"
 
     # -- listing ---------------------------------------------------------
-    def committed_batches(self) -> list[int]:
+    def committed_batches(self, after: int | None = None, before: int | None = None) -> list[int]:
+        """Committed batch ids, optionally only those in ``(after, before)``.
+
+        The id range is applied to the folder names first, so folders already
+        covered by a snapshot cost no commit-marker lookup.
+        """
         ids = []
         for name in fs.list_dirs(self.spark, self.batches_path):
-            if name.startswith("batch_id="):
-                bid = int(name.split("=", 1)[1])
-                if fs.is_committed(self.spark, self.batch_path(bid)):
-                    ids.append(bid)
+            if not name.startswith("batch_id="):
+                continue
+            bid = int(name.split("=", 1)[1])
+            if (after is not None and bid <= after) or (before is not None and bid >= before):
+                continue
+            if fs.is_committed(self.spark, self.batch_path(bid)):
+                ids.append(bid)
         return sorted(ids)
 
     def has_batch(self, batch_id: int) -> bool:
@@ -95,7 +103,7 @@ class Registry:
                 self._base_checked = True
             rows = self.spark.read.schema(schemas.LINKS).parquet(*self.base)
             parts.append(rows.withColumn("batch_id", F.lit(BASE_BATCH_ID).cast("long")))
-        ids = [b for b in self.committed_batches() if (upto is None or b > upto) and (before is None or b < before)]
+        ids = self.committed_batches(after=upto, before=before)
         if ids:
             batch_rows = (
                 self.spark.read.schema(schemas.LINKS)
