@@ -166,3 +166,32 @@ def test_daily_batches_resume_after_a_partial_run(spark):
            for r in run_daily_batches(registry, subs, hosts, code_length=2).collect()}
     assert got == want
     assert sorted(registry.read().collect()) == sorted(want_registry.collect())
+
+
+def test_live_registry_stream_sees_codes_appended_between_micro_batches(spark):
+    from linkforge.streaming.jobs import run_resolve_stream_live
+
+    base = tempfile.mkdtemp(prefix="live-")
+    spark.createDataFrame([(1, "a.example.com/x", "aaaaaa", T0, "192.0.2.1")], schemas.LINKS).write.parquet(
+        f"{base}/links.parquet"
+    )
+    registry = Registry(spark, f"{base}/registry", base=[f"{base}/links.parquet"])
+    src = tempfile.mkdtemp(prefix="live-src-")
+    spark.createDataFrame([(1, T0, "bbbbbb", True), (2, T0, "aaaaaa", False)], schemas.REQUESTS).write.parquet(
+        f"{src}/a.parquet"
+    )
+
+    def stream():
+        return spark.readStream.schema(schemas.REQUESTS).parquet(f"{src}/*.parquet")
+
+    run_resolve_stream_live(stream(), registry, f"{base}/out", f"{base}/ckpt")
+    # Another job registers the code, then a new request for it arrives.
+    registry.append(spark.createDataFrame([(2, "b.example.com/y", "BBBBBB", T0, "192.0.2.2")], schemas.LINKS), 0)
+    spark.createDataFrame([(3, T0, "bbbbbb", True)], schemas.REQUESTS).write.parquet(f"{src}/b.parquet")
+    run_resolve_stream_live(stream(), registry, f"{base}/out", f"{base}/ckpt")
+    got = {r["request_id"]: (r["status"], r["location"]) for r in spark.read.parquet(f"{base}/out").collect()}
+    assert got == {
+        1: ("not_found", None),
+        2: ("found", "http://a.example.com/x"),
+        3: ("found", "https://b.example.com/y"),
+    }
