@@ -195,3 +195,28 @@ def test_live_registry_stream_sees_codes_appended_between_micro_batches(spark):
         2: ("found", "http://a.example.com/x"),
         3: ("found", "https://b.example.com/y"),
     }
+
+
+def test_windowed_counts_keep_late_rows_and_count_repeats_once(spark):
+    from linkforge.streaming.jobs import hourly_route_counts_stream, run_counts
+    from linkforge.streaming.sinks import latest_changes
+
+    base = tempfile.mkdtemp(prefix="late-")
+    src = tempfile.mkdtemp(prefix="late-src-")
+    now = T0 + dt.timedelta(days=20, hours=5, minutes=10)
+    late = T0 + dt.timedelta(days=11, hours=7, minutes=30)
+    spark.createDataFrame([(1, now, "", False), (2, now, "", False)], schemas.REQUESTS).write.parquet(f"{src}/a.parquet")
+
+    def stream():
+        return spark.readStream.schema(schemas.REQUESTS).option("maxFilesPerTrigger", 1).parquet(f"{src}/*.parquet")
+
+    run_counts(hourly_route_counts_stream(stream()), f"{base}/changes", f"{base}/ckpt")
+    # Nine days late, plus a redelivery of request 2, in the next micro-batch.
+    spark.createDataFrame([(3, late, "", True), (2, now, "", False)], schemas.REQUESTS).write.parquet(f"{src}/b.parquet")
+    run_counts(hourly_route_counts_stream(stream()), f"{base}/changes", f"{base}/ckpt")
+    got = {(r["window_start"], r["route"]): r["requests"]
+           for r in latest_changes(spark, f"{base}/changes", ["window_start", "route", "code_key"], ["requests"]).collect()}
+    assert got == {
+        (now.replace(minute=0), "landing"): 2,
+        (late.replace(minute=0), "landing"): 1,
+    }
