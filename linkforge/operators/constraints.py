@@ -27,8 +27,10 @@ _KEYS = {"duplicate_link": "long_link", "duplicate_code": "short_link_ID"}
 def _row_violations(links: DataFrame) -> DataFrame:
     checks = [F.when(F.col(c).isNull(), F.lit(f"null_{c}")) for c in schemas.LINK_COLUMNS]
     checks += [F.when(F.length(c) > n, F.lit(f"too_long_{c}")) for c, n in _LIMITS.items()]
+    any_broken = F.coalesce(*checks).isNotNull()
     return (
-        links.select("entry", F.explode(F.array(*checks)).alias("violation"))
+        links.filter(any_broken)
+        .select("entry", F.explode(F.array(*checks)).alias("violation"))
         .filter(F.col("violation").isNotNull())
     )
 
