@@ -53,13 +53,14 @@ def allocate_codes(
     ``short_link_ID`` and ``attempt`` (both NULL when all rounds lost).
     When the caller knows the number of pending keys (``n_pending``) and it is
     small, round 0 already broadcasts the proposals instead of shuffling the
-    registry.  ``stats``, if given, receives ``unallocated``: the keys left
-    without a code.
+    registry.  ``stats``, if given, receives ``allocated`` and
+    ``unallocated``: the keys with and without a code.
     """
     registry_keys = links.select(F.lower("short_link_ID").alias("code_key"))
     payload = [c for c in pending.columns if c not in ("short_link_ID", "attempt")]
     current = pending.select(*payload)
     rounds: list[DataFrame] = []
+    n_allocated = 0
     for attempt in range(max_attempts):
         proposals = generate_codes(current, code_length, seed, attempt).withColumn(
             "code_key", F.lower("short_link_ID")
@@ -85,7 +86,8 @@ def allocate_codes(
         )
         rounds.append(judged.filter("won").drop("won"))
         current = judged.filter(~F.col("won")).select(*payload)
-        n_pending = judged.agg(F.count_if(~F.col("won"))).first()[0] or 0
+        counts = judged.agg(F.count_if(~F.col("won")), F.count_if(F.col("won"))).first()
+        n_pending, n_allocated = counts[0] or 0, n_allocated + (counts[1] or 0)
         if n_pending == 0:
             break
     result = rounds[0]
@@ -94,6 +96,7 @@ def allocate_codes(
     result = result.select(*payload, "short_link_ID", F.col("attempt").cast("int"))
     if stats is not None:
         stats["unallocated"] = n_pending
+        stats["allocated"] = n_allocated
     if n_pending:
         result = result.unionByName(
             current.withColumn("short_link_ID", F.lit(None).cast("string")).withColumn(

@@ -63,7 +63,8 @@ def shorten(
     """
     subs = distinct_requests(submissions) if deduplicate else submissions
     judged = pre_registry_status(subs, links, reduce_hosts(hosts)).checkpoint()
-    allocated = allocate_codes(select_new(judged), links, code_length, seed, max_attempts)
+    stats: dict = {}
+    allocated = allocate_codes(select_new(judged), links, code_length, seed, max_attempts, stats=stats)
     codes = allocated.select(
         "url_key", F.col("short_link_ID").alias("new_code"), F.col("request_id").alias("creator")
     )
@@ -83,7 +84,7 @@ def shorten(
         "short_url", F.when(F.col("short_link_ID").isNotNull(), F.concat(F.lit(base_url), F.col("short_link_ID")))
     )
     won = allocated.filter(F.col("short_link_ID").isNotNull())
-    numbered = assign_entries(won, max_entry(links))
+    numbered = assign_entries(won, max_entry(links), n_rows=stats["allocated"])
     new_links = numbered.select(
         "entry", "long_link", "short_link_ID", "op_time", F.col("ip").alias("entry_source_ip")
     ).select(*[F.col(f.name).cast(f.dataType) for f in schemas.LINKS.fields])

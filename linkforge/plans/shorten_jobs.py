@@ -110,8 +110,10 @@ def allocation_round_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def entries_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registry rows for the allocated keys, numbered after the highest entry."""
     links = tables.links(spark, tables_dir)
-    allocated = allocate_codes(_new_urls(spark, tables_dir).checkpoint(), links)
-    numbered = assign_entries(allocated.filter(F.col("short_link_ID").isNotNull()), max_entry(links))
+    stats: dict = {}
+    allocated = allocate_codes(_new_urls(spark, tables_dir).checkpoint(), links, stats=stats)
+    won = allocated.filter(F.col("short_link_ID").isNotNull())
+    numbered = assign_entries(won, max_entry(links), n_rows=stats["allocated"])
     return numbered.select("entry", "long_link", "short_link_ID", "op_time", F.col("ip").alias("entry_source_ip"))
 
 
