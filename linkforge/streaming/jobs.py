@@ -19,6 +19,7 @@ from linkforge.operators.resolution import classify_requests, code_index, resolv
 from linkforge.plans import tables
 from linkforge.plans.shorten_jobs import shorten_into
 from linkforge.session import run_dir
+from linkforge.sources import fs
 from linkforge.sources.registry import Registry
 from linkforge.streaming.sinks import append_outcomes, latest_changes, read_outcomes, unseen, write_changes
 
@@ -67,6 +68,13 @@ def run_shorten_stream(
     past them.
     """
 
+    spark = stream.sparkSession
+    if not fs.exists(spark, f"{checkpoint}/offsets") and registry.committed_batches(after=batch_offset - 1):
+        raise ValueError(
+            "the registry already holds batches at or after batch_offset; a new stream would skip them, "
+            "so pass a batch_offset past the highest batch id"
+        )
+
     def process(batch: DataFrame, epoch_id: int) -> None:
         fresh = unseen(batch, sink).checkpoint()
         if fresh.isEmpty():

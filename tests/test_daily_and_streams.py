@@ -220,3 +220,20 @@ def test_windowed_counts_keep_late_rows_and_count_repeats_once(spark):
         (now.replace(minute=0), "landing"): 2,
         (late.replace(minute=0), "landing"): 1,
     }
+
+
+def test_a_new_shorten_stream_refuses_a_registry_with_later_batches(spark):
+    import pytest
+
+    hosts, links, subs = _world(spark)
+    folder = tempfile.mkdtemp(prefix="stream-guard-")
+    links.write.parquet(f"{folder}/links.parquet")
+    registry = Registry(spark, f"{folder}/registry", base=[f"{folder}/links.parquet"])
+    registry.append(links.limit(0), 0)
+    src = tempfile.mkdtemp(prefix="stream-guard-src-")
+    subs.write.parquet(f"{src}/a.parquet")
+    stream = spark.readStream.schema(schemas.SUBMISSIONS).parquet(f"{src}/*.parquet")
+    with pytest.raises(ValueError, match="batch_offset"):
+        run_shorten_stream(stream, registry, hosts, f"{folder}/out", f"{folder}/ckpt")
+    run_shorten_stream(stream, registry, hosts, f"{folder}/out", f"{folder}/ckpt2", batch_offset=1)
+    assert spark.read.parquet(f"{folder}/out").count() == 160
