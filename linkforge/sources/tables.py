@@ -35,7 +35,7 @@ def check_schema(actual: T.StructType, declared: T.StructType, what: str) -> Non
 def read_parquet(spark: SparkSession, path: str | list[str], declared: T.StructType) -> DataFrame:
     """Scan Parquet with ``declared`` after checking the stored schema."""
     paths = [path] if isinstance(path, str) else list(path)
-    for p in paths[:1] if len(paths) > 8 else paths:
+    for p in paths:
         check_schema(spark.read.parquet(p).schema, declared, p)
     return spark.read.schema(declared).parquet(*paths).select(*[f.name for f in declared.fields])
 
