@@ -107,3 +107,18 @@ def test_import_rerun_adds_nothing_and_keeps_constraints(spark, sf_small):
     assert check_constraints(reg.read()).count() == 0
     quarantined = spark.read.parquet(f"{root}/q0").count()
     assert quarantined == len(first) - imported
+
+
+def test_ingest_writes_one_row_per_request_partitioned_by_day(spark, sf_small):
+    from linkforge.plans import tables
+    from linkforge.sources.logs import ingest_log
+
+    raw = tables.raw_requests(spark, sf_small)
+    out = tempfile.mkdtemp(prefix="ingest-") + "/requests"
+    clean = ingest_log(raw, out)
+    assert clean.columns == raw.columns
+    assert clean.count() == raw.select("request_id").distinct().count()
+    assert sorted(clean.collect()) == sorted(raw.distinct().collect())
+    days = {name for name in os.listdir(out) if name.startswith("day=")}
+    want = {f"day={r[0]}" for r in raw.select(F.to_date("ts")).distinct().collect()}
+    assert days == want
