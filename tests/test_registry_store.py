@@ -122,3 +122,18 @@ def test_ingest_writes_one_row_per_request_partitioned_by_day(spark, sf_small):
     days = {name for name in os.listdir(out) if name.startswith("day=")}
     want = {f"day={r[0]}" for r in raw.select(F.to_date("ts")).distinct().collect()}
     assert days == want
+
+
+def test_interrupted_compaction_is_ignored(spark, base_path):
+    reg = Registry(spark, tempfile.mkdtemp(prefix="registry-"), base=[base_path])
+    reg.append(_rows(spark, 10, 3, "one"), 0)
+    before = sorted(reg.read().collect())
+    # A snapshot folder left without its commit marker, as a stopped compaction leaves it.
+    partial = f"{reg.snapshots_path}/000000-upto-0"
+    _rows(spark, 500, 2, "bad").withColumn("batch_id", F.lit(0).cast("long")).write.parquet(partial)
+    os.remove(os.path.join(partial, "_SUCCESS"))
+    assert reg.latest_snapshot() is None
+    assert sorted(reg.read().collect()) == before
+    reg.compact()
+    assert reg.latest_snapshot()[0].endswith("000001-upto-0")
+    assert sorted(reg.read().collect()) == before
