@@ -70,26 +70,31 @@ def identified(docs: DataFrame) -> DataFrame:
     )
 
 
-def keep_chosen(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``judged`` keeps, with all their columns.
+def keep_chosen(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``docs`` named by ``chosen``, with all their columns.
 
-    ``judged`` has a row per document: ``doc_id``, ``text_hash`` and ``kept``.
-    Input rows that share ``doc_id`` and text are one document: if it is kept,
-    one of them stays.
+    ``chosen`` has a row per kept document: ``doc_id``, ``text_hash`` and
+    ``repeated``, true if several input rows share both; of those one stays.
     """
-    chosen = (
-        judged.groupBy("doc_id", "text_hash")
-        .agg(F.max("kept").alias("kept"), (F.count("*") > 1).alias("repeated"))
-        .filter("kept")
-        .select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), F.col("repeated").alias("__repeated"))
+    named = chosen.select(
+        F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), F.col("repeated").alias("__repeated")
     )
-    chosen = written(chosen, "chosen")
+    named = written(named, "chosen")
     same = docs["doc_id"].cast("long").eqNullSafe(F.col("__id")) & (
         F.xxhash64(docs["text"].cast("string")) == F.col("__hash")
     )
-    once = docs.join(chosen.filter(~F.col("__repeated")), same, "left_semi")
-    several = chosen.filter("__repeated")
+    once = docs.join(named.filter(~F.col("__repeated")), same, "left_semi")
+    several = named.filter("__repeated")
     if several.isEmpty():
         return once
     reduced = docs.join(several, same).dropDuplicates(["__id", "__hash"]).select(*[docs[f"`{c}`"] for c in docs.columns])
     return once.union(reduced)
+
+
+def keep_judged(docs: DataFrame, judged: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` and ``text_hash`` have a true ``kept`` in ``judged``.
+
+    ``judged`` has a row per document; of repeated rows one stays.
+    """
+    rows = judged.groupBy("doc_id", "text_hash").agg(F.max("kept").alias("kept"), (F.count("*") > 1).alias("repeated"))
+    return keep_chosen(docs, rows.filter("kept"))

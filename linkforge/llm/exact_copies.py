@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from linkforge.llm.common import (
     WHITESPACE,
     identified,
-    keep_chosen,
+    keep_judged,
     read_table,
     slices,
     text_bytes,
@@ -174,7 +174,7 @@ def find_copies(docs: DataFrame, bucket_keys: int = BUCKET_KEYS) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """One document of each group of equal texts, with all its columns."""
-    return keep_chosen(docs, find_copies(docs))
+    return keep_judged(docs, find_copies(docs))
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
