@@ -18,16 +18,15 @@ Patterns = list[tuple[dict[int, int], int]]
 
 def best_pattern(values: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
     """The most valuable filling of one bin: its value and the copies of each size."""
-    best = np.zeros(capacity + 1)
-    taken = np.full(capacity + 1, -1)
+    best, taken = np.zeros(capacity + 1), [-1] * (capacity + 1)
+    fitting = np.searchsorted(sizes, np.arange(capacity + 1), side="right").tolist()
     for room in range(1, capacity + 1):
-        fitting = np.searchsorted(sizes, room, side="right")
-        best[room], taken[room] = best[room - 1], -1
-        if fitting:
-            worth = best[room - sizes[:fitting]] + values[:fitting]
-            top = int(worth.argmax())
+        best[room] = best[room - 1]
+        if n := fitting[room]:
+            worth = best[room - sizes[:n]] + values[:n]
+            top = worth.argmax()
             if worth[top] > best[room] + 1e-12:
-                best[room], taken[room] = worth[top], top
+                best[room], taken[room] = worth[top], int(top)
     copies = np.zeros(len(sizes))
     room = capacity
     while room > 0:
