@@ -98,3 +98,12 @@ def keep_judged(docs: DataFrame, judged: DataFrame) -> DataFrame:
     """
     rows = judged.groupBy("doc_id", "text_hash").agg(F.max("kept").alias("kept"), (F.count("*") > 1).alias("repeated"))
     return keep_chosen(docs, rows.filter("kept"))
+
+
+def drop_named(docs: DataFrame, named: DataFrame, name: str) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` and ``text_hash`` ``named`` doesn't have, with all their columns."""
+    out = written(named.select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash")).distinct(), name)
+    same = docs["doc_id"].cast("long").eqNullSafe(out["__id"]) & (
+        F.xxhash64(docs["text"].cast("string")) == out["__hash"]
+    )
+    return docs.join(out, same, "left_anti")

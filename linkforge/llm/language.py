@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkforge.llm.common import columns_named, identified, keep_judged, read_table, slices, text_bytes, written
+from linkforge.llm.common import columns_named, drop_named, identified, read_table, slices, text_bytes
 from linkforge.llm.recurrent import position_labels, train
 
 UNKNOWN = "und"
@@ -190,13 +190,9 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
-    """The documents whose language can be told, with all their columns.
-
-    Of rows that repeat ``doc_id`` and text one stays.
-    """
-    judged = written(identify_languages(docs), "languages")
+    """The documents whose language can be told, with all their columns."""
     told = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)
-    return keep_judged(docs, judged.withColumn("kept", told))
+    return drop_named(docs, identify_languages(docs).filter(~told), "untold-languages")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

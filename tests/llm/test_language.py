@@ -49,7 +49,7 @@ def test_odd_rows(spark):
     left = keep_identified(docs)
     assert left.columns == docs.columns
     ids = [r.doc_id for r in left.collect()]
-    assert ids.count(1) == 1 and {5, None, 9} <= set(ids) and not {2, 3, 4} & set(ids)
+    assert ids.count(1) == 2 and {5, None, 9} <= set(ids) and not {2, 3, 4} & set(ids)
 
 
 def test_nothing_to_learn_from(spark):
