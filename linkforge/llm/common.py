@@ -39,19 +39,29 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.large_binary()).to_pylist()]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that each slice holds about ``CHUNK_BYTES`` of text.
+class Numbers(dict):
+    """Numbers words in the order in which they first come up."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = place = len(self)
+        return place
+
+
+def slices(
+    batches: Iterator[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that each slice holds about ``size`` bytes of text.
 
     A single longer text is a slice of its own.
     """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
         start = held = 0
-        for i, size in enumerate(sizes):
-            if held and held + size > CHUNK_BYTES:
+        for i, own in enumerate(sizes):
+            if held and held + own > size:
                 yield batch.slice(start, i - start)
                 start, held = i, 0
-            held += size
+            held += own
         if start < len(sizes):
             yield batch.slice(start)
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkforge.llm.common import columns_named, drop_named, identified, read_table, slices, text_bytes
+from linkforge.llm.common import Numbers, columns_named, drop_named, identified, read_table, slices, text_bytes
 from linkforge.llm.recurrent import position_labels, train
 
 UNKNOWN = "und"
@@ -125,14 +125,6 @@ def word_votes(weights: dict[str, np.ndarray], words: list[bytes]) -> np.ndarray
     return votes
 
 
-class Places(dict):
-    """Numbers words in the order in which they first come up."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = place = len(self)
-        return place
-
-
 class Identifier:
     """Predicts the language of whole texts; keeps the votes of words seen before."""
 
@@ -141,7 +133,7 @@ class Identifier:
         self.forget()
 
     def forget(self) -> None:
-        self.places = Places()
+        self.places = Numbers()
         self.votes = np.zeros((0, len(self.weights["bias"])), np.float32)
 
     def predict(self, texts: list[bytes]) -> list[tuple[str, float]]:
