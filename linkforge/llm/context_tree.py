@@ -93,7 +93,7 @@ def build_model(contexts: list[np.ndarray], counts: list[np.ndarray]) -> Context
             np.add.at(split, parents[d + 1], below)
             total[inner] = np.logaddexp(cost[inner], split[inner]) - LOG_TWO
             share[inner] = np.exp(cost[inner] - LOG_TWO - total[inner])
-        own_share[d], below = share, total
+        own_share[d], below = share.astype(np.float32), total
     # From the root down: what the estimates met so far add, and the weight left for longer contexts.
     logs = np.empty((firsts[-1], 256), np.float32)
     added = left = None

@@ -25,7 +25,7 @@ from linkforge.llm.common import Numbers, columns_named, read_table, slices, tex
 from linkforge.llm.context_tree import ContextModel, build_model, score_positions
 
 # Bytes of the longest contexts.
-DEPTH = 6
+DEPTH = 5
 # A context is kept if at least this share of all training positions has it, so
 # that at most its inverse are kept of each length.
 LEAST_SHARE = 2.0**-16
@@ -35,7 +35,7 @@ END_BYTE = b"\xff"
 WORD_CHUNK_BYTES = 32 << 20
 
 _CHUNKS = (
-    "chunk long, word binary, trained long, holders binary, counts binary, "
+    "chunk long, word binary, trained long, holders binary, "
     "place int, doc_id long, held_out boolean, n_tokens long, score double"
 )
 
@@ -53,8 +53,8 @@ def _as_stream(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of each byte with the ``DEPTH`` bytes before it, as one number."""
-    for batch in slices(batches):
+    """Counts of each byte after each context of ``DEPTH`` bytes."""
+    for batch in slices(batches, size=WORD_CHUNK_BYTES):
         data, starts = _as_stream([t.lower() for t in text_bytes(batch.column("text"))])
         grams = np.zeros(len(data) - DEPTH, np.int64)
         for back in range(DEPTH + 1):
@@ -63,22 +63,26 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Signs that stand before a text are no data.
         inside[(starts[1:, None] - DEPTH + np.arange(DEPTH)).ravel()] = False
         found, counts = np.unique(grams[inside], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["gram", "n"])
+        columns = [pa.array(found >> 8), pa.array((found & 255).astype(np.int32)), pa.array(counts)]
+        yield pa.RecordBatch.from_arrays(columns, ["context", "next", "n"])
 
 
 def learn_contexts(texts: DataFrame) -> ContextModel:
     """Count all contexts of ``text`` over the whole table and weigh them."""
-    grams = texts.select("text").mapInArrow(_count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    contexts = [
-        F.struct(F.lit(d).alias("depth"), F.shiftright("gram", 8).bitwiseAND((1 << 8 * d) - 1).alias("context"))
-        for d in range(DEPTH + 1)
-    ]
-    counts = (
-        grams.select(F.explode(F.array(*contexts)).alias("at"), F.col("gram").bitwiseAND(255).alias("next"), "n")
-        .groupBy("at.depth", "at.context", "next")
+    # Each task has counted already, so rows go straight to the task of their context.
+    longest = (
+        texts.select("text")
+        .mapInArrow(_count_grams, "context long, next int, n long")
+        .repartition("context")
+        .groupBy("context", "next")
         .agg(F.sum("n").alias("n"))
     )
-    counts = written(counts, "contexts")
+    longest = written(longest.select(F.lit(DEPTH).alias("depth"), "context", "next", "n"), "contexts")
+    shorter = [
+        F.struct(F.lit(d).alias("depth"), F.col("context").bitwiseAND((1 << 8 * d) - 1).alias("context")) for d in range(DEPTH)
+    ]
+    sums = longest.select(F.explode(F.array(*shorter)).alias("at"), "next", "n").groupBy("at.depth", "at.context", "next")
+    counts = longest.union(written(sums.agg(F.sum("n").alias("n")), "contexts"))
     total = counts.filter("depth = 0").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     frequent = counts.groupBy("depth", "context").agg(F.sum("n").alias("sum")).filter(F.col("sum") >= total * LEAST_SHARE)
     # At most DEPTH / LEAST_SHARE rows of 12 bytes.
@@ -96,8 +100,12 @@ def learn_contexts(texts: DataFrame) -> ContextModel:
     return build_model(numbers, tables)
 
 
-def _holders(texts: list[bytes], trained: np.ndarray) -> tuple[list[bytes], list[int], list[bytes], list[bytes], list[int]]:
-    """For each distinct word its training count, the texts that hold it and how often; tokens by text."""
+def _holders(texts: list[bytes], trained: np.ndarray) -> tuple[list[bytes], list[int], list[bytes], list[int]]:
+    """For each distinct word its training count and the texts that hold it; tokens by text.
+
+    A holder is the text's place times 256 plus the count, given again for each
+    further 255 occurrences.
+    """
     words, found, repeats, tokens = Numbers(), [], [], []
     for text in texts:
         numbers = np.array([words[w] for w in (*text.split(), b"")], np.int32)  # the empty word is the end
@@ -108,11 +116,14 @@ def _holders(texts: list[bytes], trained: np.ndarray) -> tuple[list[bytes], list
     holder = np.repeat(np.arange(len(texts), dtype=np.int32), [len(x) for x in found])
     numbers, counts = np.concatenate(found), np.concatenate(repeats)
     sums = np.bincount(numbers, weights=counts * trained[holder], minlength=len(words)).astype(np.int64)
-    order = np.argsort(numbers, kind="stable")
+    times = -(-counts // 255)
+    last = np.cumsum(times) - 1
+    packed = np.repeat(holder << 8 | 255, times)
+    packed[last] = holder << 8 | (counts - 255 * (times - 1))
+    numbers = np.repeat(numbers, times)
+    content = packed[np.argsort(numbers, kind="stable")].tobytes()
     ends = (4 * np.cumsum(np.bincount(numbers, minlength=len(words)))).tolist()
-    holder_bytes, count_bytes = holder[order].tobytes(), counts[order].tobytes()
-    spans = list(zip([0, *ends], ends, strict=False))
-    return list(words), sums.tolist(), [holder_bytes[a:b] for a, b in spans], [count_bytes[a:b] for a, b in spans], tokens
+    return list(words), sums.tolist(), [content[a:b] for a, b in zip([0, *ends], ends, strict=False)], tokens
 
 
 def score_texts(model: ContextModel, texts: list[bytes]) -> np.ndarray:
@@ -125,8 +136,8 @@ def score_texts(model: ContextModel, texts: list[bytes]) -> np.ndarray:
 
 def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
     """Baseline sums of the documents of one chunk."""
-    holders = np.frombuffer(b"".join(rows["holders"]), np.int32)
-    counts = np.frombuffer(b"".join(rows["counts"]), np.int32)
+    packed = np.frombuffer(b"".join(rows["holders"]), np.int32)
+    holders, counts = packed >> 8, packed & 255
     sizes = rows["holders"].map(len).to_numpy() // 4
     logs, known = (np.bincount(holders, weights=np.repeat(rows[c].to_numpy(float), sizes) * counts) for c in ("log", "known"))
     return pd.DataFrame(
@@ -153,10 +164,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
             lowered = [t.lower() for t in text_bytes(batch.column("text"))]
             held = batch.column("held_out")
             trained = ~held.to_numpy(zero_copy_only=False)
-            words, sums, holders, counts, tokens = _holders(lowered, trained)
-            names = ["chunk", "word", "trained", "holders", "counts"]
-            columns = [[chunk] * len(words), words, sums, holders, counts]
-            yield filled(dict(zip(names, columns, strict=True)), len(words))
+            words, sums, holders, tokens = _holders(lowered, trained)
+            yield filled({"chunk": [chunk] * len(words), "word": words, "trained": sums, "holders": holders}, len(words))
             scores = np.concatenate([score_texts(model.value, part) for part in parts(lowered)])
             own = {"place": range(len(lowered)), "doc_id": batch.column("doc_id"), "held_out": held}
             yield filled({"chunk": [chunk] * len(lowered), **own, "n_tokens": tokens, "score": scores}, len(lowered))
@@ -181,11 +190,11 @@ def score_documents(docs: DataFrame) -> DataFrame:
     kinds = {"long": pa.int64(), "binary": pa.binary(), "int": pa.int32(), "boolean": pa.bool_(), "double": pa.float64()}
     schema = pa.schema([(name, kinds[kind]) for name, kind in (field.split() for field in _CHUNKS.split(", "))])
     chunks = written(texts.mapInArrow(score, _CHUNKS), "word-chunks")
-    words = chunks.filter("word is not null").select("chunk", "word", "trained", "holders", "counts")
+    words = chunks.filter("word is not null").select("chunk", "word", "trained", "holders")
     totals = written(words.groupBy("word").agg(F.sum("trained").alias("total")), "word-counts")
     tokens, distinct = totals.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count_if(F.col("total") > 0)).first()
     log = F.log10((F.col("total") + 0.1) / F.lit(tokens + 0.1 * (distinct + 1)))
-    known = words.join(totals, "word").select("chunk", "holders", "counts", log.alias("log"), (F.col("total") > 0).alias("known"))
+    known = words.drop("trained").join(totals, "word").select("chunk", "holders", log.alias("log"), (F.col("total") > 0).alias("known"))
     base = known.groupBy("chunk").applyInPandas(_add_up, "chunk long, place int, base_score double, n_known long")
     return (
         chunks.filter("word is null")

@@ -8,7 +8,6 @@ import zlib
 from collections import Counter
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from linkforge.llm.context_tree import build_model, log_gamma, score_positions
@@ -98,13 +97,17 @@ def test_odd_rows(spark):
     assert score_documents(docs.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("scale", ["sf0.01"])
-def test_whole_table(spark, data_root, scale):
-    tables = f"{data_root}/{scale}"
+def test_whole_table(spark, data_root):
+    tables = f"{data_root}/sf0.01"
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{tables}/documents.parquet").collect()]
     found = document_scores(spark, tables).collect()
     assert base_of(found) == plain_base(rows)
-    held = [r for r in found if r.held_out]
-    per_byte = -sum(r.score for r in held) / math.log10(2) / sum(len((t or "").encode()) for d, t in rows if d in {r.doc_id for r in held})
-    assert per_byte < 2.6
-    assert sum(r.score for r in held) > sum(r.base_score for r in held)
+
+
+def test_held_out_texts_score_above_word_frequencies(spark, data_root):
+    tables = f"{data_root}/sf0.1"
+    size = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", F.octet_length("text").alias("size"))
+    held = document_scores(spark, tables).filter("held_out").join(size, "doc_id")
+    score, base, n_bytes = held.agg(F.sum("score"), F.sum("base_score"), F.sum("size")).first()
+    assert score > base
+    assert -score / math.log10(2) / n_bytes < 2.3
