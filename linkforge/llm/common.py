@@ -30,7 +30,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     executors are lost in between.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
