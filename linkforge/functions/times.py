@@ -45,22 +45,3 @@ def epoch_seconds(ts) -> Column:
     ts = _col(ts)
     days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("decimal(20,6)")
     return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + _seconds_with_fraction(ts)
-
-
-def to_instant(ts) -> Column:
-    """The zoned ``TIMESTAMP`` at the same UTC wall-clock reading.
-
-    Streaming watermarks and ``window`` need a zoned event time; this keeps
-    the reading unchanged whatever the session time zone is.
-    """
-    return F.timestamp_micros((epoch_seconds(ts) * 1_000_000).cast("long"))
-
-
-def from_instant(ts) -> Column:
-    """Inverse of ``to_instant``: back to a zone-free timestamp."""
-    micros = F.unix_micros(_col(ts))
-    day_micros = 86_400 * 1_000_000
-    days = F.floor(micros / day_micros).cast("int")
-    rest = ((micros - days.cast("long") * day_micros) / 1_000_000).cast("decimal(18,6)")
-    epoch = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    return epoch + F.make_dt_interval(days, F.lit(0), F.lit(0), rest)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkforge.functions.keys import real_keys, spread_key
+from linkforge.functions.keys import match_key, spread_key
 from linkforge.functions.urls import is_ipv4
 
 
@@ -37,8 +37,6 @@ def attach_ip(
     host = F.col(host_col)
     literal = is_ipv4(host)
     key = spread_key(host, ~literal, F.col(spread_by))
-    answers = reduced_hosts.filter(real_keys(F.col("host"))).select(
-        F.col("host").alias("_host_key"), F.col("ip").alias("_dns_ip")
-    )
+    answers = reduced_hosts.select(match_key(F.col("host")).alias("_host_key"), F.col("ip").alias("_dns_ip"))
     joined = rows.withColumn("_host_key", key).join(answers, "_host_key", "left")
     return joined.withColumn(ip_col, F.when(literal, host).otherwise(F.col("_dns_ip"))).drop("_host_key", "_dns_ip")

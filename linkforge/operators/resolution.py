@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkforge.functions.keys import real_keys, spread_key
+from linkforge.functions.keys import match_key, spread_key
 from linkforge.functions.requests import route, submitted_url
 from linkforge.functions.urls import redirect_target
 
@@ -62,7 +62,10 @@ def resolve_codes(lookups: DataFrame, links: DataFrame, case_sensitive: bool = F
     ``long_link`` (NULL unless found).
     """
     index = code_index(links, case_sensitive).withColumnRenamed("short_link_ID", "registered_code")
-    joined = lookups.withColumn("code_key", lookup_key("code", case_sensitive)).join(index, "code_key", "left")
+    code = lookup_key("code", case_sensitive)
+    keyed = lookups.withColumns({"code_key": code, "_match": match_key(code)})
+    index = index.withColumn("_match", match_key(F.col("code_key"))).drop("code_key")
+    joined = keyed.join(index, "_match", "left").drop("_match")
     found = F.coalesce(F.col("n_rows") == 1, F.lit(False))
     return (
         joined.withColumn("status", F.when(found, F.lit("found")).otherwise(F.lit("not_found")))
@@ -105,15 +108,17 @@ def resolve_requests(
     classified = classify_requests(requests, code_length)
     index = (
         code_index(links, case_sensitive)
-        .filter(real_keys(F.col("code_key")))
+        .withColumn("_match", match_key(F.col("code_key")))
+        .drop("code_key")
         .withColumnRenamed("short_link_ID", "registered_code")
         .withColumnRenamed("entry", "registered_entry")
         .withColumnRenamed("long_link", "registered_link")
         .withColumnRenamed("op_time", "registered_time")
     )
     is_lookup = F.col("route") == "lookup"
-    key = spread_key(lookup_key("code", case_sensitive), is_lookup, F.col("request_id"))
-    joined = classified.withColumn("code_key", key).join(index, "code_key", "left")
+    code = lookup_key("code", case_sensitive)
+    keyed = classified.withColumns({"code_key": code, "_match": spread_key(code, is_lookup, F.col("request_id"))})
+    joined = keyed.join(index, "_match", "left").drop("_match")
     found = is_lookup & F.coalesce(F.col("n_rows") == 1, F.lit(False))
     status = F.when(~is_lookup, F.col("route")).when(found, F.lit("found")).otherwise(F.lit("not_found"))
     return (
@@ -155,7 +160,8 @@ def as_of_index(links: DataFrame) -> DataFrame:
 def resolve_as_of(requests: DataFrame, links: DataFrame, code_length: int = 6) -> DataFrame:
     """Resolve lookups against the registry as it stood at each request's ``ts``."""
     classified = classify_requests(requests, code_length).filter(F.col("route") == "lookup")
-    joined = classified.withColumn("code_key", F.lower("code")).join(as_of_index(links), "code_key", "left")
+    index = as_of_index(links).withColumn("_match", match_key(F.col("code_key")))
+    joined = classified.withColumn("_match", match_key(F.lower("code"))).join(index, "_match", "left")
     found = F.coalesce(
         (F.col("op_time") <= F.col("ts")) & (F.col("second_time").isNull() | (F.col("ts") < F.col("second_time"))),
         F.lit(False),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkforge import schemas
-from linkforge.functions.keys import real_keys, spread_key
+from linkforge.functions.keys import match_key, spread_key
 from linkforge.functions.urls import link_key, stored_link, syntax_status, target_host
 from linkforge.operators.hosts import attach_ip
 
@@ -59,9 +59,9 @@ def match_existing(urls: DataFrame, links: DataFrame, spread_by: str = "request_
     ``urls`` are grouped: the semi-join is a broadcast when the batch's keys
     measure small, so a small batch never reshuffles the whole registry.
     """
-    wanted = urls.select("url_key").filter(real_keys(F.col("url_key"))).distinct()
+    wanted = urls.select("url_key").filter("url_key is not null").distinct()
     relevant = links.join(wanted, link_key("long_link") == wanted["url_key"], "left_semi")
-    index = registry_link_index(relevant).withColumnRenamed("url_key", "_link_key")
+    index = registry_link_index(relevant).withColumn("_link_key", match_key(F.col("url_key"))).drop("url_key")
     key = spread_key(F.col("url_key"), F.lit(True), F.col(spread_by))
     return urls.withColumn("_link_key", key).join(index, "_link_key", "left").drop("_link_key")
 

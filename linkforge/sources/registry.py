@@ -4,6 +4,7 @@ Layout below ``root``::
 
     batches/batch_id=<n>/part-*.parquet    rows appended by batch n
     snapshots/<seq>-upto-<n>/part-*.parquet  compacted copies (with batch_id)
+    covered/<seq>-upto-<n>/part-*.parquet  ids of the batches a snapshot holds
 
 A batch is visible once Spark's ``_SUCCESS`` marker exists in its folder, so a
 reader never picks up a batch that is still being written, and appending a
@@ -51,29 +52,50 @@ class Registry:
     def snapshots_path(self) -> str:
         return f"{self.root.rstrip('/')}/snapshots"
 
+    @property
+    def covered_path(self) -> str:
+        return f"{self.root.rstrip('/')}/covered"
+
     def batch_path(self, batch_id: int) -> str:
         return f"{self.batches_path}/batch_id={int(batch_id)}"
 
     # -- listing ---------------------------------------------------------
+    def covered_batches(self) -> set[int]:
+        """Ids of the batches that the latest snapshot holds, empty ones included."""
+        snapshot = self.latest_snapshot()
+        if snapshot is None:
+            return set()
+        record = f"{self.covered_path}/{snapshot[0].rsplit('/', 1)[1]}"
+        return {r[0] for r in self.spark.read.schema("batch_id long").parquet(record).collect()}
+
     def committed_batches(self, after: int | None = None, before: int | None = None) -> list[int]:
         """Committed batch ids, optionally only those in ``(after, before)``.
 
-        The id range is applied to the folder names first, so folders already
-        covered by a snapshot cost no commit-marker lookup.
+        Batches held by a snapshot count also when their folders are gone.
+        """
+        covered = self.covered_batches()
+        inside = {b for b in covered if (after is None or b > after) and (before is None or b < before)}
+        return sorted(inside | set(self._folders(covered, after, before)))
+
+    def _folders(self, covered: set[int], after: int | None = None, before: int | None = None) -> list[int]:
+        """Committed batch folders that no snapshot covers.
+
+        Ids are compared by folder name first, so covered folders cost no
+        commit-marker lookup.
         """
         ids = []
         for name in fs.list_dirs(self.spark, self.batches_path):
             if not name.startswith("batch_id="):
                 continue
             bid = int(name.split("=", 1)[1])
-            if (after is not None and bid <= after) or (before is not None and bid >= before):
+            if bid in covered or (after is not None and bid <= after) or (before is not None and bid >= before):
                 continue
             if fs.is_committed(self.spark, self.batch_path(bid)):
                 ids.append(bid)
         return sorted(ids)
 
     def has_batch(self, batch_id: int) -> bool:
-        return fs.is_committed(self.spark, self.batch_path(batch_id))
+        return fs.is_committed(self.spark, self.batch_path(batch_id)) or int(batch_id) in self.covered_batches()
 
     def latest_snapshot(self) -> tuple[str, int] | None:
         best = None
@@ -90,10 +112,8 @@ class Registry:
         """All visible rows with their ``batch_id`` (-1 for base rows)."""
         parts: list[DataFrame] = []
         snapshot = self.latest_snapshot()
-        upto = None
         if snapshot is not None:
-            path, upto = snapshot
-            rows = self.spark.read.schema(_WITH_BATCH).parquet(path)
+            rows = self.spark.read.schema(_WITH_BATCH).parquet(snapshot[0])
             if before is not None:
                 rows = rows.filter(F.col("batch_id") < before)
             parts.append(rows)
@@ -103,7 +123,7 @@ class Registry:
                 self._base_checked = True
             rows = self.spark.read.schema(schemas.LINKS).parquet(*self.base)
             parts.append(rows.withColumn("batch_id", F.lit(BASE_BATCH_ID).cast("long")))
-        ids = self.committed_batches(after=upto, before=before)
+        ids = self._folders(self.covered_batches(), before=before)
         if ids:
             batch_rows = (
                 self.spark.read.schema(schemas.LINKS)
@@ -120,6 +140,9 @@ class Registry:
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """Rows of one committed batch."""
+        if int(batch_id) in self.covered_batches():
+            rows = self.spark.read.schema(_WITH_BATCH).parquet(self.latest_snapshot()[0])
+            return rows.filter(F.col("batch_id") == int(batch_id)).drop("batch_id")
         return self.spark.read.schema(schemas.LINKS).parquet(self.batch_path(batch_id))
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -150,7 +173,7 @@ class Registry:
         the committed batches always form a prefix of the list.  Returns the
         ids written.
         """
-        todo = sorted(b for b in set(int(b) for b in batch_ids) if not self.has_batch(b))
+        todo = sorted({int(b) for b in batch_ids} - set(self.committed_batches()))
         if not todo:
             return []
         if todo[0] < 0:
@@ -174,7 +197,9 @@ class Registry:
         """Write all visible rows as one snapshot and return its folder.
 
         The snapshot becomes visible atomically with its ``_SUCCESS`` marker;
-        until then readers keep using the previous files.  Rows are range
+        until then readers keep using the previous files.  The ids of its
+        batches are recorded first, so that a batch with a lower id that is
+        appended later is still read.  Rows are range
         partitioned by ``entry`` so files are few, similar in size, and carry
         tight ``entry`` statistics.  Batch folders are left in place.
         """
@@ -183,8 +208,11 @@ class Registry:
         upto = max(committed) if committed else (snapshot[1] if snapshot else BASE_BATCH_ID)
         seqs = [int(m.group(1)) for m in map(_SNAPSHOT.match, fs.list_dirs(self.spark, self.snapshots_path)) if m]
         seq = (max(seqs) + 1) if seqs else 0
-        path = f"{self.snapshots_path}/{seq:06d}-upto-{upto}"
+        name = f"{seq:06d}-upto-{upto}"
+        path = f"{self.snapshots_path}/{name}"
         rows = self.read_with_batch(before=upto + 1)
+        ids = self.spark.createDataFrame([(b,) for b in committed], "batch_id long")
+        ids.coalesce(1).write.mode("overwrite").parquet(f"{self.covered_path}/{name}")
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         rows.repartitionByRange(n, "entry").sortWithinPartitions("entry").write.mode("overwrite").parquet(path)
         return path

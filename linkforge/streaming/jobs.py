@@ -1,7 +1,6 @@
 """Streaming jobs: shorten and resolve continuously, and live counts.
 
-Every job reads its log with ``readStream`` (declared schema, one micro-batch
-per ``files_per_trigger`` files), keeps progress in a checkpoint folder, and
+Every job reads its log with ``readStream`` and the declared schema, keeps progress in a checkpoint folder, and
 is run here with the ``availableNow`` trigger so that the call returns once
 everything available is processed.  Restarting with the same checkpoint
 folder resumes after the last committed micro-batch.
@@ -14,18 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkforge import schemas
-from linkforge.functions.times import from_instant, to_instant
+from linkforge.functions.times import floor_to_hour
 from linkforge.operators.resolution import classify_requests, code_index, resolve_requests
 from linkforge.plans import tables
 from linkforge.plans.shorten_jobs import shorten_into
 from linkforge.session import run_dir
 from linkforge.sources import fs
 from linkforge.sources.registry import Registry
-from linkforge.streaming.sinks import append_outcomes, latest_changes, read_outcomes, unseen, write_changes
-
-# Lateness the counting streams accept: rows up to ten days behind the
-# newest event time still count in their own window.
-LATE_BOUND = "10 days"
+from linkforge.sources.tables import read_parquet
+from linkforge.streaming.sinks import read_outcomes, require_own_sink, unseen, write_outcomes
 
 SHORTEN_OUTCOMES = T.StructType(
     [
@@ -44,9 +40,15 @@ RESOLVE_OUTCOMES = T.StructType(
 )
 
 
-def _stream(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType, files_per_trigger: int = 1):
-    path = f"{tables_dir.rstrip('/')}/{name}*.parquet"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+def _stream(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType, files_per_trigger: int | None = None):
+    """The table as a stream; ``files_per_trigger`` bounds the files of one micro-batch."""
+    path = tables.table_path(tables_dir, name)
+    read_parquet(spark, path, schema)  # fails if the stored schema differs
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    # A stream takes a folder or a pattern; this pattern fits the table alone.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -75,13 +77,15 @@ def run_shorten_stream(
             "so pass a batch_offset past the highest batch id"
         )
 
+    require_own_sink(spark, sink, checkpoint)
+
     def process(batch: DataFrame, epoch_id: int) -> None:
-        fresh = unseen(batch, sink).checkpoint()
+        fresh = unseen(batch, sink, epoch_id).checkpoint()
         if fresh.isEmpty():
             return
         result = shorten_into(registry, fresh.drop("day"), hosts, batch_offset + epoch_id, deduplicate=False)
         outcomes = result.outcomes.join(fresh.select("request_id", "day"), "request_id")
-        append_outcomes(outcomes.select(*[f.name for f in SHORTEN_OUTCOMES.fields], "day"), sink)
+        write_outcomes(outcomes.select(*[f.name for f in SHORTEN_OUTCOMES.fields], "day"), sink, epoch_id)
 
     _run(stream.writeStream.foreachBatch(process), checkpoint)
 
@@ -98,12 +102,13 @@ def shorten_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- resolve ------------------------------------------------------------------
 def run_resolve_stream(stream: DataFrame, links: DataFrame, sink: str, checkpoint: str) -> None:
     """Resolve a request stream against a fixed registry snapshot (stream-static join)."""
+    require_own_sink(stream.sparkSession, sink, checkpoint)
     snapshot = links.checkpoint()
     resolved = resolve_requests(stream, snapshot).filter(F.col("route") != "create")
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        fresh = unseen(batch, sink)
-        append_outcomes(fresh.select(*[f.name for f in RESOLVE_OUTCOMES.fields], "day"), sink)
+        fresh = unseen(batch, sink, epoch_id)
+        write_outcomes(fresh.select(*[f.name for f in RESOLVE_OUTCOMES.fields], "day"), sink, epoch_id)
 
     _run(resolved.select("request_id", "ts", "status", "location").writeStream.foreachBatch(process), checkpoint)
 
@@ -123,11 +128,12 @@ def run_resolve_stream_live(stream: DataFrame, registry: Registry, sink: str, ch
     resolve from the next micro-batch on.
     """
 
+    require_own_sink(stream.sparkSession, sink, checkpoint)
+
     def process(batch: DataFrame, epoch_id: int) -> None:
-        fresh = unseen(batch, sink)
-        resolved = resolve_requests(fresh.drop("day"), registry.read()).filter(F.col("route") != "create")
-        out = resolved.join(fresh.select("request_id", "day"), "request_id")
-        append_outcomes(out.select(*[f.name for f in RESOLVE_OUTCOMES.fields], "day"), sink)
+        fresh = unseen(batch, sink, epoch_id)
+        resolved = resolve_requests(fresh, registry.read()).filter(F.col("route") != "create")
+        write_outcomes(resolved.select(*[f.name for f in RESOLVE_OUTCOMES.fields], "day"), sink, epoch_id)
 
     _run(stream.writeStream.foreachBatch(process), checkpoint)
 
@@ -142,28 +148,26 @@ def resolve_stream_live_registry(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 # -- live counts ----------------------------------------------------------------
-def _deduplicated(stream: DataFrame) -> DataFrame:
-    """Drop repeated deliveries; the watermark bounds how long ids are remembered."""
-    timed = stream.withColumn("event_time", to_instant("ts"))
-    return timed.withWatermark("event_time", LATE_BOUND).dropDuplicatesWithinWatermark(["request_id"])
-
+def run_request_store(stream: DataFrame, sink: str, checkpoint: str) -> None:
+    """Store every request of a stream once.
 
-def run_counts(counts: DataFrame, log_path: str, checkpoint: str) -> None:
-    """Run an update-mode aggregation, logging each epoch's changed rows."""
+    Counts are read from the stored requests, so they follow each micro-batch, and
+    no request comes too late to count at its own time.
+    """
+    require_own_sink(stream.sparkSession, sink, checkpoint)
 
-    def process(changes: DataFrame, epoch_id: int) -> None:
-        write_changes(changes, log_path, epoch_id)
+    def process(batch: DataFrame, epoch_id: int) -> None:
+        write_outcomes(unseen(batch, sink, epoch_id), sink, epoch_id)
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(process), checkpoint)
+    _run(stream.writeStream.foreachBatch(process), checkpoint)
 
 
-def lookup_counts_stream(stream: DataFrame) -> DataFrame:
-    """Running hits per case-free code: count, HTTPS count, first and last hit.
+def lookup_counts(requests: DataFrame) -> DataFrame:
+    """Hits per case-free code: count, HTTPS count, first and last hit.
 
-    Counting by code before resolving keeps the stream free of joins; the
-    map-side partial aggregation absorbs the most popular code.
+    Counting by code before resolving absorbs the most popular code on the map side.
     """
-    lookups = classify_requests(_deduplicated(stream)).filter(F.col("route") == "lookup")
+    lookups = classify_requests(requests).filter(F.col("route") == "lookup")
     return lookups.groupBy(F.lower("code").alias("code_key")).agg(
         F.count(F.lit(1)).alias("hits"),
         F.count_if(F.col("is_https")).alias("https_hits"),
@@ -172,31 +176,30 @@ def lookup_counts_stream(stream: DataFrame) -> DataFrame:
     )
 
 
+def _stored_requests(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    base = run_dir(spark, job)
+    run_request_store(_stream(spark, tables_dir, tables.REQUESTS, schemas.REQUESTS), f"{base}/requests", f"{base}/checkpoint")
+    return read_outcomes(spark, f"{base}/requests", schemas.REQUESTS)
+
+
 def hits_per_code_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running hit counts per registry row from the request stream."""
-    base = run_dir(spark, "hits_per_code_stream")
-    stream = _stream(spark, tables_dir, tables.REQUESTS, schemas.REQUESTS)
-    run_counts(lookup_counts_stream(stream), f"{base}/changes", f"{base}/checkpoint")
-    values = ["hits", "https_hits", "first_hit", "last_hit"]
-    counts = latest_changes(spark, f"{base}/changes", ["code_key"], values)
+    counts = lookup_counts(_stored_requests(spark, tables_dir, "hits_per_code_stream"))
     index = code_index(tables.links(spark, tables_dir), fields=("entry", "short_link_ID")).filter(F.col("n_rows") == 1)
-    return counts.join(index, "code_key").select("entry", "short_link_ID", *values)
+    return counts.join(index, "code_key").select("entry", "short_link_ID", "hits", "https_hits", "first_hit", "last_hit")
 
 
-def hourly_route_counts_stream(stream: DataFrame) -> DataFrame:
+def hourly_route_counts(requests: DataFrame) -> DataFrame:
     """Requests per event-time hour, route and case-free code (NULL unless a lookup)."""
-    classified = classify_requests(_deduplicated(stream))
+    classified = classify_requests(requests)
     code_key = F.when(F.col("route") == "lookup", F.lower("code"))
-    return classified.groupBy(F.window("event_time", "1 hour").alias("w"), "route", code_key.alias("code_key")).agg(
+    return classified.groupBy(floor_to_hour("ts").alias("window_start"), "route", code_key.alias("code_key")).agg(
         F.count(F.lit(1)).alias("requests")
-    ).select(from_instant("w.start").alias("window_start"), "route", "code_key", "requests")
+    )
 
 
 def _hourly_counts(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
-    base = run_dir(spark, job)
-    stream = _stream(spark, tables_dir, tables.REQUESTS, schemas.REQUESTS)
-    run_counts(hourly_route_counts_stream(stream), f"{base}/changes", f"{base}/checkpoint")
-    return latest_changes(spark, f"{base}/changes", ["window_start", "route", "code_key"], ["requests"])
+    return hourly_route_counts(_stored_requests(spark, tables_dir, job)).checkpoint()
 
 
 def status_windowed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,14 +222,13 @@ def status_windowed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hot_codes_hourly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registry rows taking at least 1% of an hour's found requests."""
-    from pyspark.sql import Window
-
     counts = _hourly_counts(spark, tables_dir, "hot_codes_hourly_stream").filter(F.col("route") == "lookup")
     index = code_index(tables.links(spark, tables_dir), fields=("entry", "short_link_ID")).filter(F.col("n_rows") == 1)
     found = counts.join(index, "code_key").select("window_start", "entry", "short_link_ID", F.col("requests").alias("hits"))
-    total = F.sum("hits").over(Window.partitionBy("window_start"))
+    totals = found.groupBy("window_start").agg(F.sum("hits").alias("total"))
     return (
-        found.withColumn("share", F.col("hits") / total)
+        found.join(totals, "window_start")
+        .withColumn("share", F.col("hits") / F.col("total"))
         .filter(F.col("share") >= 0.01)
         .select("window_start", "entry", "short_link_ID", F.col("hits").cast("long"), "share")
     )

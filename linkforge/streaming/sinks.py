@@ -1,15 +1,10 @@
 """Exactly-once building blocks for ``foreachBatch`` sinks.
 
-Outcome tables are append-only and partitioned by the day of ``ts``.  A
-request delivered again in a later micro-batch shares its ``ts``, hence its
-day, so a micro-batch is de-duplicated against the sink by reading only the
-day partitions it touches (partition pruning) and anti-joining on the key.
-The same rule makes a replayed micro-batch harmless: its rows are already in
-the sink and are dropped.
-
-Change logs of streaming aggregations are written per epoch with overwrite,
-so a replayed epoch replaces its own folder; readers take the latest row per
-key.
+An outcome table has a folder per micro-batch, partitioned by the day of ``ts``.
+A replayed micro-batch replaces its own folder, so one that was left half
+written repeats nothing.  A request delivered again in a later micro-batch shares
+its ``ts``, hence its day, so a micro-batch is compared only with those days of
+earlier micro-batches.
 """
 
 from __future__ import annotations
@@ -22,43 +17,47 @@ from linkforge.functions.times import day_of
 from linkforge.sources import fs
 
 
-def unseen(batch: DataFrame, sink_path: str, key: str = "request_id") -> DataFrame:
-    """Rows of ``batch`` (one per key) whose key the sink does not hold yet."""
+def _written_before(spark: SparkSession, sink_path: str, epoch_id: int | None = None) -> list[str]:
+    """Folders of committed micro-batches, optionally only those before ``epoch_id``."""
+    found = []
+    for name in fs.list_dirs(spark, sink_path):
+        path = f"{sink_path}/{name}"
+        if name.startswith("epoch=") and (epoch_id is None or int(name[6:]) < epoch_id) and fs.is_committed(spark, path):
+            found.append(path)
+    return found
+
+
+def require_own_sink(spark: SparkSession, sink_path: str, checkpoint: str) -> None:
+    """Refuse a new stream on a table that another stream wrote.
+
+    Micro-batch numbers start again with a new checkpoint folder and would
+    replace the rows there.
+    """
+    if not fs.exists(spark, f"{checkpoint}/offsets") and _written_before(spark, sink_path):
+        raise ValueError(f"{sink_path} holds the output of another stream; give a new stream a table of its own")
+
+
+def unseen(batch: DataFrame, sink_path: str, epoch_id: int, key: str = "request_id") -> DataFrame:
+    """Rows of ``batch`` (one per key) whose key no earlier micro-batch wrote."""
     spark = batch.sparkSession
     rows = batch.dropDuplicates([key]).withColumn("day", day_of("ts"))
-    if not fs.exists(spark, sink_path):
-        return rows
-    days = [r[0] for r in rows.select("day").distinct().collect()]
+    earlier = _written_before(spark, sink_path, epoch_id)
+    days = [r[0] for r in rows.select("day").distinct().collect()] if earlier else []
     if not days:
         return rows
-    held = spark.read.parquet(sink_path).filter(F.col("day").isin(days)).select(key, "day")
+    held = spark.read.option("basePath", sink_path).parquet(*earlier).filter(F.col("day").isin(days)).select(key, "day")
     return rows.join(held, [key, "day"], "left_anti")
 
 
-def append_outcomes(rows: DataFrame, sink_path: str) -> None:
-    """Append outcome rows (with a ``day`` column) partitioned by day."""
-    rows.write.mode("append").partitionBy("day").parquet(sink_path)
+def write_outcomes(rows: DataFrame, sink_path: str, epoch_id: int) -> None:
+    """Write the outcome rows of one micro-batch (with a ``day`` column), replacing an earlier attempt."""
+    rows.write.mode("overwrite").partitionBy("day").parquet(f"{sink_path}/epoch={int(epoch_id)}")
 
 
 def read_outcomes(spark: SparkSession, sink_path: str, schema: T.StructType) -> DataFrame:
+    """Outcomes of all committed micro-batches."""
     columns = [f.name for f in schema.fields]
-    if not fs.exists(spark, sink_path):
+    with_partitions = T.StructType([*schema.fields, T.StructField("epoch", T.LongType()), T.StructField("day", T.DateType())])
+    if not (written := _written_before(spark, sink_path)):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(sink_path).select(*columns)
-
-
-def write_changes(changes: DataFrame, log_path: str, epoch_id: int) -> None:
-    """Store the rows an update-mode aggregation emitted for one epoch."""
-    changes.write.mode("overwrite").parquet(f"{log_path}/epoch={int(epoch_id)}")
-
-
-def latest_changes(spark: SparkSession, log_path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The newest emitted row per key across all committed epochs."""
-    epochs = [
-        f"{log_path}/{name}"
-        for name in fs.list_dirs(spark, log_path)
-        if name.startswith("epoch=") and fs.is_committed(spark, f"{log_path}/{name}")
-    ]
-    rows = spark.read.option("basePath", log_path).parquet(*epochs)
-    newest = F.max_by(F.struct(*values), F.col("epoch"))
-    return rows.groupBy(*keys).agg(newest.alias("v")).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    return spark.read.schema(with_partitions).option("basePath", sink_path).parquet(*written).select(*columns)

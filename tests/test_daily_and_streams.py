@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -198,28 +199,46 @@ def test_live_registry_stream_sees_codes_appended_between_micro_batches(spark):
 
 
 def test_windowed_counts_keep_late_rows_and_count_repeats_once(spark):
-    from linkforge.streaming.jobs import hourly_route_counts_stream, run_counts
-    from linkforge.streaming.sinks import latest_changes
+    from linkforge.streaming.jobs import hourly_route_counts, run_request_store
 
     base = tempfile.mkdtemp(prefix="late-")
     src = tempfile.mkdtemp(prefix="late-src-")
-    now = T0 + dt.timedelta(days=20, hours=5, minutes=10)
-    late = T0 + dt.timedelta(days=11, hours=7, minutes=30)
+    now = T0 + dt.timedelta(days=50, hours=5, minutes=10)
+    late = [now - dt.timedelta(days=days) for days in (9, 10, 12, 40)]
     spark.createDataFrame([(1, now, "", False), (2, now, "", False)], schemas.REQUESTS).write.parquet(f"{src}/a.parquet")
 
     def stream():
         return spark.readStream.schema(schemas.REQUESTS).option("maxFilesPerTrigger", 1).parquet(f"{src}/*.parquet")
 
-    run_counts(hourly_route_counts_stream(stream()), f"{base}/changes", f"{base}/ckpt")
-    # Nine days late, plus a redelivery of request 2, in the next micro-batch.
-    spark.createDataFrame([(3, late, "", True), (2, now, "", False)], schemas.REQUESTS).write.parquet(f"{src}/b.parquet")
-    run_counts(hourly_route_counts_stream(stream()), f"{base}/changes", f"{base}/ckpt")
-    got = {(r["window_start"], r["route"]): r["requests"]
-           for r in latest_changes(spark, f"{base}/changes", ["window_start", "route", "code_key"], ["requests"]).collect()}
-    assert got == {
-        (now.replace(minute=0), "landing"): 2,
-        (late.replace(minute=0), "landing"): 1,
-    }
+    run_request_store(stream(), f"{base}/requests", f"{base}/ckpt")
+    # Rows up to 40 days late, plus a redelivery of request 2, in the next micro-batch.
+    rows = [(3 + i, ts, "", True) for i, ts in enumerate(late)] + [(2, now, "", False)]
+    spark.createDataFrame(rows, schemas.REQUESTS).coalesce(1).write.parquet(f"{src}/b.parquet")
+    run_request_store(stream(), f"{base}/requests", f"{base}/ckpt")
+    counts = hourly_route_counts(read_outcomes(spark, f"{base}/requests", schemas.REQUESTS))
+    got = {(r["window_start"], r["route"]): r["requests"] for r in counts.collect()}
+    assert got == {(now.replace(minute=0), "landing"): 2} | {(ts.replace(minute=0), "landing"): 1 for ts in late}
+
+
+def test_a_replayed_micro_batch_replaces_its_half_written_output(spark):
+    hosts, links, subs = _world(spark)
+    folder = tempfile.mkdtemp(prefix="replay-")
+    links.write.parquet(f"{folder}/links.parquet")
+    src = tempfile.mkdtemp(prefix="replay-src-")
+    subs.write.parquet(f"{src}/a.parquet")
+    registry = Registry(spark, f"{folder}/registry", base=[f"{folder}/links.parquet"])
+    stream = spark.readStream.schema(schemas.SUBMISSIONS).parquet(f"{src}/*.parquet")
+    run_shorten_stream(stream, registry, hosts, f"{folder}/out", f"{folder}/ckpt")
+    wanted = sorted(map(str, read_outcomes(spark, f"{folder}/out", _SHORTEN_OUT).collect()))
+    # A stop after half of the output was written: no commit marker in either place.
+    output = f"{folder}/out/epoch=0"
+    os.remove(f"{output}/_SUCCESS")
+    part = next(os.path.join(d, f) for d, _, names in os.walk(output) for f in names if f.startswith("part-"))
+    os.remove(part)
+    for name in ("0", ".0.crc"):
+        os.remove(f"{folder}/ckpt/commits/{name}")
+    run_shorten_stream(stream, registry, hosts, f"{folder}/out", f"{folder}/ckpt")
+    assert sorted(map(str, read_outcomes(spark, f"{folder}/out", _SHORTEN_OUT).collect())) == wanted
 
 
 def test_a_new_shorten_stream_refuses_a_registry_with_later_batches(spark):

@@ -137,3 +137,26 @@ def test_interrupted_compaction_is_ignored(spark, base_path):
     reg.compact()
     assert reg.latest_snapshot()[0].endswith("000001-upto-0")
     assert sorted(reg.read().collect()) == before
+
+
+def test_batch_with_a_lower_id_appended_after_compaction_is_read(spark, base_path):
+    reg = Registry(spark, tempfile.mkdtemp(prefix="registry-"), base=[base_path])
+    reg.append(_rows(spark, 10, 3, "one"), 5)
+    reg.append(_rows(spark, 10, 3, "none").limit(0), 6)
+    reg.compact()
+    n = reg.read().count()
+    assert reg.has_batch(5) and reg.has_batch(6) and not reg.has_batch(3)
+    assert reg.append(_rows(spark, 50, 2, "late"), 3)
+    assert reg.read().count() == n + 2
+    assert reg.committed_batches(after=2) == [3, 5, 6]
+
+
+def test_compacted_batches_count_without_their_folders(spark, base_path):
+    root = tempfile.mkdtemp(prefix="registry-")
+    reg = Registry(spark, root, base=[base_path])
+    reg.append(_rows(spark, 10, 3, "one"), 5)
+    rows = sorted(reg.read_batch(5).collect())
+    reg.compact()
+    os.rename(f"{root}/batches", f"{root}/put-away")
+    assert reg.committed_batches() == [5] and not reg.append(_rows(spark, 90, 1, "again"), 5)
+    assert sorted(reg.read_batch(5).collect()) == rows
