@@ -122,10 +122,11 @@ def legacy_duplicates_created(spark, tables_dir: str) -> DataFrame:
     created = _shortened(spark, tables_dir, "legacy_duplicates_created").outcomes.filter(
         F.col("status") == "created"
     )
-    legacy = links.filter(starts_with_stored_prefix("long_link")).select(
-        link_key(stored_link("long_link")).alias("url_key"),
-        F.col("entry").alias("legacy_entry"),
-        F.col("short_link_ID").alias("legacy_code"),
+    # A target may be stored under both schemes; the earliest entry speaks for it.
+    legacy = (
+        links.filter(starts_with_stored_prefix("long_link"))
+        .groupBy(link_key(stored_link("long_link")).alias("url_key"))
+        .agg(F.min("entry").alias("legacy_entry"), F.min_by("short_link_ID", "entry").alias("legacy_code"))
     )
     return created.join(legacy, "url_key").select("request_id", "url_key", "short_link_ID", "legacy_entry", "legacy_code")
 
