@@ -1,24 +1,20 @@
 """Code allocation and entry numbering for new registry rows.
 
-Allocation runs in rounds.  In round ``a`` every pending key proposes its
-hash code for attempt ``a``.  A proposal loses when its lower case is a
-registry code, a code won in an earlier round, or reserved; among equal
-remaining proposals the lowest ``(ts, request_id)`` wins.  Losers retry in the
-next round; after ``max_attempts`` rounds they get no code.
-
-Every round semi-joins the registry's code keys (and earlier winners) with the
-round's distinct proposed codes, then ranks the proposals per code.  When the
-number of pending keys is known and under a fixed bound (every retry round,
-and callers that counted), the proposed codes are broadcast, so the registry
-is only scanned; otherwise AQE picks a broadcast from the measured size or a
-shuffle join on ``code_key``, whose partitioning the ranking window reuses.
-Every round is checkpointed, which cuts the lineage and gives the next round
-an exact count.
+Every key proposes its hash code for attempt 0, then 1, and so on, until it holds
+one.  A code that the registry has, or a reserved one, is never won.  Of all keys
+that propose a code, the one with the lowest day, attempt, ``ts`` and
+``request_id`` gets it.
+
+All days run together.  A key that holds a code may have to give it up to one of
+an earlier day that comes to it later; it then goes on with its next attempt.
+Since all keys and all codes rank a proposal in the same order, the outcome is the
+one that day after day, attempt after attempt would give.  Only keys that lost take
+part in the next round, so rounds shrink fast.
 """
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,13 +22,8 @@ from pyspark.sql import functions as F
 from linkforge.functions.codes import RESERVED_CODE_KEYS, proposed_code
 from linkforge.functions.times import floor_to_second
 
-# Largest number of pending keys whose proposals are broadcast in retry rounds.
-BROADCAST_PROPOSALS_LIMIT = 200_000
-# New rows numbered by one ordered task; larger batches are range partitioned.
-ROWS_PER_NUMBERING_TASK = 2_000_000
 
-
-def generate_codes(keys: DataFrame, code_length: int = 6, seed: int = 0, attempt: int = 0) -> DataFrame:
+def generate_codes(keys: DataFrame, code_length: int = 6, seed: int = 0, attempt: int | F.Column = 0) -> DataFrame:
     """Add ``short_link_ID``: the code proposed for ``url_key`` in round ``attempt``."""
     return keys.withColumn("short_link_ID", proposed_code("url_key", seed, attempt, code_length))
 
@@ -43,67 +34,59 @@ def allocate_codes(
     code_length: int = 6,
     seed: int = 0,
     max_attempts: int = 8,
-    n_pending: int | None = None,
-    stats: dict | None = None,
+    day: str | None = None,
 ) -> DataFrame:
     """Codes unique ignoring case against the registry and within the batch.
 
-    ``pending`` has one row per ``url_key`` with ``ts`` and ``request_id``;
-    any other columns ride along.  Returns every pending key with
-    ``short_link_ID`` and ``attempt`` (both NULL when all rounds lost).
-    When the caller knows the number of pending keys (``n_pending``) and it is
-    small, round 0 already broadcasts the proposals instead of shuffling the
-    registry.  ``stats``, if given, receives ``allocated`` and
-    ``unallocated``: the keys with and without a code.
+    ``pending`` has one row per ``url_key`` with ``ts`` and ``request_id``; any other
+    columns ride along.  ``day`` names the column of the day that a key belongs to;
+    without it all belong to one.  Returns every pending key with ``short_link_ID``
+    and ``attempt``, both NULL for a key that lost all attempts.
     """
-    registry_keys = links.select(F.lower("short_link_ID").alias("code_key"))
     payload = [c for c in pending.columns if c not in ("short_link_ID", "attempt")]
-    current = pending.select(*payload)
-    rounds: list[DataFrame] = []
-    n_allocated = 0
-    for attempt in range(max_attempts):
-        proposals = generate_codes(current, code_length, seed, attempt).withColumn(
-            "code_key", F.lower("short_link_ID")
+    registered = links.select(F.lower("short_link_ID").alias("code_key"))
+    best_first = Window.partitionBy("code_key").orderBy(*([day] if day else []), "attempt", "ts", "request_id")
+    current = pending.select(*payload, F.lit(0).alias("attempt"))
+    accepted: list[DataFrame] = []
+    given_up: list[DataFrame] = []
+    moved: list[DataFrame] = []
+    while True:
+        proposals = generate_codes(current, code_length, seed, F.col("attempt")).withColumns(
+            {"code_key": F.lower("short_link_ID"), "is_new": F.lit(True)}
         )
         wanted = proposals.select("code_key").distinct()
-        if n_pending is not None and n_pending <= BROADCAST_PROPOSALS_LIMIT:
-            wanted = F.broadcast(wanted)
-        blocked = registry_keys.join(wanted, "code_key", "left_semi")
-        for won in rounds:
-            blocked = blocked.unionByName(won.select("code_key").join(wanted, "code_key", "left_semi"))
-        blocked = blocked.distinct()
-        order = Window.partitionBy("code_key").orderBy("ts", "request_id")
+        taken = registered.join(wanted, "code_key", "left_semi").distinct().withColumn("taken", F.lit(True))
+        if accepted:
+            earlier = reduce(DataFrame.unionByName, accepted).join(wanted, "code_key", "left_semi")
+            holders = earlier.withColumn("rank", F.row_number().over(best_first)).filter("rank = 1").drop("rank")
+            proposals = proposals.unionByName(holders.withColumn("is_new", F.lit(False)))
+        free = F.col("taken").isNull() & ~F.col("code_key").isin(*RESERVED_CODE_KEYS)
         judged = (
-            proposals.join(blocked.withColumn("blocked", F.lit(True)), "code_key", "left")
-            .withColumn("rank", F.row_number().over(order))
-            .withColumn(
-                "won",
-                F.col("blocked").isNull() & (F.col("rank") == 1) & ~F.col("code_key").isin(*RESERVED_CODE_KEYS),
-            )
-            .select(*payload, "short_link_ID", "code_key", "won")
-            .withColumn("attempt", F.lit(attempt))
+            proposals.join(taken, "code_key", "left")
+            .withColumn("won", free & (F.row_number().over(best_first) == 1))
+            .drop("taken")
             .checkpoint()
         )
-        rounds.append(judged.filter("won").drop("won"))
-        current = judged.filter(~F.col("won")).select(*payload)
-        counts = judged.agg(F.count_if(~F.col("won")), F.count_if(F.col("won"))).first()
-        n_pending, n_allocated = counts[0] or 0, n_allocated + (counts[1] or 0)
-        if n_pending == 0:
+        accepted.append(judged.filter("won and is_new").drop("won", "is_new"))
+        lost = judged.filter("not won")
+        last = F.col("attempt") == max_attempts - 1
+        n_moved, n_given_up, n_left = lost.agg(F.count_if(~F.col("is_new")), F.count_if(last), F.count_if(~last)).first()
+        if n_moved:
+            moved.append(lost.filter("not is_new").select("url_key", "attempt"))
+        if n_given_up:
+            given_up.append(lost.filter(last).select(*payload))
+        if not n_left:
             break
-    result = rounds[0]
-    for won in rounds[1:]:
-        result = result.unionByName(won)
-    result = result.select(*payload, "short_link_ID", F.col("attempt").cast("int"))
-    if stats is not None:
-        stats["unallocated"] = n_pending
-        stats["allocated"] = n_allocated
-    if n_pending:
-        result = result.unionByName(
-            current.withColumn("short_link_ID", F.lit(None).cast("string")).withColumn(
-                "attempt", F.lit(None).cast("int")
-            )
+        current = lost.filter(~last).select(*payload, (F.col("attempt") + 1).alias("attempt"))
+    out = reduce(DataFrame.unionByName, accepted)
+    if moved:
+        out = out.join(reduce(DataFrame.union, moved), ["url_key", "attempt"], "left_anti")
+    out = out.select(*payload, "short_link_ID", "attempt")
+    for keys in given_up:
+        out = out.unionByName(
+            keys.withColumns({"short_link_ID": F.lit(None).cast("string"), "attempt": F.lit(None).cast("int")})
         )
-    return result
+    return out
 
 
 def max_entry(links: DataFrame) -> int:
@@ -112,118 +95,28 @@ def max_entry(links: DataFrame) -> int:
     return int(value) if value is not None else 0
 
 
-def assign_entries(
-    rows: DataFrame,
-    first_entry_after: int,
-    rows_per_task: int = ROWS_PER_NUMBERING_TASK,
-    n_rows: int | None = None,
-) -> DataFrame:
+def assign_entries(rows: DataFrame, first_entry_after: int) -> DataFrame:
     """Number ``rows`` consecutively after ``first_entry_after`` in ``(ts, request_id)`` order.
 
-    The rows are counted first (unless ``n_rows`` is given).  Up to ``rows_per_task`` rows are numbered by
-    one ordered window in a single task (a checked bound).  Beyond that a
-    global ``row_number`` would pull every row into one task, so the rows are
+    A global ``row_number`` would pull every row into one task, so the rows are
     range partitioned on ``(ts, request_id)`` (even a batch sharing one ``ts``
     spreads out), sorted within partitions and checkpointed; each row's number
     is its partition's start (a running sum over the per-partition counts, a
     table with one row per partition) plus its position in the partition.
     ``op_time`` is ``ts`` cut to whole seconds.
     """
-    if n_rows is None:
-        n_rows = rows.count()
-    base = F.lit(int(first_entry_after))
-    if n_rows <= rows_per_task:
-        order = Window.orderBy("ts", "request_id")
-        numbered = rows.withColumn("entry", base + F.row_number().over(order))
-        return numbered.withColumn("op_time", floor_to_second("ts"))
-    n = int(math.ceil(n_rows / rows_per_task)) * 4
     ordered = (
-        rows.repartitionByRange(n, "ts", "request_id")
+        rows.repartitionByRange("ts", "request_id")
         .sortWithinPartitions("ts", "request_id")
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33))
         .checkpoint()
     )
-    starts = (
-        ordered.groupBy("_part")
-        .count()
-        .withColumn(
-            "_start",
-            F.coalesce(
-                F.sum("count").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0),
-            ),
-        )
-        .select("_part", "_start")
-    )
+    upto = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ordered.groupBy("_part").count().select("_part", F.coalesce(F.sum("count").over(upto), F.lit(0)).alias("_start"))
     return (
         ordered.join(F.broadcast(starts), "_part")
-        .withColumn("entry", base + F.col("_start") + F.col("_pos") + 1)
+        .withColumn("entry", F.lit(int(first_entry_after)) + F.col("_start") + F.col("_pos") + 1)
         .withColumn("op_time", floor_to_second("ts"))
         .drop("_part", "_pos", "_start")
     )
-
-
-def allocate_by_day(
-    pending: DataFrame,
-    links: DataFrame,
-    code_length: int = 6,
-    seed: int = 0,
-    max_attempts: int = 8,
-) -> DataFrame:
-    """Allocation as if each day (``batch_id``) ran on its own, in day order.
-
-    A day sees the registry plus every code won on earlier days.  Days only
-    interact through collisions, so keys are split:
-
-    * a key is *uncontested* when its round-0 code is not in the registry, is
-      not reserved, and is proposed by no other key in any round.  Such a key
-      wins round 0 on its day whatever the order, and nobody else ever needs
-      its code, so all of them are settled in one parallel pass;
-    * the remaining, contested keys (few unless the code space is crowded) run
-      the rounds day by day against the registry plus the contested keys won
-      on earlier days.  Uncontested codes can never block them.
-
-    ``pending`` has one row per ``url_key`` with ``ts``, ``request_id`` and
-    ``batch_id``.  Returns the pending rows with ``short_link_ID`` and
-    ``attempt``.
-    """
-    payload = [c for c in pending.columns if c not in ("short_link_ID", "attempt")]
-    proposals = (
-        pending.select("url_key", F.explode(F.sequence(F.lit(0), F.lit(max_attempts - 1))).alias("attempt"))
-        .withColumn("code_key", F.lower(proposed_code("url_key", seed, F.col("attempt"), code_length)))
-        .checkpoint()
-    )
-    shared = (
-        proposals.groupBy("code_key")
-        .agg(F.count_distinct("url_key").alias("keys"))
-        .filter(F.col("keys") > 1)
-        .select("code_key")
-    )
-    registered = links.select(F.lower("short_link_ID").alias("code_key")).join(
-        proposals.select("code_key"), "code_key", "left_semi"
-    )
-    reserved = pending.sparkSession.createDataFrame([(c,) for c in RESERVED_CODE_KEYS], "code_key string")
-    contested_codes = shared.unionByName(registered).unionByName(reserved).distinct()
-    first = proposals.filter(F.col("attempt") == 0)
-    free = first.join(contested_codes, "code_key", "left_anti").select("url_key")
-    settled = (
-        pending.join(free, "url_key", "left_semi")
-        .withColumn("short_link_ID", proposed_code("url_key", seed, 0, code_length))
-        .withColumn("attempt", F.lit(0))
-        .select(*payload, "short_link_ID", "attempt")
-    )
-    contested = pending.join(free, "url_key", "left_anti").checkpoint()
-    per_day = {r["batch_id"]: r["count"] for r in contested.groupBy("batch_id").count().collect()}
-    parts = [settled]
-    earlier = links.select("short_link_ID")
-    for day in sorted(per_day):
-        today = contested.filter(F.col("batch_id") == day)
-        won = allocate_codes(today, earlier, code_length, seed, max_attempts, n_pending=per_day[day])
-        won = won.select(*payload, "short_link_ID", "attempt").checkpoint()
-        parts.append(won)
-        earlier = earlier.unionByName(won.filter(F.col("short_link_ID").isNotNull()).select("short_link_ID"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out

@@ -16,17 +16,17 @@ from pyspark.sql import functions as F
 
 from linkforge import schemas
 
-_LIMITS = {
-    "long_link": schemas.MAX_LINK_LENGTH,
-    "short_link_ID": schemas.MAX_CODE_LENGTH,
-    "entry_source_ip": schemas.MAX_IP_LENGTH,
-}
 _KEYS = {"duplicate_link": "long_link", "duplicate_code": "short_link_ID"}
 
 
-def _row_violations(links: DataFrame) -> DataFrame:
+def _row_violations(links: DataFrame, code_length: int) -> DataFrame:
+    limits = {
+        "long_link": schemas.MAX_LINK_LENGTH,
+        "short_link_ID": max(code_length, schemas.MAX_CODE_LENGTH),
+        "entry_source_ip": schemas.MAX_IP_LENGTH,
+    }
     checks = [F.when(F.col(c).isNull(), F.lit(f"null_{c}")) for c in schemas.LINK_COLUMNS]
-    checks += [F.when(F.length(c) > n, F.lit(f"too_long_{c}")) for c, n in _LIMITS.items()]
+    checks += [F.when(F.length(c) > n, F.lit(f"too_long_{c}")) for c, n in limits.items()]
     any_broken = F.coalesce(*checks).isNotNull()
     return (
         links.filter(any_broken)
@@ -44,20 +44,23 @@ def _duplicates(links: DataFrame, violation: str, column: str, keys_from: DataFr
     return keyed.join(repeated, "k", "left_semi").select("entry", F.lit(violation).alias("violation"))
 
 
-def check_constraints(links: DataFrame) -> DataFrame:
-    """One row per distinct ``(entry, violation)``; empty on a clean registry."""
-    parts = [_row_violations(links)] + [_duplicates(links, v, c) for v, c in _KEYS.items()]
+def check_constraints(links: DataFrame, code_length: int = schemas.MAX_CODE_LENGTH) -> DataFrame:
+    """One row per distinct ``(entry, violation)``; empty on a clean registry.
+
+    ``code_length`` is the longest code that the registry may hold.
+    """
+    parts = [_row_violations(links, code_length)] + [_duplicates(links, v, c) for v, c in _KEYS.items()]
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
-def check_after_append(before: DataFrame, added: DataFrame) -> DataFrame:
+def check_after_append(before: DataFrame, added: DataFrame, code_length: int = schemas.MAX_CODE_LENGTH) -> DataFrame:
     """Violations that appending ``added`` to ``before`` would create.
 
     Only keys of the added rows are looked for among the old rows, so the
     registry is scanned but never reshuffled when the batch is small.
     """
     both = before.unionByName(added)
-    parts = [_row_violations(added)] + [_duplicates(both, v, c, keys_from=added) for v, c in _KEYS.items()]
+    parts = [_row_violations(added, code_length)] + [_duplicates(both, v, c, keys_from=added) for v, c in _KEYS.items()]
     return reduce(DataFrame.unionByName, parts).distinct()
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkforge.functions.times import day_of
 from linkforge.functions.urls import link_key, stored_link
-from linkforge.operators.reports import lookups
+from linkforge.operators.reports import found_index, lookups
 from linkforge.operators.sketches import (
     bloom_blocks,
     bloom_contains,
@@ -26,9 +26,8 @@ DISTINCT_RSD = 0.01
 # Heavy codes: at least 1% of lookups; Misra-Gries counters kept per task.
 HEAVY_SHARE = 0.01
 HEAVY_COUNTERS = 400
-# Count-min error and failure rate.  The sketch counts every lookup, found or
-# not, so its error budget is set below the per-found-hit target.
-CM_EPSILON = 0.00025
+# Count-min error, as a share of all found requests, and failure rate.
+CM_EPSILON = 0.0005
 CM_DELTA = 0.001
 # Rank error of the length quantiles: 1 / accuracy of the N values.
 QUANTILE_ACCURACY = 10_000
@@ -61,12 +60,12 @@ def approx_heavy_codes(spark, tables_dir: str) -> DataFrame:
 def approx_hits_per_code(spark, tables_dir: str) -> DataFrame:
     """Count-min estimate of hits for every registry row; never below the true count.
 
-    Every lookup is counted under its case-free code.  A registry row whose
-    code is unique receives exactly the lookups of that code, so its estimate
-    is at least its hits; a row sharing its code has no hits at all.
+    Lookups that resolve are counted under their case-free code.  A registry row
+    that shares its code has no hits at all.
     """
     width, depth = count_min_width(CM_EPSILON), count_min_depth(CM_DELTA)
-    keys = lookups(tables.requests(spark, tables_dir)).select("code_key")
+    found = found_index(tables.links(spark, tables_dir), fields=("entry",)).select("code_key")
+    keys = lookups(tables.requests(spark, tables_dir)).select("code_key").join(found, "code_key", "left_semi")
     sketch = count_min_sketch(keys, "code_key", depth, width).checkpoint()
     links = tables.links(spark, tables_dir).select("entry", F.lower("short_link_ID").alias("code_key"))
     return count_min_estimate(links, "code_key", sketch, depth, width).select("entry", F.col("est").alias("est_hits"))

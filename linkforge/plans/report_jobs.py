@@ -12,7 +12,7 @@ from linkforge.operators.hosts import attach_ip, reduce_hosts
 from linkforge.operators.reports import found_index, hits_by_code, lookups, status_counts, top_ranked
 from linkforge.operators.resolution import classify_requests
 from linkforge.plans import tables
-from linkforge.plans.shorten_jobs import shorten_into
+from linkforge.plans.shorten import shorten
 
 # -- request log -------------------------------------------------------------
 
@@ -88,16 +88,15 @@ def recoverable_long_requests(spark, tables_dir: str) -> DataFrame:
 # -- submissions --------------------------------------------------------------
 
 
-def _shortened(spark, tables_dir: str, job: str):
-    registry = tables.fresh_registry(spark, tables_dir, job)
-    return shorten_into(
-        registry, tables.submissions(spark, tables_dir), tables.hosts(spark, tables_dir), 0, deduplicate=False
-    )
+def _outcomes(spark, tables_dir: str) -> DataFrame:
+    """Shorten outcomes of all submissions, without registering anything."""
+    submissions, links, hosts = (read(spark, tables_dir) for read in (tables.submissions, tables.links, tables.hosts))
+    return shorten(submissions, links, hosts, deduplicate=False).outcomes
 
 
 def submission_status_daily(spark, tables_dir: str) -> DataFrame:
     """Shorten outcomes per day and status."""
-    outcomes = _shortened(spark, tables_dir, "submission_status_daily").outcomes
+    outcomes = _outcomes(spark, tables_dir)
     return outcomes.groupBy(day_of("ts").alias("day"), "status").agg(F.count(F.lit(1)).alias("submissions"))
 
 
@@ -119,9 +118,7 @@ def unreachable_hosts_top(spark, tables_dir: str) -> DataFrame:
 def legacy_duplicates_created(spark, tables_dir: str) -> DataFrame:
     """Created submissions whose target a legacy registry row holds with its scheme."""
     links = tables.links(spark, tables_dir)
-    created = _shortened(spark, tables_dir, "legacy_duplicates_created").outcomes.filter(
-        F.col("status") == "created"
-    )
+    created = _outcomes(spark, tables_dir).filter(F.col("status") == "created")
     # A target may be stored under both schemes; the earliest entry speaks for it.
     legacy = (
         links.filter(starts_with_stored_prefix("long_link"))
@@ -246,7 +243,7 @@ def submissions_per_host_daily(spark, tables_dir: str) -> DataFrame:
     ``created`` and ``existing`` got a code; ``rejected`` counts every other
     status.  A NULL host (no host could be read) forms its own row.
     """
-    outcomes = _shortened(spark, tables_dir, "submissions_per_host_daily").outcomes
+    outcomes = _outcomes(spark, tables_dir)
     return outcomes.groupBy(day_of("ts").alias("day"), "host").agg(
         F.count(F.lit(1)).alias("submissions"),
         F.count_if(F.col("status") == "created").alias("created"),

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkforge import schemas
 from linkforge.operators.allocation import allocate_codes, assign_entries, generate_codes, max_entry
-from linkforge.operators.constraints import check_after_append, require_clean
+from linkforge.operators.constraints import check_after_append, check_constraints, require_clean
 from linkforge.operators.hosts import reduce_hosts
 from linkforge.operators.resolution import classify_requests, resolve_requests
 from linkforge.operators.submissions import (
@@ -110,10 +111,9 @@ def allocation_round_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def entries_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registry rows for the allocated keys, numbered after the highest entry."""
     links = tables.links(spark, tables_dir)
-    stats: dict = {}
-    allocated = allocate_codes(_new_urls(spark, tables_dir).checkpoint(), links, stats=stats)
+    allocated = allocate_codes(_new_urls(spark, tables_dir).checkpoint(), links)
     won = allocated.filter(F.col("short_link_ID").isNotNull())
-    numbered = assign_entries(won, max_entry(links), n_rows=stats["allocated"])
+    numbered = assign_entries(won, max_entry(links))
     return numbered.select("entry", "long_link", "short_link_ID", "op_time", F.col("ip").alias("entry_source_ip"))
 
 
@@ -129,7 +129,8 @@ def shorten_into(
     before = registry.read(before=batch_id)
     result = shorten(submissions, before, hosts, **options)
     if not registry.has_batch(batch_id):
-        require_clean(check_after_append(before, result.new_links), f"batch {batch_id}")
+        limit = options.get("code_length", schemas.MAX_CODE_LENGTH)
+        require_clean(check_after_append(before, result.new_links, limit), f"batch {batch_id}")
         registry.append(result.new_links, batch_id)
     return result
 
@@ -146,8 +147,9 @@ def registry_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The registry read back after appending the new rows twice under batch id 0."""
     registry = tables.fresh_registry(spark, tables_dir, "registry_append")
     new_rows = entries_assign(spark, tables_dir).checkpoint()
-    registry.append(new_rows, 0)
-    registry.append(new_rows, 0)
+    for _ in range(2):
+        registry.append(new_rows, 0)
+        require_clean(check_constraints(registry.read()), "registry append")
     return registry.read()
 
 

@@ -45,7 +45,9 @@ def unseen(batch: DataFrame, sink_path: str, epoch_id: int, key: str = "request_
     days = [r[0] for r in rows.select("day").distinct().collect()] if earlier else []
     if not days:
         return rows
-    held = spark.read.option("basePath", sink_path).parquet(*earlier).filter(F.col("day").isin(days)).select(key, "day")
+    # A stated schema also fits micro-batches that wrote no row.
+    stored = T.StructType([batch.schema[key], T.StructField("epoch", T.LongType()), T.StructField("day", T.DateType())])
+    held = spark.read.schema(stored).option("basePath", sink_path).parquet(*earlier).filter(F.col("day").isin(days)).select(key, "day")
     return rows.join(held, [key, "day"], "left_anti")
 
 

@@ -63,25 +63,28 @@ def test_allocation_matches_model_for_short_codes(spark):
         assert not set(won) & {r[2].lower() for r in registry}
 
 
-def test_allocation_with_known_count_takes_the_same_result(spark):
-    pending = [(f"k{i}.example.com/", T0 + dt.timedelta(seconds=i), i) for i in range(200)]
+def test_days_together_equal_one_day_after_the_other(spark):
+    # Made-up keys; one-character codes run out, so that codes change hands across days.
+    pending = [(f"k{i}.example.com/", T0 + dt.timedelta(days=i * 7 % 5, seconds=i), i, i * 7 % 5) for i in range(90)]
     links = spark.createDataFrame([(1, "x.example.com/", "ab", T0, "192.0.2.1")], schemas.LINKS)
-    df = spark.createDataFrame(pending, "url_key string, ts timestamp_ntz, request_id long")
-    a = sorted(allocate_codes(df, links, code_length=2).collect())
-    stats = {}
-    b = sorted(allocate_codes(df, links, code_length=2, n_pending=200, stats=stats).collect())
-    assert a == b
-    assert stats["unallocated"] == sum(1 for r in a if r["short_link_ID"] is None)
+    df = spark.createDataFrame(pending, "url_key string, ts timestamp_ntz, request_id long, day int")
+    for length in (1, 2):
+        want, taken = {}, ["ab"]
+        for day in range(5):
+            today = model_allocate([r[:3] for r in pending if r[3] == day], taken, length)
+            want |= today
+            taken += [code for code, _ in today.values() if code]
+        got = {r["url_key"]: (r["short_link_ID"], r["attempt"]) for r in allocate_codes(df, links, length, day="day").collect()}
+        assert got == want
 
 
-def test_entries_are_consecutive_in_time_order_on_both_paths(spark):
+def test_entries_are_consecutive_in_time_order(spark):
     rows = [(f"k{i}", T0 + dt.timedelta(seconds=(i * 7919) % 101, microseconds=i), i) for i in range(500)]
     # Many rows share a time, so request_id breaks ties.
     rows += [(f"s{i}", T0, 1000 + i) for i in range(50)]
     df = spark.createDataFrame(rows, "url_key string, ts timestamp_ntz, request_id long")
     want = [r[0] for r in sorted(rows, key=lambda r: (r[1], r[2]))]
-    for per_task in (10**6, 37):
-        out = assign_entries(df, 41, rows_per_task=per_task).orderBy("entry").collect()
-        assert [r["entry"] for r in out] == list(range(42, 42 + len(rows)))
-        assert [r["url_key"] for r in out] == want
-        assert all(r["op_time"] == r["ts"].replace(microsecond=0) for r in out)
+    out = assign_entries(df, 41).orderBy("entry").collect()
+    assert [r["entry"] for r in out] == list(range(42, 42 + len(rows)))
+    assert [r["url_key"] for r in out] == want
+    assert all(r["op_time"] == r["ts"].replace(microsecond=0) for r in out)

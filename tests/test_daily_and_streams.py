@@ -12,8 +12,10 @@ from pyspark.sql import types as T
 
 from linkforge import schemas
 from linkforge.operators.constraints import check_constraints
+from linkforge.operators.resolution import resolve_requests
 from linkforge.plans.daily import run_daily_batches
 from linkforge.plans.shorten import shorten
+from linkforge.plans.shorten_jobs import shorten_into
 from linkforge.plans.tables import table_path
 from linkforge.sources.registry import Registry
 from linkforge.streaming.jobs import run_resolve_stream, run_shorten_stream
@@ -256,3 +258,38 @@ def test_a_new_shorten_stream_refuses_a_registry_with_later_batches(spark):
         run_shorten_stream(stream, registry, hosts, f"{folder}/out", f"{folder}/ckpt")
     run_shorten_stream(stream, registry, hosts, f"{folder}/out", f"{folder}/ckpt2", batch_offset=1)
     assert spark.read.parquet(f"{folder}/out").count() == 160
+
+
+def test_a_late_url_of_a_finished_day_gets_a_code_on_the_next_open_day(spark):
+    hosts, links, _ = _world(spark)
+    base = tempfile.mkdtemp(prefix="daily-late-")
+    links.write.parquet(f"{base}/links.parquet")
+    registry = Registry(spark, f"{base}/registry", base=[f"{base}/links.parquet"])
+    # Made-up submissions: the second one comes after its day is finished.
+    rows = [
+        (1, T0, "h1.example.com/a"),
+        (2, T0 + dt.timedelta(hours=1), "h1.example.com/late"),
+        (3, T0 + dt.timedelta(days=1), "h1.example.com/b"),
+    ]
+
+    def run(*ids):
+        subs = spark.createDataFrame([r for r in rows if r[0] in ids], schemas.SUBMISSIONS)
+        return {r["request_id"]: (r["status"], r["short_link_ID"]) for r in run_daily_batches(registry, subs, hosts).collect()}
+
+    first = run(1)
+    assert run(1, 2) == first | {2: ("deferred", None)}
+    got = run(1, 2, 3)
+    assert got[1] == first[1] and [got[i][0] for i in (2, 3)] == ["created", "created"]
+    assert run(1, 2, 3) == got
+    assert registry.read().count() == links.count() + 3
+
+
+def test_longer_codes_are_registered_and_resolve(spark):
+    hosts, links, subs = _world(spark)
+    base = tempfile.mkdtemp(prefix="longer-")
+    links.write.parquet(f"{base}/links.parquet")
+    registry = Registry(spark, f"{base}/registry", base=[f"{base}/links.parquet"])
+    created = shorten_into(registry, subs, hosts, 0, code_length=7).outcomes.filter("status = 'created'")
+    requests = created.select("request_id", "ts", F.col("short_link_ID").alias("query_string"), F.lit(True).alias("is_https"))
+    found = resolve_requests(requests, registry.read(), code_length=7)
+    assert {(r["status"], len(r["short_link_ID"])) for r in found.collect()} == {("found", 7)}
