@@ -72,15 +72,18 @@ def fault(value: object, schema: dict, at: str = "arguments") -> str | None:
 
 
 def check_arguments(name: str | None, text: str | None, tools: dict[str, dict]) -> tuple[str | None, str, list[str]]:
-    """Canonical arguments, status and references of a call."""
+    """Canonical arguments, status and references of a call.
+
+    Text that is no JSON, has no UTF-8 form or is nested too deeply gives no arguments.
+    """
     try:
         value = json.loads(text or "")
         plain = canonical(value)
+        plain.encode()  # fails for half of a surrogate pair, which JSON can escape
+        status = (fault(value, tools[name]) or "valid") if name in tools else "unknown tool"
     except (ValueError, RecursionError):
         return None, "arguments: no JSON", []
-    if name not in tools:
-        return plain, "unknown tool", sorted(references(value))
-    return plain, fault(value, tools[name]) or "valid", sorted(references(value))
+    return plain, status, sorted(references(value))
 
 
 def dependency_levels(calls: DataFrame) -> DataFrame:
@@ -143,7 +146,8 @@ def link_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]) ->
         for batch in batches:
             rows = zip(*(batch.column(c).to_pylist() for c in ("call_id", "name", "plain", "text")), strict=True)
             lines = [
-                canonical({"id": i, "name": n, "arguments": None if p is None else json.loads(p), "result": r})
+                # The arguments are canonical already and come first by name.
+                f'{{"arguments":{"null" if p is None else p},{canonical({"id": i, "name": n, "result": r})[1:]}'
                 for i, n, p, r in rows
             ]
             yield batch.select(kept).append_column("line", pa.array(lines, pa.string()))

@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from linkforge.llm.tool_calls import canonical, fault, link_calls
+from linkforge.llm.tool_calls import canonical, check_arguments, fault, link_calls
 
 TOOLS = {
     "search": {"type": "object", "required": ["query"], "properties": {"query": {"type": "string"}, "n": {"type": "integer"}}, "additionalProperties": False}
@@ -51,3 +51,10 @@ def test_links_and_order(spark):
     assert found[2, "b"].status == found[2, None].status == found[None, "a"].status == "arguments: no JSON"
     assert all(canonical(json.loads(r.line)) == r.line for r in rows)
     assert link_calls(table.limit(0), answers, TOOLS).count() == 0
+
+
+def test_arguments_without_a_utf8_form_or_nested_too_deeply_are_no_json():
+    # Made-up arguments.
+    tools = {"search": {"type": "object"}}
+    for text in ('{"query": "\\ud800"}', '{"a":' * 3000 + "1" + "}" * 3000):
+        assert check_arguments("search", text, tools) == (None, "arguments: no JSON", [])
