@@ -5,9 +5,9 @@ sequences from the whole training part of the corpus.  A-Z count as lower case,
 and every text ends with one end sign, so the scores are probabilities of whole
 texts.
 
-The baseline needs the count of every word of every text.  A task therefore sends
-each distinct word of a chunk of documents once, with the documents that hold it;
-the corpus counts come back by a join, and each chunk adds up its documents.
+The baseline needs the count of every word of every text.  A task therefore numbers
+the distinct words of a chunk of documents and sends each word once; the corpus
+counts come back by those numbers, and each chunk adds up its documents.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkforge.llm.common import Numbers, columns_named, read_table, slices, text_bytes, written
@@ -33,11 +33,16 @@ LEAST_SHARE = 2.0**-16
 END_BYTE = b"\xff"
 # Text whose words a task gathers at once.
 WORD_CHUNK_BYTES = 32 << 20
+# Text whose byte sequences a task counts at once, and different ones that it holds before it sends them on.
+COUNTED_BYTES = 4 << 20
+HELD_GRAMS = 4_000_000
 
+# A row is a word of a chunk or a document; a document has its words' numbers and how often each occurs.
 _CHUNKS = (
-    "chunk long, word binary, trained long, holders binary, "
-    "place int, doc_id long, held_out boolean, n_tokens long, score double"
+    "chunk long, word binary, number int, trained long, "
+    "doc_id long, held_out boolean, n_tokens long, score double, numbers binary, counts binary"
 )
+_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
 def held_out() -> F.Column:
@@ -52,19 +57,37 @@ def _as_stream(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return data, np.cumsum([0, *(len(t) + DEPTH + 1 for t in texts)])[:-1]
 
 
+def _slice_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Different sequences of ``DEPTH + 1`` bytes, as sorted numbers, and their counts."""
+    data, starts = _as_stream(texts)
+    grams = np.zeros(len(data) - DEPTH, np.int64)
+    for back in range(DEPTH + 1):
+        grams |= data[DEPTH - back : len(data) - back].astype(np.int64) << (8 * back)
+    inside = np.ones(len(grams), bool)
+    # Signs that stand before a text are no data.
+    inside[(starts[1:, None] - DEPTH + np.arange(DEPTH)).ravel()] = False
+    return np.unique(grams[inside], return_counts=True)
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of each byte after each context of ``DEPTH`` bytes."""
-    for batch in slices(batches, size=WORD_CHUNK_BYTES):
-        data, starts = _as_stream([t.lower() for t in text_bytes(batch.column("text"))])
-        grams = np.zeros(len(data) - DEPTH, np.int64)
-        for back in range(DEPTH + 1):
-            grams |= data[DEPTH - back : len(data) - back].astype(np.int64) << (8 * back)
-        inside = np.ones(len(grams), bool)
-        # Signs that stand before a text are no data.
-        inside[(starts[1:, None] - DEPTH + np.arange(DEPTH)).ravel()] = False
-        found, counts = np.unique(grams[inside], return_counts=True)
-        columns = [pa.array(found >> 8), pa.array((found & 255).astype(np.int32)), pa.array(counts)]
-        yield pa.RecordBatch.from_arrays(columns, ["context", "next", "n"])
+
+    def rows() -> pa.RecordBatch:
+        columns = [pa.array(grams >> 8), pa.array((grams & 255).astype(np.int32)), pa.array(counts)]
+        return pa.RecordBatch.from_arrays(columns, ["context", "next", "n"])
+
+    grams = counts = np.empty(0, np.int64)
+    for batch in slices(batches, size=COUNTED_BYTES):
+        found, own = _slice_grams([t.lower() for t in text_bytes(batch.column("text"))])
+        both = np.concatenate([grams, found])
+        order = np.argsort(both, kind="stable")
+        both, sums = both[order], np.concatenate([counts, own])[order]
+        firsts = np.flatnonzero(np.diff(both, prepend=-1))
+        grams, counts = both[firsts], np.add.reduceat(sums, firsts)
+        if len(grams) > HELD_GRAMS:
+            yield rows()
+            grams = counts = np.empty(0, np.int64)
+    yield rows()
 
 
 def learn_contexts(texts: DataFrame) -> ContextModel:
@@ -100,30 +123,16 @@ def learn_contexts(texts: DataFrame) -> ContextModel:
     return build_model(numbers, tables)
 
 
-def _holders(texts: list[bytes], trained: np.ndarray) -> tuple[list[bytes], list[int], list[bytes], list[int]]:
-    """For each distinct word its training count and the texts that hold it; tokens by text.
+def _count_words(texts: list[bytes]) -> tuple[list[bytes], list[tuple[np.ndarray, np.ndarray]]]:
+    """Distinct words of all texts, and for each text its words' numbers and counts.
 
-    A holder is the text's place times 256 plus the count, given again for each
-    further 255 occurrences.
+    The end of a text counts as the empty word.
     """
-    words, found, repeats, tokens = Numbers(), [], [], []
+    words, rows = Numbers(), []
     for text in texts:
-        numbers = np.array([words[w] for w in (*text.split(), b"")], np.int32)  # the empty word is the end
-        own, counts = np.unique(numbers, return_counts=True)
-        found.append(own)
-        repeats.append(counts.astype(np.int32))
-        tokens.append(len(numbers))
-    holder = np.repeat(np.arange(len(texts), dtype=np.int32), [len(x) for x in found])
-    numbers, counts = np.concatenate(found), np.concatenate(repeats)
-    sums = np.bincount(numbers, weights=counts * trained[holder], minlength=len(words)).astype(np.int64)
-    times = -(-counts // 255)
-    last = np.cumsum(times) - 1
-    packed = np.repeat(holder << 8 | 255, times)
-    packed[last] = holder << 8 | (counts - 255 * (times - 1))
-    numbers = np.repeat(numbers, times)
-    content = packed[np.argsort(numbers, kind="stable")].tobytes()
-    ends = (4 * np.cumsum(np.bincount(numbers, minlength=len(words)))).tolist()
-    return list(words), sums.tolist(), [content[a:b] for a, b in zip([0, *ends], ends, strict=False)], tokens
+        numbers, counts = np.unique(np.array([words[w] for w in (*text.split(), b"")], np.int32), return_counts=True)
+        rows.append((numbers, counts.astype(np.int32)))
+    return list(words), rows
 
 
 def score_texts(model: ContextModel, texts: list[bytes]) -> np.ndarray:
@@ -134,15 +143,14 @@ def score_texts(model: ContextModel, texts: list[bytes]) -> np.ndarray:
     return sums[starts + [len(t) + 1 for t in texts]] - sums[starts]
 
 
-def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
+def _add_up(docs: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
     """Baseline sums of the documents of one chunk."""
-    packed = np.frombuffer(b"".join(rows["holders"]), np.int32)
-    holders, counts = packed >> 8, packed & 255
-    sizes = rows["holders"].map(len).to_numpy() // 4
-    logs, known = (np.bincount(holders, weights=np.repeat(rows[c].to_numpy(float), sizes) * counts) for c in ("log", "known"))
-    return pd.DataFrame(
-        {"chunk": rows["chunk"].iloc[0], "place": np.arange(len(logs)), "base_score": logs, "n_known": known.astype(np.int64)}
-    )
+    logs, known = np.zeros(len(words)), np.zeros(len(words), np.int64)
+    logs[words["number"]], known[words["number"]] = words["log"], words["known"]
+    rows = [(np.frombuffer(n, np.int32), np.frombuffer(c, np.int32)) for n, c in zip(docs["numbers"], docs["counts"], strict=True)]
+    docs["base_score"] = [float(logs[n] @ c) for n, c in rows]
+    docs["n_known"] = [int(known[n] @ c) for n, c in rows]
+    return docs[[field.split()[0] for field in _SCORES.split(", ")]]
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -163,12 +171,22 @@ def score_documents(docs: DataFrame) -> DataFrame:
         for batch in slices(batches, size=WORD_CHUNK_BYTES):
             lowered = [t.lower() for t in text_bytes(batch.column("text"))]
             held = batch.column("held_out")
-            trained = ~held.to_numpy(zero_copy_only=False)
-            words, sums, holders, tokens = _holders(lowered, trained)
-            yield filled({"chunk": [chunk] * len(words), "word": words, "trained": sums, "holders": holders}, len(words))
-            scores = np.concatenate([score_texts(model.value, part) for part in parts(lowered)])
-            own = {"place": range(len(lowered)), "doc_id": batch.column("doc_id"), "held_out": held}
-            yield filled({"chunk": [chunk] * len(lowered), **own, "n_tokens": tokens, "score": scores}, len(lowered))
+            words, rows = _count_words(lowered)
+            trained = np.zeros(len(words), np.int64)
+            for (numbers, counts), out in zip(rows, held.to_pylist(), strict=True):
+                if not out:
+                    trained[numbers] += counts
+            own = {"word": words, "number": range(len(words)), "trained": trained}
+            yield filled({"chunk": [chunk] * len(words), **own}, len(words))
+            own = {
+                "doc_id": batch.column("doc_id"),
+                "held_out": held,
+                "n_tokens": [int(counts.sum()) for _, counts in rows],
+                "score": np.concatenate([score_texts(model.value, part) for part in parts(lowered)]),
+                "numbers": [numbers.tobytes() for numbers, _ in rows],
+                "counts": [counts.tobytes() for _, counts in rows],
+            }
+            yield filled({"chunk": [chunk] * len(rows), **own}, len(rows))
             chunk += 1
 
     def parts(texts: list[bytes]) -> Iterator[list[bytes]]:
@@ -190,17 +208,23 @@ def score_documents(docs: DataFrame) -> DataFrame:
     kinds = {"long": pa.int64(), "binary": pa.binary(), "int": pa.int32(), "boolean": pa.bool_(), "double": pa.float64()}
     schema = pa.schema([(name, kinds[kind]) for name, kind in (field.split() for field in _CHUNKS.split(", "))])
     chunks = written(texts.mapInArrow(score, _CHUNKS), "word-chunks")
-    words = chunks.filter("word is not null").select("chunk", "word", "trained", "holders")
-    totals = written(words.groupBy("word").agg(F.sum("trained").alias("total")), "word-counts")
-    tokens, distinct = totals.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count_if(F.col("total") > 0)).first()
+    docs = chunks.filter("word is null").drop("word", "number", "trained")
+    same = Window.partitionBy("word")
+    # A word has at most one row for each chunk.
+    totals = chunks.filter("word is not null").select(
+        "chunk",
+        "number",
+        F.sum("trained").over(same).alias("total"),
+        (F.row_number().over(same.orderBy("chunk")) == 1).alias("first"),
+    )
+    totals = written(totals, "word-counts")
+    tokens = docs.filter("not held_out").agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
+    distinct = totals.filter("first and total > 0").count()
     log = F.log10((F.col("total") + 0.1) / F.lit(tokens + 0.1 * (distinct + 1)))
-    known = words.drop("trained").join(totals, "word").select("chunk", "holders", log.alias("log"), (F.col("total") > 0).alias("known"))
-    base = known.groupBy("chunk").applyInPandas(_add_up, "chunk long, place int, base_score double, n_known long")
-    return (
-        chunks.filter("word is null")
-        .select("chunk", "place", "doc_id", "held_out", "n_tokens", "score")
-        .join(base, ["chunk", "place"])
-        .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    known = totals.select("chunk", "number", log.alias("log"), (F.col("total") > 0).alias("known"))
+    scored = docs.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInPandas(_add_up, _SCORES)
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
 
 
