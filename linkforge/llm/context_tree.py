@@ -3,32 +3,44 @@
 A byte is eight binary decisions.  Each context, that is the bytes before a
 position up to some depth, has a Krichevsky-Trofimov estimate for every decision.
 The weight of a context's own estimate against those of its longer contexts
-follows from how well each would have coded the training data.
-
-Rare contexts are not kept.  The rare longer contexts of a kept one together form
-one more context, so the kept ones still split all data between them.
+follows from how well each would have coded the training data.  A context without
+data gives both outcomes the same chance.
+
+A sequence of bytes is a number: the next byte is lowest, above it comes its context
+with the oldest byte lowest.  A decision's number has the bits decided before it,
+behind a leading 1, above the context.  Dropping the lowest byte so gives the decision
+in the next shorter context, and contexts that end alike lie together.  A part of the
+tree can therefore be weighed without the others.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 LOG_TWO = np.log(2.0)
 
 
-@dataclass
-class ContextModel:
-    """``children`` leads from a context to the one longer by a given byte, 0 if none is kept.
+class Contexts(NamedTuple):
+    """Decisions in contexts of one length, sorted by number.
 
-    ``log10`` has the log-probabilities of the 256 next bytes where a context is the
-    longest one kept.
+    ``cost`` is the log-probability that a context and its longer ones give all data
+    seen, and ``share`` the weight of its own estimate.
     """
 
-    children: np.ndarray
-    log10: np.ndarray
-    depth: int
+    numbers: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    cost: np.ndarray
+    share: np.ndarray
+
+
+class Estimate(NamedTuple):
+    """What the contexts met so far add to the chance of a 1, and the weight left for longer ones."""
+
+    added: np.ndarray
+    left: np.ndarray
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -41,81 +53,63 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (above - 0.5) * np.log(above) - above + 0.5 * np.log(2 * np.pi) + rest - shifted
 
 
-def decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often each of the 255 binary decisions went to 0 and to 1, the first bit first."""
-    levels = []
-    while counts.shape[1] > 1:
-        levels.append((counts[:, ::2], counts[:, 1::2]))
-        counts = counts[:, ::2] + counts[:, 1::2]
-    return tuple(np.concatenate([level[i] for level in reversed(levels)], axis=1) for i in (0, 1))
-
-
 def coding_cost(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log-probability that the Krichevsky-Trofimov estimate gives all data seen."""
     return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - np.log(np.pi)
 
 
-def byte_logs(one: np.ndarray) -> np.ndarray:
-    """Log10-probabilities of the 256 bytes from the chance of a 1 at each decision."""
-    logs, at = np.zeros((len(one), 1)), 0
-    while logs.shape[1] < 256:
-        part = one[:, at : at + logs.shape[1]]
-        at += logs.shape[1]
-        logs = np.stack([logs + np.log10(1 - part), logs + np.log10(part)], axis=2).reshape(len(one), 2 * logs.shape[1])
-    return logs
+def decisions(grams: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the eight decisions of each sequence, the first bit first, and their outcomes."""
+    bits, following = np.arange(8)[:, None], grams & 255 | 256
+    return following >> (8 - bits) << 8 * depth | grams >> 8, following >> (7 - bits) & 1
+
+
+def sum_up(numbers: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    """Different numbers, sorted, and the sums of their values."""
+    order = np.argsort(numbers, kind="stable")
+    numbers = numbers[order]
+    firsts = np.flatnonzero(np.diff(numbers, prepend=-1))
+    return [numbers[firsts], *(np.add.reduceat(v[order], firsts) if len(firsts) else v for v in values)]
+
+
+def weigh(numbers: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray) -> Contexts:
+    """Contexts that have longer ones, whose costs add up to ``below``."""
+    cost = coding_cost(zeros, ones)
+    total = np.logaddexp(cost, below) - LOG_TWO
+    return Contexts(numbers, zeros, ones, total, np.exp(cost - LOG_TWO - total))
+
+
+def weigh_tree(grams: np.ndarray, counts: np.ndarray, depth: int, least: int = 0) -> list[Contexts]:
+    """Contexts of ``least`` to ``depth`` bytes, the shortest first, from how often each sequence occurs."""
+    numbers, outcomes = decisions(grams, depth)
+    numbers, zeros, ones = sum_up(numbers.ravel(), (counts * (1 - outcomes)).ravel(), (counts * outcomes).ravel())
+    cost = coding_cost(zeros, ones)
+    tree = [Contexts(numbers, zeros, ones, cost, np.ones_like(cost))]
+    for _ in range(depth - least):
+        longer = tree[-1]
+        tree.append(weigh(*sum_up(longer.numbers >> 8, longer.zeros, longer.ones, longer.cost)))
+    return tree[::-1]
+
+
+def meet(before: Estimate, contexts: Contexts, numbers: np.ndarray) -> Estimate:
+    """Take in the contexts of the next length; decisions they lack stay as they are."""
+    if not len(contexts.numbers):
+        return before
+    at = np.minimum(np.searchsorted(contexts.numbers, numbers), len(contexts.numbers) - 1)
+    chance = (contexts.ones + 0.5) / (contexts.zeros + contexts.ones + 1)
+    share = np.where(contexts.numbers[at] == numbers, contexts.share[at], 0)
+    return Estimate(before.added + before.left * share * chance[at], before.left * (1 - share))
 
 
-def build_model(contexts: list[np.ndarray], counts: list[np.ndarray]) -> ContextModel:
-    """Weigh all depths.
+def log_chances(grams: np.ndarray, tree: list[Contexts], depth: int, start: Estimate | None = None) -> np.ndarray:
+    """Log10-probability of each sequence's last byte after the others.
 
-    ``contexts[d]`` has the kept contexts of ``d`` bytes as sorted numbers with the
-    last byte lowest, and ``counts[d]`` their next bytes, a row of 256 each.  The
-    shorter form of every context must be kept too.
+    ``start`` has what contexts shorter than those of ``tree`` gave, for every 256 times
+    the bits decided before plus the last byte of the context.
     """
-    depth = len(contexts) - 1
-    firsts = np.cumsum([0, *map(len, contexts)])
-    children = np.zeros((firsts[-1], 256), np.int32)
-    parents: list[np.ndarray] = [np.zeros(len(contexts[0]), int)]
-    for d in range(1, depth + 1):
-        last = np.searchsorted(contexts[d - 1], contexts[d] & ((1 << 8 * (d - 1)) - 1))
-        parents.append(last)
-        children[firsts[d - 1] + last, contexts[d] >> 8 * (d - 1)] = firsts[d] + np.arange(len(contexts[d]))
-    # From the longest contexts up: the cost of each subtree, and the share of a context's own estimate.
-    own_share, below = [np.empty(0)] * (depth + 1), None
-    others = [c.copy() for c in counts]
-    for d in range(depth, -1, -1):
-        cost = coding_cost(*decisions(counts[d]))
-        inner = children[firsts[d] : firsts[d + 1]].any(axis=1)
-        share, total = np.ones_like(cost), cost.copy()
-        if below is not None and inner.any():
-            np.subtract.at(others[d], parents[d + 1], counts[d + 1])
-            split = coding_cost(*decisions(others[d]))
-            np.add.at(split, parents[d + 1], below)
-            total[inner] = np.logaddexp(cost[inner], split[inner]) - LOG_TWO
-            share[inner] = np.exp(cost[inner] - LOG_TWO - total[inner])
-        own_share[d], below = share.astype(np.float32), total
-    # From the root down: what the estimates met so far add, and the weight left for longer contexts.
-    logs = np.empty((firsts[-1], 256), np.float32)
-    added = left = None
-    for d in range(depth + 1):
-        zeros, ones = decisions(counts[d])
-        chance = (ones + 0.5) / (zeros + ones + 1)
-        before = 0 if added is None else added[parents[d]]
-        weight = 1 if left is None else left[parents[d]]
-        added, left = before + weight * own_share[d] * chance, weight * (1 - own_share[d])
-        zeros, ones = decisions(others[d])
-        logs[firsts[d] : firsts[d + 1]] = byte_logs(added + left * (ones + 0.5) / (zeros + ones + 1))
-    return ContextModel(children, logs, depth)
-
-
-def score_positions(model: ContextModel, data: np.ndarray) -> np.ndarray:
-    """Log10-probability of each byte of ``data`` from position ``model.depth`` on."""
-    depth = model.depth
-    size = len(data) - depth
-    context = np.zeros(size, np.int32)
-    alive = np.arange(size)
-    for back in range(1, depth + 1):
-        longer = model.children[context[alive], data[depth - back : len(data) - back][alive]]
-        alive, longer = alive[longer > 0], longer[longer > 0]
-        context[alive] = longer
-    return model.log10[context, data[depth:]]
+    numbers, outcomes = decisions(grams, depth)
+    met = Estimate(np.zeros(numbers.shape), np.ones(numbers.shape)) if start is None else Estimate(*(x[numbers >> 8 * (depth - 1)] for x in start))
+    for drop, contexts in zip(range(len(tree) - 1, -1, -1), tree, strict=True):
+        met = meet(met, contexts, numbers >> 8 * drop)
+    one = met.added + met.left / 2
+    return np.log10(np.where(outcomes == 1, one, 1 - one)).sum(axis=0)

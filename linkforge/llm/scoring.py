@@ -1,47 +1,51 @@
 """Score documents by a byte-level language model and a word-frequency baseline.
 
-The model is context-tree weighting (see ``context_tree``) over counts of byte
-sequences from the whole training part of the corpus.  A-Z count as lower case,
+The model is context-tree weighting (see ``context_tree``) over counts of all byte
+sequences of the whole training part of the corpus.  A-Z count as lower case,
 and every text ends with one end sign, so the scores are probabilities of whole
 texts.
 
-The baseline needs the count of every word of every text.  A task therefore numbers
-the distinct words of a chunk of documents and sends each word once; the corpus
-counts come back by those numbers, and each chunk adds up its documents.
+Neither the contexts nor the words of a corpus fit into one task.  A task therefore
+sends each distinct word and byte sequence of a chunk of documents once.  Sequences
+meet by the last two bytes of their context, which is a part of the context tree that
+can be weighed alone; only the contexts of up to one byte are weighed in one place.
+What the corpus says of them comes back to the chunk, which adds up its documents.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkforge.llm.common import Numbers, columns_named, read_table, slices, text_bytes, written
-from linkforge.llm.context_tree import ContextModel, build_model, score_positions
+from linkforge.llm.context_tree import Estimate, log_chances, meet, sum_up, weigh, weigh_tree
 
 # Bytes of the longest contexts.
 DEPTH = 5
-# A context is kept if at least this share of all training positions has it, so
-# that at most its inverse are kept of each length.
-LEAST_SHARE = 2.0**-16
 # Stands before and after each text; no UTF-8 text has this byte.
 END_BYTE = b"\xff"
 # Text whose words a task gathers at once.
 WORD_CHUNK_BYTES = 32 << 20
-# Text whose byte sequences a task counts at once, and different ones that it holds before it sends them on.
-COUNTED_BYTES = 4 << 20
-HELD_GRAMS = 4_000_000
+# Text whose byte sequences are taken apart at once.
+PART_BYTES = 4 << 20
+# Bytes of sequences whose part of the tree a task weighs at once, unless those of one ending are more.
+WEIGHED_BYTES = 4 << 20
 
-# A row is a word of a chunk or a document; a document has its words' numbers and how often each occurs.
+# A row is a word of a chunk, its byte sequences of one ending, or a document with its words' numbers and how often each occurs.
+# Binary columns but words are compressed, because texts and sequences are most of what is shuffled.
 _CHUNKS = (
-    "chunk long, word binary, number int, trained long, "
-    "doc_id long, held_out boolean, n_tokens long, score double, numbers binary, counts binary"
+    "chunk long, word binary, number int, trained long, ending int, grams binary, seen binary, "
+    "doc_id long, held_out boolean, n_tokens long, text binary, numbers binary, counts binary"
 )
+_ANSWERS = "chunk long, ending int, grams binary, logs binary"
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -50,77 +54,105 @@ def held_out() -> F.Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
 
 
-def _as_stream(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Texts one after another, each behind ``DEPTH`` end signs and before one; their starts."""
-    before = END_BYTE * DEPTH
-    data = np.frombuffer(b"".join([before + t + END_BYTE for t in texts]), np.uint8)
-    return data, np.cumsum([0, *(len(t) + DEPTH + 1 for t in texts)])[:-1]
+def _packed(numbers: np.ndarray) -> bytes:
+    """Sorted numbers or counts below 2**32, compressed by their steps."""
+    return zlib.compress(np.diff(numbers.astype(np.uint32), prepend=np.uint32(0)).tobytes())
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zlib.decompress(data), np.uint32), dtype=np.uint32)
 
 
-def _slice_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Different sequences of ``DEPTH + 1`` bytes, as sorted numbers, and their counts."""
-    data, starts = _as_stream(texts)
-    grams = np.zeros(len(data) - DEPTH, np.int64)
-    for back in range(DEPTH + 1):
-        grams |= data[DEPTH - back : len(data) - back].astype(np.int64) << (8 * back)
+def text_grams(texts: list[bytes]) -> np.ndarray:
+    """Every byte of the texts and their end signs with its context, as numbers."""
+    before = END_BYTE * DEPTH
+    data = np.frombuffer(b"".join([before + t + END_BYTE for t in texts]), np.uint8)
+    starts = np.cumsum([0, *(len(t) + DEPTH + 1 for t in texts)])[:-1]
+    grams = data[DEPTH:].astype(np.int64)
+    for back in range(1, DEPTH + 1):
+        grams |= data[DEPTH - back : len(data) - back].astype(np.int64) << 8 * (DEPTH + 1 - back)
     inside = np.ones(len(grams), bool)
     # Signs that stand before a text are no data.
     inside[(starts[1:, None] - DEPTH + np.arange(DEPTH)).ravel()] = False
-    return np.unique(grams[inside], return_counts=True)
-
-
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of each byte after each context of ``DEPTH`` bytes."""
-
-    def rows() -> pa.RecordBatch:
-        columns = [pa.array(grams >> 8), pa.array((grams & 255).astype(np.int32)), pa.array(counts)]
-        return pa.RecordBatch.from_arrays(columns, ["context", "next", "n"])
-
-    grams = counts = np.empty(0, np.int64)
-    for batch in slices(batches, size=COUNTED_BYTES):
-        found, own = _slice_grams([t.lower() for t in text_bytes(batch.column("text"))])
-        both = np.concatenate([grams, found])
-        order = np.argsort(both, kind="stable")
-        both, sums = both[order], np.concatenate([counts, own])[order]
-        firsts = np.flatnonzero(np.diff(both, prepend=-1))
-        grams, counts = both[firsts], np.add.reduceat(sums, firsts)
-        if len(grams) > HELD_GRAMS:
-            yield rows()
-            grams = counts = np.empty(0, np.int64)
-    yield rows()
-
-
-def learn_contexts(texts: DataFrame) -> ContextModel:
-    """Count all contexts of ``text`` over the whole table and weigh them."""
-    # Each task has counted already, so rows go straight to the task of their context.
-    longest = (
-        texts.select("text")
-        .mapInArrow(_count_grams, "context long, next int, n long")
-        .repartition("context")
-        .groupBy("context", "next")
-        .agg(F.sum("n").alias("n"))
-    )
-    longest = written(longest.select(F.lit(DEPTH).alias("depth"), "context", "next", "n"), "contexts")
-    shorter = [
-        F.struct(F.lit(d).alias("depth"), F.col("context").bitwiseAND((1 << 8 * d) - 1).alias("context")) for d in range(DEPTH)
-    ]
-    sums = longest.select(F.explode(F.array(*shorter)).alias("at"), "next", "n").groupBy("at.depth", "at.context", "next")
-    counts = longest.union(written(sums.agg(F.sum("n").alias("n")), "contexts"))
-    total = counts.filter("depth = 0").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    frequent = counts.groupBy("depth", "context").agg(F.sum("n").alias("sum")).filter(F.col("sum") >= total * LEAST_SHARE)
-    # At most DEPTH / LEAST_SHARE rows of 12 bytes.
-    kept = counts.join(F.broadcast(frequent.drop("sum")), ["depth", "context"]).toPandas()
-    numbers, tables = [], []
-    for depth in range(DEPTH + 1):
-        own = kept[kept["depth"] == depth]
-        found, rows = np.unique(own["context"].to_numpy(np.int64), return_inverse=True)
-        if depth == 0 and not len(found):
-            found = np.zeros(1, np.int64)
-        table = np.zeros((len(found), 256))
-        table[rows, own["next"].to_numpy(np.int64)] = own["n"]
-        numbers.append(found)
-        tables.append(table)
-    return build_model(numbers, tables)
+    return grams[inside]
+
+
+def _parts(texts: list[bytes]) -> Iterator[list[bytes]]:
+    start = held = 0
+    for i, text in enumerate(texts):
+        if held > PART_BYTES:
+            yield texts[start:i]
+            start, held = i, 0
+        held += len(text)
+    if start < len(texts):
+        yield texts[start:]
+
+
+def _count_grams(texts: list[bytes], out: list[bool]) -> tuple[np.ndarray, np.ndarray]:
+    """Different byte sequences, sorted, and how often each occurs in texts that are not held out."""
+    grams = seen = np.empty(0, np.int64)
+    for held in (False, True):
+        for part in _parts([t for t, o in zip(texts, out, strict=True) if o == held]):
+            found, counts = np.unique(text_grams(part), return_counts=True)
+            grams, seen = sum_up(np.concatenate([grams, found]), np.concatenate([seen, counts * (not held)]))
+    return grams, seen
+
+
+def _whole_endings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[dict], np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows of complete endings, their different sequences with counts, and where each sequence of the rows is."""
+
+    def joined() -> tuple[list[dict], np.ndarray, np.ndarray, np.ndarray]:
+        grams = np.concatenate([r["found"] | np.int64(r["ending"]) << 32 for r in rows])
+        grams, places = np.unique(grams, return_inverse=True)
+        return rows, grams, np.bincount(places, np.concatenate([_unpacked(r["seen"]) for r in rows])), places
+
+    rows, size = [], 0
+    for batch in batches:
+        for row in batch.to_pylist():
+            if size > WEIGHED_BYTES and row["ending"] != rows[-1]["ending"]:
+                yield joined()
+                rows, size = [], 0
+            rows.append(row | {"found": _unpacked(row["grams"])})
+            size += rows[-1]["found"].nbytes
+    if rows:
+        yield joined()
+
+
+def _weigh_endings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the contexts of two bytes add to those of one."""
+    for _, grams, seen, _ in _whole_endings(batches):
+        pairs = weigh_tree(grams[seen > 0], seen[seen > 0], DEPTH, 2)[0]
+        sums = sum_up(pairs.numbers >> 8, pairs.zeros, pairs.ones, pairs.cost)
+        yield pa.RecordBatch.from_arrays([pa.array(s) for s in sums], ["number", "zeros", "ones", "cost"])
+
+
+def answer_grams(chunks: DataFrame) -> DataFrame:
+    """The log10-probability of every byte sequence of each chunk, by all contexts of the corpus.
+
+    ``chunks`` has ``chunk, ending, grams, seen``.
+    """
+    # A task has all rows of an ending, one after another.
+    met = chunks.repartition("ending").sortWithinPartitions("ending")
+    sums = met.mapInArrow(_weigh_endings, "number long, zeros double, ones double, cost double").groupBy("number")
+    # At most a row for each of 255 decisions after each of 256 bytes.
+    rows = sums.agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "cost")]).orderBy("number").toPandas()
+    single = weigh(*(rows[c].to_numpy() for c in ("number", "zeros", "ones", "cost")))
+    root = weigh(*sum_up(single.numbers >> 8, single.zeros, single.ones, single.cost))
+    numbers = np.arange(1 << 16)
+    start = meet(Estimate(np.zeros(len(numbers)), np.ones(len(numbers))), root, numbers >> 8)
+    start = chunks.sparkSession.sparkContext.broadcast(tuple(meet(start, single, numbers)))
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, grams, seen, places in _whole_endings(batches):
+            tree = weigh_tree(grams[seen > 0], seen[seen > 0], DEPTH, 2)
+            logs = log_chances(grams, tree, DEPTH, Estimate(*start.value)).astype(np.float32)[places]
+            ends = np.cumsum([len(r["found"]) for r in rows])
+            own = [part.tobytes() for part in np.split(logs, ends[:-1])]
+            columns = [pa.array([r["chunk"] for r in rows]), pa.array([r["ending"] for r in rows], pa.int32())]
+            columns += [pa.array([r["grams"] for r in rows], pa.binary()), pa.array(own, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["chunk", "ending", "grams", "logs"])
+
+    return met.mapInArrow(answer, _ANSWERS)
 
 
 def _count_words(texts: list[bytes]) -> tuple[list[bytes], list[tuple[np.ndarray, np.ndarray]]]:
@@ -135,21 +167,28 @@ def _count_words(texts: list[bytes]) -> tuple[list[bytes], list[tuple[np.ndarray
     return list(words), rows
 
 
-def score_texts(model: ContextModel, texts: list[bytes]) -> np.ndarray:
-    """The model's log10-probability of each lower-cased text."""
-    data, starts = _as_stream(texts)
-    logs = score_positions(model, data)
-    sums = np.concatenate([[0.0], np.cumsum(logs, dtype=np.float64)])
-    return sums[starts + [len(t) + 1 for t in texts]] - sums[starts]
+def score_texts(texts: list[bytes], grams: np.ndarray, logs: np.ndarray) -> np.ndarray:
+    """The log10-probability of each text from those of all its byte sequences."""
+    known, scores = pa.array(grams), []
+    for part in _parts(texts):
+        places = pc.index_in(pa.array(text_grams(part)), value_set=known).to_numpy()
+        starts = np.cumsum([0, *(len(t) + 1 for t in part)])[:-1]
+        scores.append(np.add.reduceat(logs[places], starts, dtype=np.float64))
+    return np.concatenate(scores)
 
 
-def _add_up(docs: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-    """Baseline sums of the documents of one chunk."""
+def _add_up(docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+    """Scores of the documents of one chunk."""
+    words, endings = answers[answers["ending"].isna()], answers[answers["ending"].notna()]
     logs, known = np.zeros(len(words)), np.zeros(len(words), np.int64)
-    logs[words["number"]], known[words["number"]] = words["log"], words["known"]
-    rows = [(np.frombuffer(n, np.int32), np.frombuffer(c, np.int32)) for n, c in zip(docs["numbers"], docs["counts"], strict=True)]
+    numbers = words["number"].to_numpy(np.int64)
+    logs[numbers], known[numbers] = words["log"], words["known"].astype(bool)
+    rows = [(_unpacked(n), _unpacked(c)) for n, c in zip(docs["numbers"], docs["counts"], strict=True)]
     docs["base_score"] = [float(logs[n] @ c) for n, c in rows]
-    docs["n_known"] = [int(known[n] @ c) for n, c in rows]
+    docs["n_known"] = [int(known[n] @ c.astype(np.int64)) for n, c in rows]
+    own = zip(endings["ending"].astype(int), endings["grams"], strict=True)
+    grams = np.concatenate([_unpacked(g) | np.int64(e) << 32 for e, g in own])
+    docs["score"] = score_texts([zlib.decompress(t) for t in docs["text"]], grams, np.frombuffer(b"".join(endings["logs"]), np.float32))
     return docs[[field.split()[0] for field in _SCORES.split(", ")]]
 
 
@@ -164,9 +203,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     texts = columns_named(docs, ["doc_id", "text"]).select(
         F.col("doc_id").cast("long"), F.col("text").cast("string"), held_out().alias("held_out")
     )
-    model = docs.sparkSession.sparkContext.broadcast(learn_contexts(texts.filter("not held_out")))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = TaskContext.get().partitionId() << 32
         for batch in slices(batches, size=WORD_CHUNK_BYTES):
             lowered = [t.lower() for t in text_bytes(batch.column("text"))]
@@ -178,26 +216,25 @@ def score_documents(docs: DataFrame) -> DataFrame:
                     trained[numbers] += counts
             own = {"word": words, "number": range(len(words)), "trained": trained}
             yield filled({"chunk": [chunk] * len(words), **own}, len(words))
+            grams, seen = _count_grams(lowered, held.to_pylist())
+            endings, firsts = np.unique(grams >> 32, return_index=True)
+            own = {
+                "ending": endings,
+                "grams": [_packed(part) for part in np.split(grams & 0xFFFFFFFF, firsts[1:])],
+                "seen": [_packed(part) for part in np.split(seen, firsts[1:])],
+            }
+            yield filled({"chunk": [chunk] * len(endings), **own}, len(endings))
             own = {
                 "doc_id": batch.column("doc_id"),
                 "held_out": held,
                 "n_tokens": [int(counts.sum()) for _, counts in rows],
-                "score": np.concatenate([score_texts(model.value, part) for part in parts(lowered)]),
-                "numbers": [numbers.tobytes() for numbers, _ in rows],
-                "counts": [counts.tobytes() for _, counts in rows],
+                "text": [zlib.compress(t) for t in lowered],
+                "numbers": [_packed(numbers) for numbers, _ in rows],
+                "counts": [_packed(counts) for _, counts in rows],
             }
             yield filled({"chunk": [chunk] * len(rows), **own}, len(rows))
             chunk += 1
 
-    def parts(texts: list[bytes]) -> Iterator[list[bytes]]:
-        start = held = 0
-        for i, text in enumerate(texts):
-            if held > 1 << 20:
-                yield texts[start:i]
-                start, held = i, 0
-            held += len(text)
-        yield texts[start:]
-
     def filled(columns: dict, size: int) -> pa.RecordBatch:
         arrays = [
             (c if isinstance(c := columns[f.name], pa.Array) else pa.array(c, f.type)) if f.name in columns else pa.nulls(size, f.type)
@@ -207,8 +244,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     kinds = {"long": pa.int64(), "binary": pa.binary(), "int": pa.int32(), "boolean": pa.bool_(), "double": pa.float64()}
     schema = pa.schema([(name, kinds[kind]) for name, kind in (field.split() for field in _CHUNKS.split(", "))])
-    chunks = written(texts.mapInArrow(score, _CHUNKS), "word-chunks")
-    docs = chunks.filter("word is null").drop("word", "number", "trained")
+    chunks = written(texts.mapInArrow(take_apart, _CHUNKS), "text-chunks")
+    docs = chunks.filter("text is not null").drop("word", "number", "trained", "ending", "grams", "seen")
     same = Window.partitionBy("word")
     # A word has at most one row for each chunk.
     totals = chunks.filter("word is not null").select(
@@ -222,7 +259,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
     distinct = totals.filter("first and total > 0").count()
     log = F.log10((F.col("total") + 0.1) / F.lit(tokens + 0.1 * (distinct + 1)))
     known = totals.select("chunk", "number", log.alias("log"), (F.col("total") > 0).alias("known"))
-    scored = docs.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInPandas(_add_up, _SCORES)
+    grams = answer_grams(chunks.filter("ending is not null").select("chunk", "ending", "grams", "seen"))
+    answers = known.unionByName(grams, allowMissingColumns=True)
+    scored = docs.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(_add_up, _SCORES)
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )

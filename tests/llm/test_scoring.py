@@ -10,8 +10,8 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from linkforge.llm.context_tree import build_model, log_gamma, score_positions
-from linkforge.llm.scoring import document_scores, score_documents
+from linkforge.llm.context_tree import log_chances, log_gamma, weigh_tree
+from linkforge.llm.scoring import DEPTH, document_scores, held_out, score_documents, text_grams
 
 
 def plain_base(rows):
@@ -70,14 +70,11 @@ def test_model_is_the_weighted_context_tree():
         share = math.exp(cost(a, b) - math.log(2) - tree(context, prefix, length))
         return share * (b + 0.5) / (a + b + 1) + (1 - share) * chance(past, prefix, length, depth + 1)
 
-    contexts, tables = [], []
-    for depth in range(3):
-        own = sorted((sum(b << 8 * i for i, b in enumerate(reversed(c))), c) for c in counts if len(c) == depth)
-        contexts.append(np.array([x[0] for x in own], np.int64))
-        tables.append(np.array([[counts[c][b] for b in range(256)] for _, c in own], float))
-    model = build_model(contexts, tables)
-    assert np.allclose((10.0**model.log10).sum(axis=1), 1, atol=1e-5)
-    found = score_positions(model, np.array(data[:20], np.uint8))
+    grams, seen = np.unique([data[i - 1] << 16 | data[i - 2] << 8 | data[i] for i in range(2, len(data))], return_counts=True)
+    contexts = weigh_tree(grams, seen, 2)
+    every = np.add.outer(np.unique(grams >> 8) << 8, np.arange(256))
+    assert np.allclose((10.0 ** log_chances(every.ravel(), contexts, 2)).reshape(-1, 256).sum(axis=1), 1, atol=1e-5)
+    found = log_chances(np.array([data[i - 1] << 16 | data[i - 2] << 8 | data[i] for i in range(2, 20)]), contexts, 2)
     for at in range(2, 20):
         wanted = 0.0
         for length in range(8):
@@ -97,6 +94,20 @@ def test_odd_rows(spark):
     assert score_documents(docs.limit(0)).count() == 0
 
 
+def test_rare_contexts_count(spark):
+    # Made-up texts: five times in 400,000 random letters the digits stand in a row.
+    letters = np.random.default_rng(5).integers(97, 123, 400_000).astype(np.uint8).tobytes().decode()
+    ids = spark.range(100).withColumnRenamed("id", "doc_id").withColumn("out", held_out()).collect()
+    trained, held = ([r.doc_id for r in ids if r.out == out] for out in (False, True))
+    rows = [(trained[i], letters[i * 40_000 : (i + 1) * 40_000] + "0123456789" * (i < 5)) for i in range(10)]
+    rows += [(held[0], "0123456789"), (held[1], "9876543210")]
+    found = {r.doc_id: r.score for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()}
+    tree = weigh_tree(*np.unique(text_grams([t.encode() for _, t in rows[:10]]), return_counts=True), DEPTH)
+    for doc_id, text in rows:
+        assert math.isclose(found[doc_id], log_chances(text_grams([text.encode()]), tree, DEPTH).sum(), rel_tol=1e-5)
+    assert found[held[0]] > found[held[1]] + 5
+
+
 def test_whole_table(spark, data_root):
     tables = f"{data_root}/sf0.01"
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{tables}/documents.parquet").collect()]
