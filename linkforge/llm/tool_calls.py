@@ -3,7 +3,8 @@
 Calls and results meet by a hash join on conversation and call id.  A call whose
 arguments refer to another call's result, as ``{"$result": "<call id>"}``, comes
 after it.  Arguments are checked against the tool's JSON schema, and each call with
-its result becomes one line of canonical JSON.
+its result becomes one line of canonical JSON.  Results that belong to no call, or
+to one that has a result already, get lines of their own.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 from linkforge.llm.common import written
 
 REFERENCE = "$result"
+# Statuses of results that have a row of their own.
+NO_CALL = "result without a call"
+FURTHER = "further result"
 TYPES = {
     "object": dict, "array": list, "string": str, "boolean": bool, "null": type(None), "integer": int, "number": (int, float),
 }
@@ -110,7 +114,7 @@ def dependency_levels(calls: DataFrame) -> DataFrame:
 
 
 def link_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]) -> DataFrame:
-    """One row per call with its order, its result and its canonical JSON line.
+    """One row per call with its order, its result and its canonical JSON line, and one per result left over.
 
     ``calls`` has ``conv_id, turn, call_id, name, arguments``, ``results`` has
     ``conv_id, turn, call_id, text``, and ``tools`` the argument schema of each tool.
@@ -119,6 +123,9 @@ def link_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]) ->
     those it needs; ``level`` is null in a cycle.  ``status`` is ``valid`` or says what is
     wrong.  Of several results of a call the earliest counts; without one, or with a
     null id, ``result_turn`` is null.  Repeated calls stay.
+
+    Every other result has a row with null ``turn`` and ``level``: its status is
+    ``FURTHER`` if its call has an earlier one, and ``NO_CALL`` if there is no such call.
     """
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,9 +145,15 @@ def link_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]) ->
     checked = written(checked, "checked-calls")
     key = ["conv_id", "call_id"]
     levels = dependency_levels(checked.filter("conv_id is not null and call_id is not null").select(*key, "needs"))
-    first = results.groupBy(*key).agg(F.min(F.struct("turn", "text")).alias("result"))
+    typed = [F.col("conv_id").cast("long"), F.col("turn").cast("long"), F.col("call_id").cast("string"), F.col("text").cast("string")]
+    results = written(results.select(*typed, F.monotonically_increasing_id().alias("number")), "results")
+    first = written(results.groupBy(*key).agg(F.min(F.struct("turn", "text", "number")).alias("result")), "first-results")
+    called = checked.select(*key).distinct().withColumn("called", F.lit(True))
+    left = results.join(first.select(*key, F.col("result.number").alias("first")), key, "left").join(written(called, "called"), key, "left")
+    left = left.withColumn("status", F.when(F.col("called").isNull(), NO_CALL).when(F.col("number") != F.col("first"), FURTHER))
+    left = left.filter("status is not null").withColumnRenamed("turn", "result_turn")
     # Written tables have exchanges of their own in the joins, so a hot conversation can be split.
-    linked = checked.join(written(levels, "levels"), key, "left").join(written(first, "first-results"), key, "left")
+    linked = checked.join(written(levels, "levels"), key, "left").join(first, key, "left")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,6 +167,8 @@ def link_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]) ->
 
     kept = ["conv_id", "turn", "call_id", "level", "status", "result_turn"]
     ready = linked.withColumns({"result_turn": F.col("result.turn"), "text": F.col("result.text")})
-    return ready.select(*kept, "name", "plain", "text").mapInArrow(
+    ready = ready.select(*kept, "name", "plain", "text")
+    ready = ready.unionByName(left.select("conv_id", "call_id", "status", "result_turn", "text"), allowMissingColumns=True)
+    return ready.mapInArrow(
         write, "conv_id long, turn long, call_id string, level int, status string, result_turn long, line string"
     )

@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from linkforge.llm.tool_calls import canonical, check_arguments, fault, link_calls
+from linkforge.llm.tool_calls import FURTHER, NO_CALL, canonical, check_arguments, fault, link_calls
 
 TOOLS = {
     "search": {"type": "object", "required": ["query"], "properties": {"query": {"type": "string"}, "n": {"type": "integer"}}, "additionalProperties": False}
@@ -41,6 +41,10 @@ def test_links_and_order(spark):
     table = spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string")
     answers = spark.createDataFrame(results, "conv_id long, turn long, call_id string, text string").withColumn("level", F.lit("clash"))
     rows = link_calls(table.withColumn("level", F.lit("clash")), answers, TOOLS).collect()
+    left = sorted((str(r.conv_id), r.call_id, r.result_turn, r.status) for r in rows if r.status in (FURTHER, NO_CALL))
+    assert left == [("1", "a", 4, FURTHER), ("2", "zz", 9, NO_CALL), ("None", "a", 1, NO_CALL)]
+    assert '{"arguments":null,"id":"zz","name":null,"result":"lost"}' in [r.line for r in rows]
+    rows = [r for r in rows if r.status not in (FURTHER, NO_CALL)]
     assert len(rows) == len(calls)
     found = {(r.conv_id, r.call_id): r for r in rows}
     levels = {key[1]: r.level for key, r in found.items() if key[0] == 1}
@@ -50,7 +54,8 @@ def test_links_and_order(spark):
     assert found[1, "a"].status == "valid" and found[2, "a"].status == "unknown tool"
     assert found[2, "b"].status == found[2, None].status == found[None, "a"].status == "arguments: no JSON"
     assert all(canonical(json.loads(r.line)) == r.line for r in rows)
-    assert link_calls(table.limit(0), answers, TOOLS).count() == 0
+    assert [r.status for r in link_calls(table.limit(0), answers, TOOLS).collect()] == [NO_CALL] * len(results)
+    assert link_calls(table.limit(0), answers.limit(0), TOOLS).count() == 0
 
 
 def test_arguments_without_a_utf8_form_or_nested_too_deeply_are_no_json():
