@@ -10,7 +10,10 @@ to one that has a result already, get lines of their own.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
+from fractions import Fraction
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -46,31 +49,118 @@ def references(value: object) -> set[str]:
     return found
 
 
-def fault(value: object, schema: dict, at: str = "arguments") -> str | None:
-    """The first breach of a JSON schema, or None.
+def _form(value: object) -> object:
+    """Equal for equal JSON values only; true is no 1."""
+    if isinstance(value, list):
+        return "array", tuple(map(_form, value))
+    if isinstance(value, dict):
+        return "object", frozenset((k, _form(v)) for k, v in value.items())
+    return ("boolean", value) if isinstance(value, bool) else value
+
+
+# Schema keywords that compare a value of one type with a limit.
+LIMITS = {
+    "minimum": ("number", lambda value, least: value >= least),
+    "maximum": ("number", lambda value, most: value <= most),
+    "exclusiveMinimum": ("number", lambda value, below: value > below),
+    "exclusiveMaximum": ("number", lambda value, above: value < above),
+    "multipleOf": ("number", lambda value, step: Fraction(str(value)) % Fraction(str(step)) == 0),
+    "minLength": ("string", lambda value, least: len(value) >= least),
+    "maxLength": ("string", lambda value, most: len(value) <= most),
+    "pattern": ("string", lambda value, pattern: re.search(pattern, value) is not None),
+    "minItems": ("array", lambda value, least: len(value) >= least),
+    "maxItems": ("array", lambda value, most: len(value) <= most),
+    "uniqueItems": ("array", lambda value, unique: not unique or len(set(map(_form, value))) == len(value)),
+    "minProperties": ("object", lambda value, least: len(value) >= least),
+    "maxProperties": ("object", lambda value, most: len(value) <= most),
+}
+# Keywords that hold one schema, a list of them, or one for each name.
+ONE, SEVERAL, NAMED = {"items", "additionalProperties", "not"}, {"anyOf", "oneOf", "allOf"}, {"properties", "patternProperties", "$defs", "definitions"}
+# Keywords that describe values without limiting them.
+NOTES = {"title", "description", "default", "examples", "deprecated", "readOnly", "writeOnly", "format", "$schema", "$comment"}
+
+
+def _is(value: object, kind: str) -> bool:
+    return isinstance(value, TYPES[kind]) and (kind == "boolean" or not isinstance(value, bool))
+
+
+def _referred(root: dict, pointer: str) -> dict | bool:
+    """The part of a schema that a ``$ref`` names."""
+    if pointer != "#" and not pointer.startswith("#/"):
+        raise ValueError(f"schema: {pointer} is outside the schema")
+    for name in pointer.split("/")[1:]:
+        name = unquote(name).replace("~1", "/").replace("~0", "~")
+        root = root[int(name) if isinstance(root, list) else name]
+    return root
+
+
+def check_schema(schema: dict | bool, root: dict | None = None) -> None:
+    """Raise an error for a schema that ``fault`` can't apply in full."""
+    if isinstance(schema, bool):
+        return
+    if not isinstance(schema, dict):
+        raise ValueError(f"schema: {schema!r} is no schema")
+    root = schema if root is None else root
+    for name, value in schema.items():
+        if name in ONE:
+            check_schema(value, root)
+        elif name in SEVERAL or name in NAMED:
+            for part in value if name in SEVERAL else value.values():
+                check_schema(part, root)
+        elif name == "$ref":
+            _referred(root, value)
+        elif name in LIMITS:
+            if not _is(value, {"pattern": "string", "uniqueItems": "boolean"}.get(name, "number")):
+                raise ValueError(f"schema: {name} can't be {value!r}")
+        elif name not in NOTES | {"type", "enum", "const", "required"}:
+            raise ValueError(f"schema: {name} is not supported")
+    for pattern in [schema.get("pattern", ""), *schema.get("patternProperties", {})]:
+        re.compile(pattern)
+
+
+def fault(value: object, schema: dict | bool, at: str = "arguments", root: dict | None = None) -> str | None:
+    """The first breach of a JSON schema that passes ``check_schema``, or None.
 
-    Knows ``type, enum, required, properties, additionalProperties, items``.  A
-    reference to a result fits any schema.
+    A reference to a result fits any schema.
     """
     if isinstance(value, dict) and REFERENCE in value:
         return None
+    if isinstance(schema, bool):
+        return None if schema else f"{at}: not allowed"
+    root = schema if root is None else root
     kinds = schema.get("type", list(TYPES))
     kinds = [kinds] if isinstance(kinds, str) else kinds
-    if not any(isinstance(value, TYPES[k]) and (k == "boolean" or not isinstance(value, bool)) for k in kinds):
+    if not any(_is(value, k) for k in kinds):
         return f"{at}: not of type {' or '.join(kinds)}"
-    if "enum" in schema and value not in schema["enum"]:
+    allowed = [schema["enum"]] if "enum" in schema else []
+    allowed += [[schema["const"]]] if "const" in schema else []
+    if not all(_form(value) in map(_form, values) for values in allowed):
         return f"{at}: not among the allowed values"
+    for name, (kind, fits) in LIMITS.items():
+        if name in schema and _is(value, kind) and not fits(value, schema[name]):
+            return f"{at}: breaks {name} {schema[name]}"
+    whole = [*schema.get("allOf", []), *([_referred(root, schema["$ref"])] if "$ref" in schema else [])]
+    if found := next((f for part in whole if (f := fault(value, part, at, root))), None):
+        return found
+    # What a reference stands for is open, so it may fit one schema only or miss one.
+    fitting = {name: sum(fault(value, part, at, root) is None for part in schema[name]) for name in ("anyOf", "oneOf") if name in schema}
+    if 0 in fitting.values() or fitting.get("oneOf", 1) > 1 and not references(value):
+        return f"{at}: fits {'none' if 0 in fitting.values() else 'several'} of the alternatives"
+    if "not" in schema and fault(value, schema["not"], at, root) is None and not references(value):
+        return f"{at}: fits an excluded schema"
     if isinstance(value, list):
-        return next((f for i, x in enumerate(value) if (f := fault(x, schema.get("items", {}), f"{at}[{i}]"))), None)
+        return next((f for i, x in enumerate(value) if (f := fault(x, schema.get("items", {}), f"{at}[{i}]", root))), None)
     if isinstance(value, dict):
-        known = schema.get("properties", {})
+        known, patterns, others = schema.get("properties", {}), schema.get("patternProperties", {}), schema.get("additionalProperties", {})
         for name in schema.get("required", []):
             if name not in value:
                 return f"{at}: {name} is missing"
         for name in sorted(value):
-            if name not in known and schema.get("additionalProperties") is False:
+            own = [known[name]] if name in known else []
+            own += [part for pattern, part in patterns.items() if re.search(pattern, name)]
+            if not own and others is False:
                 return f"{at}: {name} is unknown"
-            if found := fault(value[name], known.get(name, {}), f"{at}.{name}"):
+            if found := next((f for part in own or [others] if (f := fault(value[name], part, f"{at}.{name}", root))), None):
                 return found
     return None
 
@@ -126,7 +216,10 @@ def link_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]) ->
 
     Every other result has a row with null ``turn`` and ``level``: its status is
     ``FURTHER`` if its call has an earlier one, and ``NO_CALL`` if there is no such call.
+    A tool's schema with a keyword that isn't supported raises an error.
     """
+    for schema in tools.values():
+        check_schema(schema)
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

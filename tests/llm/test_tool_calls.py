@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from linkforge.llm.tool_calls import FURTHER, NO_CALL, canonical, check_arguments, fault, link_calls
+from linkforge.llm.tool_calls import FURTHER, NO_CALL, canonical, check_arguments, check_schema, fault, link_calls
 
 TOOLS = {
     "search": {"type": "object", "required": ["query"], "properties": {"query": {"type": "string"}, "n": {"type": "integer"}}, "additionalProperties": False}
@@ -26,6 +26,30 @@ def test_schema(value, wrong):
     assert found is None if wrong is None else wrong in found
 
 
+@pytest.mark.parametrize(
+    ("schema", "good", "bad"),
+    [
+        ({"minimum": 2}, 2, 1), ({"exclusiveMaximum": 2}, 1.5, 2), ({"multipleOf": 0.1}, 0.3, 0.35), ({"minLength": 2}, "éa", "é"),
+        ({"pattern": "^a"}, "ab", "ba"), ({"maxItems": 1}, [1], [1, 2]), ({"uniqueItems": True}, [1, True], [1, 1.0]),
+        ({"const": 1}, 1, True), ({"enum": [0, "a"]}, 0, False), ({"anyOf": [{"type": "string"}, {"minimum": 3, "type": "number"}]}, 3, 2),
+        ({"oneOf": [{"minimum": 1}, {"maximum": 5}]}, 6, 3), ({"allOf": [{"minimum": 1}, {"maximum": 5}]}, 3, 6), ({"not": {"type": "null"}}, 1, None),
+        ({"$ref": "#/$defs/a", "$defs": {"a": {"items": {"$ref": "#/$defs/a"}, "type": "array"}}}, [[], [[]]], [[1]]),
+        ({"additionalProperties": {"type": "string"}, "properties": {"n": {}}}, {"n": 1, "m": "a"}, {"m": 1}),
+        ({"patternProperties": {"^x": {"type": "string"}}, "additionalProperties": False}, {"xa": "a"}, {"a": "a"}),
+    ],
+)
+def test_schema_keywords(schema, good, bad):
+    check_schema(schema)
+    assert fault(good, schema) is None
+    assert fault(bad, schema) is not None
+
+
+@pytest.mark.parametrize("schema", [{"properties": {"a": {"contains": {}}}}, {"exclusiveMinimum": True}, {"items": [{}]}, {"$ref": "other.json"}])
+def test_schemas_that_cannot_be_applied_raise_an_error(schema):
+    with pytest.raises(ValueError, match="schema: "):
+        check_schema(schema)
+
+
 def ask(*ids):
     return json.dumps({"query": "é", "n": 1} | {f"x{i}": {"$result": i} for i in ids})
 
