@@ -26,9 +26,11 @@ from linkforge.llm.common import columns_named, read_table, slices, text_bytes
 from linkforge.llm.packing import read_tokenizer
 
 # Words whose ids a worker keeps.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
+# Text or ids taken in hand at once.
+CHUNK_BYTES = 4 << 20
 # Token ids turned into text at once.
-IDS_AT_ONCE = 1 << 20
+IDS_AT_ONCE = 1 << 18
 # Bytes that UTF-8 doesn't have.
 PIECE_END, WORD_END = b"\xff", b"\xfe"
 # Symbols that no vocabulary has: the end of a piece, and a place merged into the one before it.
@@ -142,7 +144,7 @@ def _apart(at: np.ndarray, after: np.ndarray) -> np.ndarray:
 
 
 class TextEncoder:
-    """Token ids of whole texts, and texts of token ids.
+    """Token ids of whole texts.
 
     Texts are cut at ASCII white space, which must separate the tokenizer's words.  The
     tokenizer's own normaliser and word splitter prepare what lies between, and strings of
@@ -159,9 +161,6 @@ class TextEncoder:
         self.special_pattern = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         self.plain_pattern = _plain_pattern(described)
         self.known: dict[bytes, bytes] = {}
-        names = {number: token for token, number in described["model"]["vocab"].items()}
-        names.update({number: token for token, number in self.special.items()})
-        self.names = [names.get(number) for number in range(max(names) + 1)]
 
     def _pieces(self, text: str) -> bytes:
         """Pieces of one word by the tokenizer's normaliser and word splitter."""
@@ -214,9 +213,20 @@ class TextEncoder:
         for words in split:
             yield b"".join([self.known[word] for word in words])
 
+
+class TextDecoder:
+    """Texts of token ids, without what only encoding needs."""
+
+    def __init__(self, definition: str):
+        described = json.loads(definition)
+        self.tokenizer = Tokenizer.from_str(definition) if described["decoder"] else None
+        names = {number: token for token, number in described["model"]["vocab"].items()}
+        names.update({token["id"]: token["content"] for token in described["added_tokens"]})
+        self.names = [names.get(number) for number in range(max(names) + 1)]
+
     def decode(self, ids: bytes) -> str:
         """The tokens of little-endian 32-bit ``ids``, with a space between each two; unknown ids are left out."""
-        if self.tokenizer.decoder is not None:
+        if self.tokenizer:
             return self.tokenizer.decode(np.frombuffer(ids, "<u4").tolist(), skip_special_tokens=False)
         parts = []
         for at in range(0, len(ids), 4 * IDS_AT_ONCE):
@@ -248,6 +258,12 @@ def encoder_for(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
+@lru_cache(maxsize=1)
+def decoder_for(definition: str) -> TextDecoder:
+    """One decoder per worker."""
+    return TextDecoder(definition)
+
+
 def encode(docs: DataFrame, definition: str) -> DataFrame:
     """Token ids of each text of ``docs``: ``doc_id, ids``, as little-endian 32-bit integers.
 
@@ -258,7 +274,7 @@ def encode(docs: DataFrame, definition: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(definition)
-        for part in slices(batches):
+        for part in slices(batches, size=CHUNK_BYTES):
             ids = pa.array(list(encoder.encode(text_bytes(part.column("text")))), pa.binary())
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], schema=schema)
 
@@ -271,9 +287,9 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
     schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("text", pa.string())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_for(definition)
-        for part in slices(batches, "ids"):
-            texts = pa.array([encoder.decode(ids or b"") for ids in part.column("ids").to_pylist()], pa.string())
+        decoder = decoder_for(definition)
+        for part in slices(batches, "ids", CHUNK_BYTES):
+            texts = pa.array([decoder.decode(ids or b"") for ids in part.column("ids").to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("ids"), texts], schema=schema)
 
     return columns_named(encoded, ["doc_id", "ids"]).mapInArrow(run, "doc_id long, ids binary, text string")
