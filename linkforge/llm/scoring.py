@@ -35,7 +35,7 @@ END_BYTE = b"\xff"
 # Text whose words a task gathers at once.
 WORD_CHUNK_BYTES = 32 << 20
 # Text whose byte sequences are taken apart at once.
-PART_BYTES = 4 << 20
+PART_BYTES = 1 << 20
 # Bytes of sequences whose part of the tree a task weighs at once, unless those of one ending are more.
 WEIGHED_BYTES = 4 << 20
 
@@ -167,6 +167,11 @@ def _count_words(texts: list[bytes]) -> tuple[list[bytes], list[tuple[np.ndarray
     return list(words), rows
 
 
+def _lowered(column: pa.Array) -> list[bytes]:
+    """Texts in lower case, turned over in parts so that they are not held twice."""
+    return [text.lower() for at in range(0, len(column), 256) for text in text_bytes(column.slice(at, 256))]
+
+
 def score_texts(texts: list[bytes], grams: np.ndarray, logs: np.ndarray) -> np.ndarray:
     """The log10-probability of each text from those of all its byte sequences."""
     known, scores = pa.array(grams), []
@@ -207,7 +212,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     def take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = TaskContext.get().partitionId() << 32
         for batch in slices(batches, size=WORD_CHUNK_BYTES):
-            lowered = [t.lower() for t in text_bytes(batch.column("text"))]
+            lowered = _lowered(batch.column("text"))
             held = batch.column("held_out")
             words, rows = _count_words(lowered)
             trained = np.zeros(len(words), np.int64)
@@ -216,6 +221,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
                     trained[numbers] += counts
             own = {"word": words, "number": range(len(words)), "trained": trained}
             yield filled({"chunk": [chunk] * len(words), **own}, len(words))
+            # Each kind of rows is let go before the next one is made.
+            del words, trained, own
             grams, seen = _count_grams(lowered, held.to_pylist())
             endings, firsts = np.unique(grams >> 32, return_index=True)
             own = {
@@ -224,6 +231,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 "seen": [_packed(part) for part in np.split(seen, firsts[1:])],
             }
             yield filled({"chunk": [chunk] * len(endings), **own}, len(endings))
+            del grams, seen, endings, firsts, own
             own = {
                 "doc_id": batch.column("doc_id"),
                 "held_out": held,
