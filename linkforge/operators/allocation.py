@@ -19,19 +19,25 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkforge.functions.codes import RESERVED_CODE_KEYS, proposed_code
+from linkforge.functions.codes import MAX_CODE_LENGTH, RESERVED_CODE_KEYS, proposed_code
 from linkforge.functions.times import floor_to_second
 
 
-def generate_codes(keys: DataFrame, code_length: int = 6, seed: int = 0, attempt: int | F.Column = 0) -> DataFrame:
-    """Add ``short_link_ID``: the code proposed for ``url_key`` in round ``attempt``."""
+def generate_codes(keys: DataFrame, code_length: int | str = 6, seed: int = 0, attempt: int | F.Column = 0) -> DataFrame:
+    """Add ``short_link_ID``: the code proposed for ``url_key`` in round ``attempt``.
+
+    ``code_length`` may name a column; a shorter code is the start of a longer one.
+    """
+    if isinstance(code_length, str):
+        longest = proposed_code("url_key", seed, attempt, MAX_CODE_LENGTH)
+        return keys.withColumn("short_link_ID", F.substr(longest, F.lit(1), F.col(code_length)))
     return keys.withColumn("short_link_ID", proposed_code("url_key", seed, attempt, code_length))
 
 
 def allocate_codes(
     pending: DataFrame,
     links: DataFrame,
-    code_length: int = 6,
+    code_length: int | str = 6,
     seed: int = 0,
     max_attempts: int = 8,
     day: str | None = None,
@@ -39,7 +45,7 @@ def allocate_codes(
     """Codes unique ignoring case against the registry and within the batch.
 
     ``pending`` has one row per ``url_key`` with ``ts`` and ``request_id``; any other
-    columns ride along.  ``day`` names the column of the day that a key belongs to;
+    columns ride along.  ``code_length`` may name a column, too.  ``day`` names the column of the day that a key belongs to;
     without it all belong to one.  Returns every pending key with ``short_link_ID``
     and ``attempt``, both NULL for a key that lost all attempts.
     """

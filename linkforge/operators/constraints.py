@@ -35,21 +35,27 @@ def _row_violations(links: DataFrame, code_length: int) -> DataFrame:
     )
 
 
-def _duplicates(links: DataFrame, violation: str, column: str, keys_from: DataFrame | None = None) -> DataFrame:
-    keyed = links.select("entry", F.lower(column).alias("k")).filter(F.col("k").isNotNull())
+def _duplicates(
+    links: DataFrame, violation: str, column: str, keys_from: DataFrame | None = None, exact_links: bool = False
+) -> DataFrame:
+    key = F.col(column) if exact_links and column == "long_link" else F.lower(column)
+    keyed = links.select("entry", key.alias("k")).filter(F.col("k").isNotNull())
     if keys_from is not None:
-        wanted = keys_from.select(F.lower(column).alias("k")).filter(F.col("k").isNotNull()).distinct()
+        wanted = keys_from.select(key.alias("k")).filter(F.col("k").isNotNull()).distinct()
         keyed = keyed.join(wanted, "k", "left_semi")
     repeated = keyed.groupBy("k").count().filter(F.col("count") > 1).select("k")
     return keyed.join(repeated, "k", "left_semi").select("entry", F.lit(violation).alias("violation"))
 
 
-def check_constraints(links: DataFrame, code_length: int = schemas.MAX_CODE_LENGTH) -> DataFrame:
+def check_constraints(
+    links: DataFrame, code_length: int = schemas.MAX_CODE_LENGTH, exact_links: bool = False
+) -> DataFrame:
     """One row per distinct ``(entry, violation)``; empty on a clean registry.
 
-    ``code_length`` is the longest code that the registry may hold.
+    ``code_length`` is the longest code that the registry may hold.  With ``exact_links``
+    links may differ in letter case alone; codes never may.
     """
-    parts = [_row_violations(links, code_length)] + [_duplicates(links, v, c) for v, c in _KEYS.items()]
+    parts = [_row_violations(links, code_length)] + [_duplicates(links, v, c, exact_links=exact_links) for v, c in _KEYS.items()]
     return reduce(DataFrame.unionByName, parts).distinct()
 
 

@@ -9,7 +9,7 @@ from linkforge import schemas
 from linkforge.operators.constraints import check_after_append, check_constraints, require_clean
 from linkforge.operators.imports import judge_import, pair_conflicts
 from linkforge.plans import tables
-from linkforge.session import run_dir
+from linkforge.session import job_dir
 from linkforge.sources.dump import parse_dump
 from linkforge.sources.logs import ingest_log
 from linkforge.sources.registry import Registry
@@ -46,7 +46,7 @@ def import_dump(registry: Registry, dump: DataFrame, batch_id: int, quarantine_p
 
 def registry_import(spark, tables_dir: str) -> DataFrame:
     """Outcome of every distinct dump line after merging the dump into the registry."""
-    base = run_dir(spark, "registry_import")
+    base = job_dir(spark, "registry_import")
     registry = Registry(spark, f"{base}/registry", base=[tables.table_path(tables_dir, tables.LINKS)])
     return import_dump(registry, tables.dump(spark, tables_dir), 0, f"{base}/quarantine")
 
@@ -65,9 +65,9 @@ def registry_compact(spark, tables_dir: str) -> DataFrame:
 
 def submissions_ingest(spark, tables_dir: str) -> DataFrame:
     """Submissions deduplicated by request and written partitioned by day."""
-    return ingest_log(tables.raw_submissions(spark, tables_dir), f"{run_dir(spark, 'submissions_ingest')}/table")
+    return ingest_log(tables.raw_submissions(spark, tables_dir), f"{job_dir(spark, 'submissions_ingest')}/table")
 
 
 def requests_ingest(spark, tables_dir: str) -> DataFrame:
     """Request log deduplicated by request and written partitioned by day."""
-    return ingest_log(tables.raw_requests(spark, tables_dir), f"{run_dir(spark, 'requests_ingest')}/table")
+    return ingest_log(tables.raw_requests(spark, tables_dir), f"{job_dir(spark, 'requests_ingest')}/table")

@@ -13,7 +13,7 @@ from linkforge.operators.resolution import (
     resolve_requests,
 )
 from linkforge.plans import tables
-from linkforge.session import run_dir
+from linkforge.session import job_dir
 
 
 def requests_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def _resolve(spark: SparkSession, tables_dir: str, job: str, case_sensitive: boo
         tables.requests(spark, tables_dir), tables.links(spark, tables_dir), case_sensitive=case_sensitive
     )
     out = resolved.filter(F.col("route") != "create").select("request_id", "status", "location")
-    return tables.write_table(out, f"{run_dir(spark, job)}/outcomes")
+    return tables.write_table(out, f"{job_dir(spark, job)}/outcomes")
 
 
 def resolve_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

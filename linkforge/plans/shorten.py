@@ -40,7 +40,7 @@ SHORTEN_STATUSES = (
 class ShortenResult:
     """Outcomes per submission and the registry rows to append."""
 
-    outcomes: DataFrame  # request_id, ts, url_key, host, status, short_link_ID, short_url
+    outcomes: DataFrame  # request_id, ts, long_link, url_key, host, ip, status, short_link_ID, short_url
     new_links: DataFrame  # the five registry columns
     allocated: DataFrame  # url_key, request_id, ts, long_link, ip, short_link_ID, attempt
 
@@ -77,7 +77,7 @@ def shorten(
     settled = judged.filter(F.col("status").isNotNull()).withColumn(
         "short_link_ID", F.when(F.col("status") == "existing", F.col("registered_code"))
     )
-    columns = ["request_id", "ts", "url_key", "host", "status", "short_link_ID"]
+    columns = ["request_id", "ts", "long_link", "url_key", "host", "ip", "status", "short_link_ID"]
     outcomes = settled.select(*columns).unionByName(pending.select(*columns))
     outcomes = outcomes.withColumn(
         "short_url", F.when(F.col("short_link_ID").isNotNull(), F.concat(F.lit(base_url), F.col("short_link_ID")))

@@ -9,7 +9,7 @@ from linkforge import schemas
 from linkforge.operators.allocation import allocate_codes, assign_entries, generate_codes, max_entry
 from linkforge.operators.constraints import check_after_append, check_constraints, require_clean
 from linkforge.operators.hosts import reduce_hosts
-from linkforge.operators.resolution import classify_requests, resolve_requests
+from linkforge.operators.resolution import classify_requests, location, resolve_codes, resolve_requests
 from linkforge.operators.submissions import (
     check_live,
     extract_hosts,
@@ -22,8 +22,9 @@ from linkforge.operators.submissions import (
 )
 from linkforge.plans import tables
 from linkforge.plans.daily import run_daily_batches
+from linkforge.plans.growing import run_growing_batches
 from linkforge.plans.shorten import OUTCOME_COLUMNS, ShortenResult, shorten
-from linkforge.session import run_dir
+from linkforge.session import job_dir
 from linkforge.sources.registry import Registry
 
 
@@ -137,7 +138,7 @@ def shorten_into(
 
 def shorten_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of every submission; new keys are appended to the registry as batch 0."""
-    base = run_dir(spark, "shorten_batch")
+    base = job_dir(spark, "shorten_batch")
     registry = Registry(spark, f"{base}/registry", base=[tables.table_path(tables_dir, tables.LINKS)])
     result = shorten_into(registry, tables.raw_submissions(spark, tables_dir), tables.hosts(spark, tables_dir), 0)
     return tables.write_table(result.outcomes.select(*OUTCOME_COLUMNS), f"{base}/outcomes")
@@ -160,12 +161,85 @@ def shorten_daily_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     batch is committed before the next day runs; a restart resumes at the
     first unfinished day.  Outcomes are written partitioned by batch id.
     """
-    base = run_dir(spark, "shorten_daily_batches")
+    base = job_dir(spark, "shorten_daily_batches")
     registry = Registry(spark, f"{base}/registry", base=[tables.table_path(tables_dir, tables.LINKS)])
     out = run_daily_batches(registry, tables.submissions(spark, tables_dir), tables.hosts(spark, tables_dir))
     return tables.write_table(out, f"{base}/outcomes", partition_by=["batch_id"])
 
 
+def shorten_growing_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shorten each day of submissions in date order, with longer codes once the registry fills up."""
+    base = job_dir(spark, "shorten_growing_codes")
+    registry = Registry(spark, f"{base}/registry", base=[tables.table_path(tables_dir, tables.LINKS)])
+    run = run_growing_batches(registry, tables.submissions(spark, tables_dir), tables.hosts(spark, tables_dir))
+    return tables.write_table(run.outcomes, f"{base}/outcomes")
+
+
+def code_collisions(rounds: DataFrame) -> DataFrame:
+    """New URLs of each day by the round in which they won their code, and how many lost their first one."""
+    won = rounds.groupBy("batch_id", "attempt").agg(F.count(F.lit(1)).alias("url_keys"))
+    lost = won.groupBy("batch_id").agg(
+        F.sum(F.when(F.col("attempt") == 0, F.lit(0)).otherwise(F.col("url_keys"))).cast("long").alias("lost_first")
+    )
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.col("batch_id"))
+    return won.join(lost, "batch_id").select(day.alias("day"), "attempt", "url_keys", "lost_first")
+
+
+def daily_new_code_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How crowded the code space is: per day, new URLs by the round in which they won a code."""
+    registry = tables.fresh_registry(spark, tables_dir, "daily_new_code_collisions")
+    run = run_growing_batches(registry, tables.submissions(spark, tables_dir), tables.hosts(spark, tables_dir), room=0)
+    return code_collisions(run.rounds)
+
+
+def split_merged_links(outcomes: DataFrame, links: DataFrame, seed: int = 0, max_attempts: int = 8) -> DataFrame:
+    """New registry rows for submitted links that got the code of a link in other letter case.
+
+    ``outcomes`` are those of a shorten batch, ``links`` is the registry after it.  Each link
+    that no row stores exactly gets a code of its own; ``merged_entry`` is the row it shared.
+    """
+    first = F.min_by(F.struct("request_id", "ts", "ip"), F.struct("ts", "request_id"))
+    given = outcomes.filter("status = 'existing'").groupBy("long_link", "short_link_ID").agg(first.alias("w"))
+    rows = links.select("short_link_ID", F.col("entry").alias("merged_entry"), F.col("long_link").alias("stored"))
+    merged = given.join(rows, "short_link_ID").filter(F.col("long_link") != F.col("stored")).select("long_link", "w.*", "merged_entry")
+    alone = merged.join(links.select("long_link"), "long_link", "left_anti").withColumn("url_key", F.col("long_link")).checkpoint()
+    won = allocate_codes(alone, links, seed=seed, max_attempts=max_attempts).filter("short_link_ID is not null")
+    numbered = assign_entries(won, max_entry(links))
+    return numbered.select("entry", "long_link", "short_link_ID", "op_time", F.col("ip").alias("entry_source_ip"), "merged_entry")
+
+
+def links_split_by_case(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Give links that were merged with one in other letter case codes of their own, after a shorten batch.
+
+    The batch is appended to the registry as batch 0 and the new rows as batch 1.
+    """
+    base = job_dir(spark, "links_split_by_case")
+    registry = Registry(spark, f"{base}/registry", base=[tables.table_path(tables_dir, tables.LINKS)])
+    result = shorten_into(registry, tables.raw_submissions(spark, tables_dir), tables.hosts(spark, tables_dir), 0)
+    rows = tables.write_table(split_merged_links(result.outcomes, registry.read(before=1)), f"{base}/split")
+    registry.append(rows, 1)
+    require_clean(check_constraints(registry.read(), exact_links=True), "links split by case")
+    return rows
+
+
+def code_length_upgrade(spark: SparkSession, tables_dir: str, code_length: int = 7) -> DataFrame:
+    """Register new URLs with longer codes, and look every handed-out code up again over HTTPS.
+
+    Codes handed out before keep resolving: a code is looked up if it is as long as an old
+    or a new one.
+    """
+    base = job_dir(spark, "code_length_upgrade")
+    registry = Registry(spark, f"{base}/registry", base=[tables.table_path(tables_dir, tables.LINKS)])
+    result = shorten_into(
+        registry, tables.raw_submissions(spark, tables_dir), tables.hosts(spark, tables_dir), 0, code_length=code_length
+    )
+    handed = result.outcomes.select("request_id", "status", "short_link_ID")
+    looked_up = F.octet_length("short_link_ID").isin(schemas.MAX_CODE_LENGTH, code_length)
+    asked = handed.select("request_id", F.when(looked_up, F.col("short_link_ID")).alias("code")).filter("code is not null")
+    found = resolve_codes(asked, registry.read()).select("request_id", location("long_link", F.lit(True)).alias("location"))
+    return tables.write_table(handed.join(found, "request_id", "left"), f"{base}/outcomes")
+
+
 def create_requests_to_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Form submissions found in the request log, as submission rows."""
     creates = classify_requests(tables.requests(spark, tables_dir)).filter(F.col("route") == "create")
@@ -178,7 +252,7 @@ def request_log_serve(spark: SparkSession, tables_dir: str) -> DataFrame:
     Lookups see the registry as it stood before the log; creates append their
     new rows as batch 0.
     """
-    base = run_dir(spark, "request_log_serve")
+    base = job_dir(spark, "request_log_serve")
     registry = Registry(spark, f"{base}/registry", base=[tables.table_path(tables_dir, tables.LINKS)])
     requests = tables.requests(spark, tables_dir)
     before = registry.read(before=0)
@@ -201,7 +275,6 @@ def request_log_serve(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shorten_resolve_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every handed-out code looked up in the registry after the append, and compared."""
     from linkforge.functions.urls import link_key, stored_link
-    from linkforge.operators.resolution import resolve_codes
 
     registry = tables.fresh_registry(spark, tables_dir, "shorten_resolve_roundtrip")
     subs = tables.submissions(spark, tables_dir)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkforge import schemas
 from linkforge.session import run_dir
 from linkforge.sources.logs import distinct_requests
 from linkforge.sources.registry import Registry
@@ -15,6 +16,7 @@ from linkforge.sources.tables import (
     read_dump,
     read_hosts,
     read_links,
+    read_parquet,
     read_requests,
     read_submissions,
     table_path,
@@ -25,6 +27,9 @@ DUMP = "mapping_dump"
 HOSTS = "host_addresses"
 SUBMISSIONS = "url_submissions"
 REQUESTS = "hit_requests"
+ACCESS_LOG = "access_log"
+HOST_LOOKUPS = "host_lookups"
+LINK_TERMS = "link_terms"
 
 
 def links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,6 +62,20 @@ def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_requests(raw_requests(spark, tables_dir))
 
 
+def access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the web server's log, one row per delivered line."""
+    return read_parquet(spark, table_path(tables_dir, ACCESS_LOG), schemas.ACCESS_LOG)
+
+
+def host_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_parquet(spark, table_path(tables_dir, HOST_LOOKUPS), schemas.HOST_LOOKUPS)
+
+
+def link_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Terms of links, one row per entry and time: copies share every value."""
+    return read_parquet(spark, table_path(tables_dir, LINK_TERMS), schemas.LINK_TERMS).distinct()
+
+
 def fresh_registry(spark: SparkSession, tables_dir: str, job: str) -> Registry:
     """A registry over the registry table, with a new folder for appended batches."""
     return Registry(spark, f"{run_dir(spark, job)}/registry", base=[table_path(tables_dir, LINKS)])

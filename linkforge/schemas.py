@@ -52,3 +52,25 @@ HOSTS = T.StructType(
         T.StructField("ip", T.StringType()),
     ]
 )
+
+# Raw lines of a web server's log.
+ACCESS_LOG = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("line", T.StringType())])
+
+# Dated DNS answers: one row per answer, NULL when the lookup gave nothing.
+HOST_LOOKUPS = T.StructType(
+    [
+        T.StructField("host", T.StringType()),
+        T.StructField("asked_at", T.TimestampNTZType()),
+        T.StructField("ip", T.StringType()),
+    ]
+)
+
+# Owner and expiry of a link from ``set_at`` on, until the next row of the same entry.
+LINK_TERMS = T.StructType(
+    [
+        T.StructField("entry", T.LongType()),
+        T.StructField("set_at", T.TimestampNTZType()),
+        T.StructField("owner", T.StringType()),
+        T.StructField("expires_at", T.TimestampNTZType()),
+    ]
+)

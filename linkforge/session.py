@@ -69,3 +69,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, below the checkpoint root."""
     return f"{checkpoint_root(spark)}/linkforge/{name}-{uuid.uuid4().hex[:16]}"
+
+
+def job_dir(spark: SparkSession, name: str) -> str:
+    """The folder of a job's results: of its own for each call, unless ``spark.linkforge.run`` names the run.
+
+    A second call under one name finds what the first one wrote and goes on from there.
+    """
+    run = spark.conf.get("spark.linkforge.run", None)
+    return f"{checkpoint_root(spark)}/linkforge/runs/{run}/{name}" if run else run_dir(spark, name)

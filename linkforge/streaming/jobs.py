@@ -8,6 +8,8 @@ folder resumes after the last committed micro-batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,11 +19,11 @@ from linkforge.functions.times import floor_to_hour
 from linkforge.operators.resolution import classify_requests, code_index, resolve_requests
 from linkforge.plans import tables
 from linkforge.plans.shorten_jobs import shorten_into
-from linkforge.session import run_dir
+from linkforge.session import job_dir
 from linkforge.sources import fs
 from linkforge.sources.registry import Registry
 from linkforge.sources.tables import read_parquet
-from linkforge.streaming.sinks import read_outcomes, require_own_sink, unseen, write_outcomes
+from linkforge.streaming.sinks import read_outcomes, read_parts, require_own_sink, unseen, write_outcomes, write_part
 
 SHORTEN_OUTCOMES = T.StructType(
     [
@@ -92,7 +94,7 @@ def run_shorten_stream(
 
 def shorten_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcomes of the submissions stream, each micro-batch registered before the next."""
-    base = run_dir(spark, "shorten_stream")
+    base = job_dir(spark, "shorten_stream")
     registry = Registry(spark, f"{base}/registry", base=[tables.table_path(tables_dir, tables.LINKS)])
     stream = _stream(spark, tables_dir, tables.SUBMISSIONS, schemas.SUBMISSIONS)
     run_shorten_stream(stream, registry, tables.hosts(spark, tables_dir), f"{base}/outcomes", f"{base}/checkpoint")
@@ -115,7 +117,7 @@ def run_resolve_stream(stream: DataFrame, links: DataFrame, sink: str, checkpoin
 
 def resolve_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status and location of every non-create request of the request stream."""
-    base = run_dir(spark, "resolve_stream")
+    base = job_dir(spark, "resolve_stream")
     stream = _stream(spark, tables_dir, tables.REQUESTS, schemas.REQUESTS)
     run_resolve_stream(stream, tables.links(spark, tables_dir), f"{base}/outcomes", f"{base}/checkpoint")
     return read_outcomes(spark, f"{base}/outcomes", RESOLVE_OUTCOMES)
@@ -140,7 +142,7 @@ def run_resolve_stream_live(stream: DataFrame, registry: Registry, sink: str, ch
 
 def resolve_stream_live_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request stream resolved against a registry re-read at every micro-batch."""
-    base = run_dir(spark, "resolve_stream_live_registry")
+    base = job_dir(spark, "resolve_stream_live_registry")
     registry = Registry(spark, f"{base}/registry", base=[tables.table_path(tables_dir, tables.LINKS)])
     stream = _stream(spark, tables_dir, tables.REQUESTS, schemas.REQUESTS)
     run_resolve_stream_live(stream, registry, f"{base}/outcomes", f"{base}/checkpoint")
@@ -148,16 +150,20 @@ def resolve_stream_live_registry(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 # -- live counts ----------------------------------------------------------------
-def run_request_store(stream: DataFrame, sink: str, checkpoint: str) -> None:
-    """Store every request of a stream once.
+def run_count_stream(stream: DataFrame, count: Callable[[DataFrame], DataFrame], base: str) -> None:
+    """Count the requests of a stream, each once, and keep the counts current.
 
-    Counts are read from the stored requests, so they follow each micro-batch, and
-    no request comes too late to count at its own time.
+    Each micro-batch stores its new requests and adds its own part of the counts, both in
+    folders that a replay replaces.  The parts add up, so the counts are right after
+    every micro-batch and no request comes too late to count at its own time.
     """
-    require_own_sink(stream.sparkSession, sink, checkpoint)
+    requests, checkpoint = f"{base}/requests", f"{base}/checkpoint"
+    require_own_sink(stream.sparkSession, requests, checkpoint)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        write_outcomes(unseen(batch, sink, epoch_id), sink, epoch_id)
+        write_outcomes(unseen(batch, requests, epoch_id), requests, epoch_id)
+        stored = read_outcomes(batch.sparkSession, requests, schemas.REQUESTS, epoch_id)
+        write_part(count(stored), f"{base}/counts", epoch_id)
 
     _run(stream.writeStream.foreachBatch(process), checkpoint)
 
@@ -176,15 +182,24 @@ def lookup_counts(requests: DataFrame) -> DataFrame:
     )
 
 
-def _stored_requests(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
-    base = run_dir(spark, job)
-    run_request_store(_stream(spark, tables_dir, tables.REQUESTS, schemas.REQUESTS), f"{base}/requests", f"{base}/checkpoint")
-    return read_outcomes(spark, f"{base}/requests", schemas.REQUESTS)
+LOOKUP_COUNTS = "code_key string, hits long, https_hits long, first_hit timestamp_ntz, last_hit timestamp_ntz"
+
+
+def read_lookup_counts(spark: SparkSession, base: str) -> DataFrame:
+    """``lookup_counts`` of all micro-batches together."""
+    return read_parts(spark, f"{base}/counts", LOOKUP_COUNTS).groupBy("code_key").agg(
+        F.sum("hits").alias("hits"),
+        F.sum("https_hits").alias("https_hits"),
+        F.min("first_hit").alias("first_hit"),
+        F.max("last_hit").alias("last_hit"),
+    )
 
 
 def hits_per_code_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running hit counts per registry row from the request stream."""
-    counts = lookup_counts(_stored_requests(spark, tables_dir, "hits_per_code_stream"))
+    base = job_dir(spark, "hits_per_code_stream")
+    run_count_stream(_stream(spark, tables_dir, tables.REQUESTS, schemas.REQUESTS), lookup_counts, base)
+    counts = read_lookup_counts(spark, base)
     index = code_index(tables.links(spark, tables_dir), fields=("entry", "short_link_ID")).filter(F.col("n_rows") == 1)
     return counts.join(index, "code_key").select("entry", "short_link_ID", "hits", "https_hits", "first_hit", "last_hit")
 
@@ -198,8 +213,19 @@ def hourly_route_counts(requests: DataFrame) -> DataFrame:
     )
 
 
+HOURLY_COUNTS = "window_start timestamp_ntz, route string, code_key string, requests long"
+
+
+def read_hourly_counts(spark: SparkSession, base: str) -> DataFrame:
+    """``hourly_route_counts`` of all micro-batches together."""
+    parts = read_parts(spark, f"{base}/counts", HOURLY_COUNTS)
+    return parts.groupBy("window_start", "route", "code_key").agg(F.sum("requests").alias("requests"))
+
+
 def _hourly_counts(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
-    return hourly_route_counts(_stored_requests(spark, tables_dir, job)).checkpoint()
+    base = job_dir(spark, job)
+    run_count_stream(_stream(spark, tables_dir, tables.REQUESTS, schemas.REQUESTS), hourly_route_counts, base)
+    return read_hourly_counts(spark, base).checkpoint()
 
 
 def status_windowed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

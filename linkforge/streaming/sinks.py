@@ -56,10 +56,22 @@ def write_outcomes(rows: DataFrame, sink_path: str, epoch_id: int) -> None:
     rows.write.mode("overwrite").partitionBy("day").parquet(f"{sink_path}/epoch={int(epoch_id)}")
 
 
-def read_outcomes(spark: SparkSession, sink_path: str, schema: T.StructType) -> DataFrame:
-    """Outcomes of all committed micro-batches."""
+def write_part(rows: DataFrame, sink_path: str, epoch_id: int) -> None:
+    """Write what one micro-batch adds to a table of sums, replacing an earlier attempt."""
+    rows.write.mode("overwrite").parquet(f"{sink_path}/epoch={int(epoch_id)}")
+
+
+def read_parts(spark: SparkSession, sink_path: str, schema: str) -> DataFrame:
+    """The parts of all committed micro-batches."""
+    written = _written_before(spark, sink_path)
+    return spark.read.schema(schema).parquet(*written) if written else spark.createDataFrame([], schema)
+
+
+def read_outcomes(spark: SparkSession, sink_path: str, schema: T.StructType, epoch_id: int | None = None) -> DataFrame:
+    """Outcomes of all committed micro-batches, or of one."""
     columns = [f.name for f in schema.fields]
     with_partitions = T.StructType([*schema.fields, T.StructField("epoch", T.LongType()), T.StructField("day", T.DateType())])
-    if not (written := _written_before(spark, sink_path)):
+    written = _written_before(spark, sink_path) if epoch_id is None else [f"{sink_path}/epoch={int(epoch_id)}"]
+    if not written:
         return spark.createDataFrame([], schema)
     return spark.read.schema(with_partitions).option("basePath", sink_path).parquet(*written).select(*columns)

@@ -15,7 +15,9 @@ from pyspark.sql import SparkSession
 
 from linkforge.session import apply_recommended_conf, builder_with_recommended_conf
 
-TABLES = ["link_mapping", "mapping_dump", "host_addresses", "url_submissions", "hit_requests"]
+TABLES = [
+    "link_mapping", "mapping_dump", "host_addresses", "url_submissions", "hit_requests", "access_log", "host_lookups", "link_terms",
+]
 
 
 @pytest.fixture(scope="session")

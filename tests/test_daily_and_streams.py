@@ -201,7 +201,7 @@ def test_live_registry_stream_sees_codes_appended_between_micro_batches(spark):
 
 
 def test_windowed_counts_keep_late_rows_and_count_repeats_once(spark):
-    from linkforge.streaming.jobs import hourly_route_counts, run_request_store
+    from linkforge.streaming.jobs import hourly_route_counts, read_hourly_counts, run_count_stream
 
     base = tempfile.mkdtemp(prefix="late-")
     src = tempfile.mkdtemp(prefix="late-src-")
@@ -212,12 +212,13 @@ def test_windowed_counts_keep_late_rows_and_count_repeats_once(spark):
     def stream():
         return spark.readStream.schema(schemas.REQUESTS).option("maxFilesPerTrigger", 1).parquet(f"{src}/*.parquet")
 
-    run_request_store(stream(), f"{base}/requests", f"{base}/ckpt")
+    run_count_stream(stream(), hourly_route_counts, base)
+    assert [r["requests"] for r in read_hourly_counts(spark, base).collect()] == [2]
     # Rows up to 40 days late, plus a redelivery of request 2, in the next micro-batch.
     rows = [(3 + i, ts, "", True) for i, ts in enumerate(late)] + [(2, now, "", False)]
     spark.createDataFrame(rows, schemas.REQUESTS).coalesce(1).write.parquet(f"{src}/b.parquet")
-    run_request_store(stream(), f"{base}/requests", f"{base}/ckpt")
-    counts = hourly_route_counts(read_outcomes(spark, f"{base}/requests", schemas.REQUESTS))
+    run_count_stream(stream(), hourly_route_counts, base)
+    counts = read_hourly_counts(spark, base)
     got = {(r["window_start"], r["route"]): r["requests"] for r in counts.collect()}
     assert got == {(now.replace(minute=0), "landing"): 2} | {(ts.replace(minute=0), "landing"): 1 for ts in late}
 
