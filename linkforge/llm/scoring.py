@@ -33,7 +33,7 @@ DEPTH = 5
 # Stands before and after each text; no UTF-8 text has this byte.
 END_BYTE = b"\xff"
 # Text whose words a task gathers at once.
-WORD_CHUNK_BYTES = 32 << 20
+WORD_CHUNK_BYTES = 24 << 20
 # Text whose byte sequences are taken apart at once.
 PART_BYTES = 1 << 20
 # Bytes of sequences whose part of the tree a task weighs at once, unless those of one ending are more.
