@@ -20,7 +20,7 @@ from linkforge.llm.common import drop_named, identified, read_table, slices
 
 # Edits allowed for each character of an item.
 EDIT_RATE = 0.08
-# Shorter items can't be told from ordinary text and are not searched.
+# Shorter items must stand in a text exactly, as whole words.
 LEAST_CHARS = 40
 # Characters of items that one pass over the documents searches.
 CHARS_PER_PASS = 4_000_000
@@ -65,7 +65,7 @@ class Matcher:
         self.items = []
         pieces: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
-            budget = int(len(text) * edit_rate)
+            budget = int(len(text) * edit_rate) if len(text) >= LEAST_CHARS else 0
             bits: dict[str, int] = {}
             for place, char in enumerate(text):
                 bits[char] = bits.get(char, 0) | 1 << place
@@ -89,6 +89,11 @@ class Matcher:
                     continue
                 tried.add((number, start))
                 _, length, budget, bits = self.items[number]
+                if length < LEAST_CHARS:
+                    around = text[max(0, start - 1) : start] + text[start + length : start + length + 1]
+                    if not any(map(str.isalnum, around)):
+                        found[number] = 0
+                    continue
                 passage = text[max(0, start - budget) : start + length + budget]
                 if found.get(number, budget + 1) and (edits := edit_distance_within(bits, length, passage)) <= budget:
                     found[number] = min(edits, found.get(number, edits))
@@ -102,7 +107,7 @@ def _passes(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
     for row in items.distinct().toLocalIterator():
         text = normalise(row["text"])
-        if len(text) >= LEAST_CHARS:
+        if text:
             part.append((row["item_id"], text))
             size += len(text)
         if size >= CHARS_PER_PASS:
@@ -116,8 +121,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``benchmark`` has ``item_id`` and ``text``.  Returns ``doc_id, item_id, edits,
     text_hash`` for each document row and item; clean documents have no row.  Null
-    and empty texts hold nothing; items below ``LEAST_CHARS`` characters, null ones
-    included, are not searched.  Documents are read once for every
+    and empty texts hold nothing; items below ``LEAST_CHARS`` characters must
+    match exactly, as whole words.  Documents are read once for every
     ``CHARS_PER_PASS`` characters of items.
     """
     found = None

@@ -37,7 +37,6 @@ ROWS_AT_ONCE = 4096
 # A document below this probability has no language that can be told.
 LEAST_SCORE = 0.5
 
-_LETTER = re.compile(r"[^\W\d_]")
 _LETTER_BYTE = re.compile(rb"[A-Za-z\x80-\xff]")
 
 
@@ -146,7 +145,7 @@ class Identifier:
         self.votes = np.concatenate([self.votes, word_votes(self.weights, new)])
         result = []
         for text, words in zip(texts, found, strict=True):
-            if not self.languages or not _LETTER.search(text.decode()):
+            if not self.languages or not any(map(str.isalpha, text.decode())):
                 result.append((UNKNOWN, 0.0))
                 continue
             total = self.votes[words].sum(axis=0, dtype=np.float64)

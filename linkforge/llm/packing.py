@@ -47,13 +47,12 @@ class WordEncoder:
     """Token ids of whole texts, put together from the ids of their words.
 
     Holds for tokenizers that never join text across ASCII white space and ignore
-    the case of letters.  Strings of special tokens in a text are ordinary text.
+    the case of ASCII letters in words.  Strings of special tokens become their ids.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[tuple[np.ndarray, list[int]]]:
@@ -77,7 +76,7 @@ class WordEncoder:
         for word in (w.decode() for w in words):
             if word.isalpha():
                 letters.add(word)
-            elif word[-1] in ".," and word[:-1].isalpha():
+            elif word[-1] in ".," and word[:-1].isalpha() and word.lower()[:-1].isalpha():
                 letters.add(word[:-1])
                 ended.append(word)
             else:
@@ -89,9 +88,15 @@ class WordEncoder:
         for word in ended:
             self.known[word.encode()] = self.known[word[:-1].encode()] + self.known[word[-1].encode()]
 
+    def _words(self, text: bytes) -> list[bytes]:
+        """Words in lower case, except those that may hold a special token, whose case counts."""
+        if b"<|" not in text:
+            return text.lower().split()
+        return [word if b"<|" in word else word.lower() for word in text.split()]
+
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text."""
-        split = [t.lower().split() for t in texts]
+        split = [self._words(text) for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         new = {w for words in split for w in words if w not in self.known}

@@ -35,12 +35,12 @@ LEAST_ASSIGNED, LEAST_ACCESS = 8, 16
 ASSIGNED_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
 # A name, a sign of assignment, and a quoted literal, a bare value or another name.
-# The bounds keep the search linear on long runs of letters.
+# A name is taken whole or not at all, which keeps the search linear on long runs of letters.
 STATEMENT = re.compile(
-    r"""(?<![\w.-])["']?([A-Za-z_][\w.-]{0,99})["']?[ \t]*(?::=|=>|[:=](?!=))[ \t]*"""
-    r"""(?:"([^"\n]{1,4096})"|'([^'\n]{1,4096})'|([^\s"',;{}()\[\]]+))"""
+    r"""(?<![\w.-])["']?([A-Za-z_][\w.-]*+)["']?[ \t]*(?::=|=>|[:=](?!=))[ \t]*"""
+    r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;{}()\[\]]+))"""
 )
-NAME = re.compile(r"[A-Za-z_][\w.-]{0,99}")
+NAME = re.compile(r"[A-Za-z_][\w.-]*")
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 # How much each part of a name hints at a secret.
 SENSITIVE = {

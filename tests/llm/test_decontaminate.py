@@ -43,15 +43,16 @@ ITEM = "Which of the following rivers flows through the old town of the capital
 def test_odd_rows(spark):
     rows = [
         (1, None), (2, ""), (3, ITEM), (3, ITEM), (4, "x " * 50_000 + ITEM.upper().replace(" ", "\n ")),
-        (None, ITEM.replace("rivers", "river")), (5, ITEM[:50]), (6, "short item"),
+        (None, ITEM.replace("rivers", "river")), (5, ITEM[:50]), (6, "A  SHORT item."), (7, "short items"),
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("item_id", F.lit("clash"))
     items = [(1, ITEM), (1, ITEM), (2, None), (3, "short item"), (4, ITEM.lower())]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = sorted((str(r.doc_id), r.item_id, r.edits) for r in find_leaks(docs, benchmark).collect())
-    assert found == sorted((d, i, e) for d, e in (("3", 0), ("3", 0), ("4", 0), ("None", 1)) for i in (1, 4))
+    long = [(d, i, e) for d, e in (("3", 0), ("3", 0), ("4", 0), ("None", 1)) for i in (1, 4)]
+    assert found == sorted([*long, ("6", 3, 0)])
     left = drop_leaks(docs, benchmark)
-    assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [1, 2, 5, 6]
+    assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [1, 2, 5, 7]
     assert drop_leaks(docs, benchmark.limit(0)).count() == len(rows)
     assert find_leaks(docs.limit(0), benchmark).count() == 0
 

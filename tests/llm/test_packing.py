@@ -27,7 +27,6 @@ def plain_ids(tokenizer, text):
 def check(pieces, docs, definition):
     """Every id lies in one piece, and every sequence has no gap; returns the share of padding."""
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
     wanted = defaultdict(int)
     for doc_id, text in docs:
         ids = plain_ids(tokenizer, text)
@@ -65,9 +64,8 @@ def test_plan_holds_exactly_the_items():
 
 def test_words_encode_like_whole_texts(definition):
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
     texts = [
-        "It's HERE, isn't it?  1234 a.b,c ... don't.", "é ́x Étude. İx ΣΑΣ.", "<|endoftext|> x", "a\x1cb\x85c\xa0d e.",
+        "It's HERE, isn't it?  1234 a.b,c ... don't.", "é ́x Étude. İx ΣΑΣ.", "<|endoftext|> x<|endoftext|>y <|ENDOFTEXT|> İ. İ,", "a\x1cb\x85c\xa0d e.",
         "한국어, \U0001f600. ª. 12. x1. ,, .", "", "\x00", "Word word, word. WORD,",
     ]
     encoder = WordEncoder(definition)
