@@ -52,9 +52,22 @@ def test_empty_table(spark):
     assert drop_exact_copies(docs).count() == 0
 
 
-def test_directory_splits_only_overfull_buckets():
-    assert grow_directory({0: 5, 1: 5, 4: 1}, 3, 6) == [0, 1, 2, 2, 3, 3, 3, 3]
-    assert grow_directory({}, 2, 6) == [0, 0, 0, 0]
+def test_colliding_digests_keep_texts_apart(spark):
+    """Every text gets one of two digests, so only the comparison of bytes can tell them apart."""
+    rows = [(i, "word " * (i % 7) + "x" * (i % 3)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    copies = find_copies(docs, bucket_keys=1, digest=lambda content: bytes([len(content) % 2]) * 32)
+    found = sorted((r.doc_id, r.keep_id, r.group_size) for r in copies.collect())
+    assert found == sorted(r[:3] for r in expected(rows))
+
+
+def test_directory_splits_only_overfull_buckets(spark):
+    """Keys by their leading three bits: five with 000, five with 001 and one with 100."""
+    keys = [(prefix << 61) + i for prefix, n in ((0, 5), (1, 5)) for i in range(n)] + [-(1 << 63)]
+    directory = grow_directory(spark.createDataFrame([(k,) for k in keys * 2], "key long"), 3, 6)
+    assert sorted(map(tuple, directory.collect())) == [(0, "000"), (1, "001"), (4, "1")]
+    one = grow_directory(spark.createDataFrame([(5,)], "key long"), 2, 6)
+    assert [tuple(r) for r in one.collect()] == [(0, "")]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01"])
