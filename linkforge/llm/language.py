@@ -11,7 +11,9 @@ stands.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from itertools import islice
 
 import numpy as np
@@ -23,19 +25,20 @@ from linkforge.llm.common import Numbers, columns_named, drop_named, identified,
 from linkforge.llm.recurrent import position_labels, train
 
 UNKNOWN = "und"
-# Training sample: documents per language, and words per document.
+# Training sample: documents per language, read whole.
 TRAINING_DOCS = 400
-TRAINING_WORDS = 200
 TRAINING_STEPS = 600
 BATCH_WORDS = 512
 HIDDEN = 8
-# Longer words are read in pieces of this many bytes.
-PIECE_BYTES = 32
+# Longer words are read in overlapping windows of this many bytes, and a position counts
+# in a window that shows it at least a quarter of that on both sides.
+WINDOW_BYTES = 64
 # Distinct words whose votes a task keeps.
 CACHED_WORDS = 300_000
 ROWS_AT_ONCE = 4096
-# A document below this probability has no language that can be told.
-LEAST_SCORE = 0.5
+# A document whose words are less clear than this has no language that can be told.  With four
+# languages, words that say nothing have 0.25; texts of some length in one of them have 0.38 or more.
+LEAST_CLEARNESS = 0.3
 
 _LETTER_BYTE = re.compile(rb"[A-Za-z\x80-\xff]")
 
@@ -45,62 +48,84 @@ def held_out() -> F.Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
-def _sample_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words at even distances over each whole text."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word with a letter stands in each whole text."""
     for batch in slices(batches):
-        picked = []
-        for text in text_bytes(batch.column("text")):
-            words = [w for w in text.split() if _LETTER_BYTE.search(w)]
-            picked.append(b" ".join(words[:: -(-len(words) // TRAINING_WORDS) or 1]))
-        yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(picked, pa.binary())], ["lang", "words"])
+        for lang, text in zip(batch.column("lang").to_pylist(), text_bytes(batch.column("text")), strict=True):
+            counts = Counter(w for w in text.split() if _LETTER_BYTE.search(w))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(counts), pa.string()), pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())],
+                ["lang", "word", "n"],
+            )
 
 
 def training_sample(docs: DataFrame) -> DataFrame:
-    """``lang, words`` of at most ``TRAINING_DOCS`` documents per language, chosen by hash."""
-    labelled = columns_named(docs, ["doc_id", "text", "lang"]).filter(~held_out() & F.col("lang").isNotNull())
-    order = Window.partitionBy("lang").orderBy("hash", "text_hash")
-    chosen = (
-        labelled.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash"), F.xxhash64("text").alias("text_hash"))
-        .withColumn("place", F.row_number().over(order))
-        .filter(F.col("place") <= TRAINING_DOCS)
-        .select("doc_id", "text_hash")
-        .distinct()
-    )
+    """``lang, word, n``: the words of at most ``TRAINING_DOCS`` documents per language, chosen by hash."""
+    chosen = columns_named(docs, ["doc_id", "text", "lang"]).filter(~held_out() & F.col("lang").isNotNull())
+    labelled = chosen
+    chosen = chosen.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash"), F.xxhash64("text").alias("text_hash"))
+    # The first of each part of a language go on, so that no task ranks all of its documents.
+    for parts in (["lang", F.pmod("hash", F.lit(64))], ["lang"]):
+        order = Window.partitionBy(*parts).orderBy("hash", "text_hash")
+        chosen = chosen.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= TRAINING_DOCS).drop("place")
+    chosen = chosen.select("doc_id", "text_hash").distinct()
     same = labelled["doc_id"].eqNullSafe(chosen["doc_id"]) & (F.xxhash64(labelled["text"]) == chosen["text_hash"])
     # At most TRAINING_DOCS rows of 16 bytes per language.
     texts = labelled.join(F.broadcast(chosen), same, "left_semi").select("text", "lang")
-    return texts.mapInArrow(_sample_words, "lang string, words binary")
+    words = texts.mapInArrow(_count_words, "lang string, word binary, n long")
+    return words.groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
-def _pieces(word: bytes) -> list[bytes]:
-    return [word[i : i + PIECE_BYTES] for i in range(0, len(word), PIECE_BYTES)]
+def windows(word: bytes) -> list[tuple[bytes, int, int]]:
+    """The word in parts of at most ``WINDOW_BYTES``, each with the range of its positions that count.
 
-
-def _as_rows(words: list[bytes], length: int) -> np.ndarray:
+    Every position of the word counts in exactly one part.
+    """
+    last = len(word) - WINDOW_BYTES
+    if last <= 0:
+        return [(word, 0, len(word))]
+    found, done = [], 0
+    for start in [*range(0, last, WINDOW_BYTES // 2), last]:
+        end = len(word) if start == last else start + WINDOW_BYTES * 3 // 4
+        found.append((word[start : start + WINDOW_BYTES], done - start, end - start))
+        done = end
+    return found
+
+
+def _as_rows(words: Sequence[bytes], length: int) -> np.ndarray:
     return np.frombuffer(b"".join(words), np.uint8).reshape(-1, length)
 
 
-def fit(sample: list[tuple[str, bytes]]) -> tuple[list[str], dict[str, np.ndarray]]:
-    """Languages and network weights from pairs of language and training words.
+def fit(sample: list[tuple[str, bytes, int]]) -> tuple[list[str], dict[str, np.ndarray]]:
+    """Languages and network weights from rows of language, training word and its count.
 
-    Languages weigh the same.  The result depends on the set of pairs alone, not
+    Languages weigh the same.  The result depends on the set of rows alone, not
     on their order.
     """
-    languages = sorted({lang for lang, _ in sample})
-    by_language = [[p for lang, words in sorted(sample) if lang == name for w in words.split() for p in _pieces(w)] for name in languages]
-    draw = np.random.default_rng(7)
-    lengths = sorted({len(p) for pieces in by_language for p in pieces})
-    table = {n: [[p for p in pieces if len(p) == n] for pieces in by_language] for n in lengths}
+    languages = sorted({lang for lang, _, _ in sample})
+    # By length and language: parts of words, and how often they and those before them stand in the sample.
+    table: dict[int, list[tuple[list[bytes], list[int]]]] = {}
+    for lang, word, n in sorted(sample):
+        for part, _, _ in windows(word):
+            parts, sums = table.setdefault(len(part), [([], []) for _ in languages])[languages.index(lang)]
+            parts.append(part)
+            sums.append(n + (sums[-1] if sums else 0))
+    lengths = sorted(table)
+    counts = np.array([[sums[-1] if sums else 0 for _, sums in table[n]] for n in lengths], float).reshape(len(lengths), len(languages))
     # A length comes up as often as its bytes do in the sample.
-    weight = np.array([sum(map(len, table[n])) * n for n in lengths], float)
+    weight = counts.sum(axis=1) * np.array(lengths, float) ** 2
+    share = counts / np.maximum(1, counts.sum(axis=0))
+    draw = np.random.default_rng(7)
 
     def batches() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for _ in range(TRAINING_STEPS if lengths else 0):
-            n = lengths[draw.choice(len(lengths), p=weight / weight.sum())]
-            share = [len(pieces) / max(1, len(whole)) for pieces, whole in zip(table[n], by_language, strict=True)]
-            labels = draw.choice(len(languages), BATCH_WORDS, p=np.array(share) / sum(share))
-            words = [table[n][k][draw.integers(len(table[n][k]))] for k in labels]
-            yield _as_rows(words, n), labels
+            place = draw.choice(len(lengths), p=weight / weight.sum())
+            labels = draw.choice(len(languages), BATCH_WORDS, p=share[place] / share[place].sum())
+            words = []
+            for k in labels:
+                parts, sums = table[lengths[place]][k]
+                words.append(parts[bisect_right(sums, int(draw.integers(sums[-1])))])
+            yield _as_rows(words, lengths[place]), labels
 
     return languages, train(batches(), max(1, len(languages)), HIDDEN)
 
@@ -108,20 +133,19 @@ def fit(sample: list[tuple[str, bytes]]) -> tuple[list[str], dict[str, np.ndarra
 def word_votes(weights: dict[str, np.ndarray], words: list[bytes]) -> np.ndarray:
     """Mean log-probabilities over the positions of each word; 0 for words without a letter."""
     votes = np.zeros((len(words), len(weights["bias"])), np.float32)
-    pieces: dict[int, tuple[list[bytes], list[int]]] = {}
+    by_length: dict[int, list[tuple[bytes, int, int, int]]] = {}
     for place, word in enumerate(words):
-        for piece in [word] if len(word) <= PIECE_BYTES else _pieces(word):
-            same, places = pieces.setdefault(len(piece), ([], []))
-            same.append(piece)
-            places.append(place)
-    for length, (same, places) in pieces.items():
-        data, owners = _as_rows(same, length), np.array(places)
-        for at in range(0, len(data), ROWS_AT_ONCE):
-            part, own = data[at : at + ROWS_AT_ONCE], owners[at : at + ROWS_AT_ONCE]
-            np.add.at(votes, own, position_labels(weights, part).sum(axis=0))
-    votes /= np.array([len(w) for w in words], np.float32)[:, None]
-    votes[[_LETTER_BYTE.search(w) is None for w in words]] = 0
-    return votes
+        if _LETTER_BYTE.search(word):
+            for part, first, end in windows(word):
+                by_length.setdefault(len(part), []).append((part, first, end, place))
+    for length, rows in by_length.items():
+        positions = np.arange(length)[:, None]
+        for at in range(0, len(rows), ROWS_AT_ONCE):
+            parts, first, end, places = zip(*rows[at : at + ROWS_AT_ONCE], strict=True)
+            counted = (positions >= np.array(first)) & (positions < np.array(end))
+            logs = position_labels(weights, _as_rows(parts, length))
+            np.add.at(votes, np.array(places), np.einsum("trk,tr->rk", logs, counted.astype(np.float32)))
+    return votes / np.array([max(1, len(w)) for w in words], np.float32)[:, None]
 
 
 class Identifier:
@@ -135,8 +159,12 @@ class Identifier:
         self.places = Numbers()
         self.votes = np.zeros((0, len(self.weights["bias"])), np.float32)
 
-    def predict(self, texts: list[bytes]) -> list[tuple[str, float]]:
-        """Language and probability of each text; ``und`` and 0 for one without a letter."""
+    def predict(self, texts: list[bytes]) -> list[tuple[str, float, float]]:
+        """Language, probability and clearness of each text; ``und`` and 0 for one without a letter.
+
+        The clearness is the mean probability that the words by themselves give to the
+        language, so it doesn't rise with the length of the text.
+        """
         if len(self.places) > CACHED_WORDS:
             self.forget()
         places, known = self.places, len(self.places)
@@ -146,12 +174,14 @@ class Identifier:
         result = []
         for text, words in zip(texts, found, strict=True):
             if not self.languages or not any(map(str.isalpha, text.decode())):
-                result.append((UNKNOWN, 0.0))
+                result.append((UNKNOWN, 0.0, 0.0))
                 continue
-            total = self.votes[words].sum(axis=0, dtype=np.float64)
+            votes = self.votes[words]
+            total = votes.sum(axis=0, dtype=np.float64)
             chances = np.exp(total - total.max())
             best = int(chances.argmax())
-            result.append((self.languages[best], float(chances[best] / chances.sum())))
+            clear = float(np.exp(votes[votes.any(axis=1), best]).mean()) if votes.any() else 1.0
+            result.append((self.languages[best], float(chances[best] / chances.sum()), clear))
         return result
 
 
@@ -160,29 +190,30 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
     Learns from the languages of the labelled documents that are not held out
     (see ``held_out``), from a sample bounded by ``TRAINING_DOCS``.  Returns for
-    every row ``doc_id, held_out, lang_pred, score, text_hash``.  A text that is
+    every row ``doc_id, held_out, lang_pred, score, clearness, text_hash``.  A text that is
     null or has no letter gets ``und`` with score 0, as do all texts if no document
     is labelled.
     """
-    languages, weights = fit([(r["lang"], bytes(r["words"])) for r in training_sample(docs).toLocalIterator()])
+    languages, weights = fit([(r["lang"], bytes(r["word"]), r["n"]) for r in training_sample(docs).toLocalIterator()])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         identifier = Identifier(languages, weights)
         for batch in slices(batches):
             found = identifier.predict(text_bytes(batch.column("text")))
-            names, scores = pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())
+            kinds = (pa.string(), pa.float64(), pa.float64())
+            columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_hash"), names, scores],
-                ["doc_id", "text_hash", "lang_pred", "score"],
+                [batch.column("doc_id"), batch.column("text_hash"), *columns],
+                ["doc_id", "text_hash", "lang_pred", "score", "clearness"],
             )
 
-    found = identified(docs).mapInArrow(predict, "doc_id long, text_hash long, lang_pred string, score double")
-    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "text_hash")
+    found = identified(docs).mapInArrow(predict, "doc_id long, text_hash long, lang_pred string, score double, clearness double")
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "clearness", "text_hash")
 
 
-def keep_identified(docs: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
+def keep_identified(docs: DataFrame, least_clearness: float = LEAST_CLEARNESS) -> DataFrame:
     """The documents whose language can be told, with all their columns."""
-    told = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)
+    told = (F.col("lang_pred") != UNKNOWN) & (F.col("clearness") >= least_clearness)
     return drop_named(docs, identify_languages(docs).filter(~told), "untold-languages")
 
 

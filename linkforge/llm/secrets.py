@@ -2,7 +2,7 @@
 
 Beside the fixed patterns, a text is read as source or configuration: names with
 the literals assigned to them.  A name that is assigned another name takes over its
-literal.  A literal counts as a secret if the name it reaches is a sensitive one
+literal, also if that is only assigned further down.  A literal counts as a secret if the name it reaches is a sensitive one
 and the literal looks like a value that somebody generated.
 """
 
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from linkforge.llm.common import columns_named, read_table, slices
 
 Span = tuple[int, int, int]
+Extent = tuple[int, int]
 
 KINDS = ["assign", "access", "hex", "named"]
 ASSIGN, ACCESS, HEX, NAMED = range(4)
@@ -34,12 +35,16 @@ LEAST_ASSIGNED, LEAST_ACCESS = 8, 16
 # Any of these in lower case must stand in a text that has an assignment pattern.
 ASSIGNED_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
-# A name, a sign of assignment, and a quoted literal, a bare value or another name.
+# A name, a sign of assignment, and a literal in three quotes, a key in PEM form, a quoted
+# literal, a bare value or another name.
 # A name is taken whole or not at all, which keeps the search linear on long runs of letters.
 STATEMENT = re.compile(
     r"""(?<![\w.-])["']?([A-Za-z_][\w.-]*+)["']?[ \t]*(?::=|=>|[:=](?!=))[ \t]*"""
-    r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;{}()\[\]]+))"""
+    r"""(?:\"{3}((?s:.*?))\"{3}|'{3}((?s:.*?))'{3}|(?:["']|\|[+-]?\s*+)?(-----BEGIN [A-Z ]+-----[^-]+-----END [A-Z ]+-----)"""
+    r"""|"([^"\n]+)"|'([^'\n]+)'|([^\s"',;{}()\[\]]+))"""
 )
+BARE = 7
+PEM_LINE = re.compile(r"-----[A-Z ]+-----")
 NAME = re.compile(r"[A-Za-z_][\w.-]*")
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 # How much each part of a name hints at a secret.
@@ -68,7 +73,11 @@ def name_score(name: str) -> float:
 
 
 def literal_score(literal: str) -> float:
-    """From 0 for plain words to about 1 for generated values: bits per character and mixed signs."""
+    """From 0 for plain words to about 1 for generated values: bits per character and mixed signs.
+
+    Line breaks with the white space around them, and the first and last line of PEM, don't count.
+    """
+    literal = "".join(map(str.strip, PEM_LINE.sub("", literal).splitlines()))
     if len(literal) < LEAST_LITERAL or re.search(r"\s|^https?:|^\$|^<", literal):
         return 0.0
     size = len(literal)
@@ -81,16 +90,27 @@ def named_spans(text: str) -> list[Span]:
     """Literals that reach a sensitive name, directly or through other names."""
     if "=" not in text and ":" not in text:
         return []
-    # The literals that a name stands for, by the last assignment so far.
-    literals: dict[str, tuple[int, int]] = {}
+    # Each name with the span of its value, and the value if it may be a name itself.
+    statements = [
+        (m[1], m.span(m.lastindex), m[BARE] if m.lastindex == BARE and NAME.fullmatch(m[BARE]) else None)
+        for m in STATEMENT.finditer(text)
+    ]
+    first = {name: (span, source) for name, span, source in reversed(statements)}
+    # The literal that a name stands for: by the last assignment so far, or by the first one further down.
+    literals: dict[str, Extent] = {}
+    ahead: dict[str, Extent] = {}
     found = set()
-    for m in STATEMENT.finditer(text):
-        group = m.lastindex
-        span = m.span(group)
-        if group == 4 and NAME.fullmatch(m[4]) and m[4] in literals:
-            span = literals[m[4]]
-        literals[m[1]] = span
-        if (hint := name_score(m[1])) and hint + literal_score(text[span[0] : span[1]]) >= LEAST_SCORE + 0.5:
+    for name, span, source in statements:
+        passed = set()
+        while source is not None and source not in passed:
+            if source in literals or source in ahead:
+                span, source = literals.get(source) or ahead[source], None
+            else:
+                passed.add(source)
+                span, source = first.get(source, (span, None))
+        ahead.update(dict.fromkeys(passed, span))
+        literals[name] = span
+        if (hint := name_score(name)) and hint + literal_score(text[span[0] : span[1]]) >= LEAST_SCORE + 0.5:
             found.add((span[0], NAMED, span[1]))
     return list(found)
 

@@ -62,10 +62,9 @@ def url_tokens(url: F.Column, host: F.Column, path: F.Column) -> F.Column:
 def mine_rules(pages: DataFrame, labels: DataFrame) -> DataFrame:
     """Combinations of tokens that stand for toxic pages: ``tokens, confidence, support``.
 
-    ``pages`` has ``page_id`` and ``tokens``; ``labels`` has ``doc_id``, the page, and
-    ``toxic``.  A page counts as toxic if any of its labels says so.
+    ``pages`` has ``page_id`` and ``tokens``; ``labels`` has ``page_id`` and ``toxic``.  A page counts as toxic if any of its labels says so.
     """
-    labelled = labels.filter("toxic is not null").groupBy(F.col("doc_id").alias("page_id")).agg(F.max("toxic").alias("toxic"))
+    labelled = labels.filter("toxic is not null").groupBy("page_id").agg(F.max("toxic").alias("toxic"))
     baskets = pages.join(written(labelled, "page-labels"), "page_id").select(
         F.when(F.col("toxic") == 1, F.array_append("tokens", TOXIC)).otherwise(F.col("tokens")).alias("items")
     )
@@ -104,7 +103,7 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str] = STAT
     parsed = columns_named(pages, ["page_id", "url"]).withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     parsed = parsed.withColumn("rule", fitting_rule(rules))
     tokens = parsed.withColumn("tokens", url_tokens(F.col("url"), F.col("host"), F.col("path")))
-    mined = mine_rules(tokens.select("page_id", "tokens"), columns_named(labels, ["doc_id", "toxic"]))
+    mined = mine_rules(tokens.select("page_id", "tokens"), columns_named(labels, ["page_id", "toxic"]))
     blocked = written(blocked_urls(tokens.filter("rule is null"), mined), "blocked-urls").withColumn("blocked", F.lit(True))
     verdicts = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]) if rules else F.create_map().cast("map<string,string>")
     mined_verdict = F.when(F.col("blocked"), "block").otherwise("allow")
@@ -113,6 +112,17 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str] = STAT
     )
 
 
+def page_labels(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """``page_id, toxic`` of the pages whose document has a label.
+
+    The number that ends a URL's path names the document the page shows.
+    """
+    document = F.expr("try_cast(regexp_extract(path, '/([0-9]+)$', 1) as long)")
+    shown = columns_named(pages, ["page_id", "url"]).select("page_id", url_path(F.col("url")).alias("path"))
+    return shown.select("page_id", document.alias("doc_id")).join(columns_named(labels, ["doc_id", "toxic"]), "doc_id").drop("doc_id")
+
+
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Verdicts on the URLs of all ``pages``, with rules mined from ``labels``."""
-    return judge_urls(read_table(spark, tables_dir, "pages"), read_table(spark, tables_dir, "labels"))
+    """Verdicts on the URLs of all ``pages``, with rules mined from the ``labels`` of the documents they show."""
+    pages = read_table(spark, tables_dir, "pages")
+    return judge_urls(pages, page_labels(pages, read_table(spark, tables_dir, "labels")))

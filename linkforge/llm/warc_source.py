@@ -39,9 +39,23 @@ class Files(InputPartition):
         self.paths = paths
 
 
+# Names that Hadoop has for stores, and what Arrow calls them.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
+
+
+def arrow_uri(path: str) -> str:
+    """The path as Arrow takes it, from one as Spark lists it."""
+    scheme, mark, rest = path.partition("://")
+    if not mark:
+        return path.removeprefix("file:")
+    if scheme in ("wasb", "wasbs"):
+        rest = rest.replace(".blob.", ".dfs.", 1)
+    return f"{ARROW_SCHEMES.get(scheme, scheme)}://{rest}"
+
+
 def open_archive(path: str) -> io.BufferedReader:
     """A file of any store that Arrow knows, unpacked if its name ends in ``.gz``."""
-    store, inside = FileSystem.from_uri(path if "://" in path else path.removeprefix("file:"))
+    store, inside = FileSystem.from_uri(arrow_uri(path))
     raw = io.BufferedReader(store.open_input_file(inside), 1 << 20)
     return gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw
 

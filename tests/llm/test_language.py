@@ -5,8 +5,15 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from linkforge.llm.language import document_languages, identify_languages, keep_identified
-from linkforge.llm.recurrent import gradients, new_parameters
+from linkforge.llm.language import (
+    WINDOW_BYTES,
+    document_languages,
+    identify_languages,
+    keep_identified,
+    windows,
+    word_votes,
+)
+from linkforge.llm.recurrent import gradients, new_parameters, position_labels
 
 
 def test_gradients_match_differences():
@@ -25,6 +32,43 @@ def test_gradients_match_differences():
             assert abs((up - down) / (2 * step) - found[name][place]) < 1e-4, name
 
 
+def plain_labels(weights, word):
+    """Log-probabilities of one word's positions, computed value by value."""
+    def sigmoid(x):
+        return 1 / (1 + np.exp(-x))
+
+    states = {}
+    for name, order in (("forward", range(len(word))), ("backward", reversed(range(len(word))))):
+        state = np.zeros(len(weights[f"{name}_state"]))
+        n = len(state)
+        for t in order:
+            given, past = weights[f"{name}_input"][word[t]], state @ weights[f"{name}_state"]
+            update, reset = sigmoid(given[:n] + past[:n]), sigmoid(given[n : 2 * n] + past[n : 2 * n])
+            state = update * state + (1 - update) * np.tanh(given[2 * n :] + reset * past[2 * n :])
+            states[name, t] = state
+    found = []
+    for t in range(len(word)):
+        x = np.concatenate([states["forward", t], states["backward", t]]) @ weights["output"] + weights["bias"]
+        found.append(x - np.log(np.exp(x).sum()))
+    return np.array(found)
+
+
+def test_reading_matches_plain_network():
+    weights = new_parameters(3, 4, 1)
+    words = [b"house", b"mouse", "é".encode() * 3, b"1234", b"a"]
+    wanted = [plain_labels(weights, w).mean(axis=0) * (w != b"1234") for w in words]
+    assert np.allclose(word_votes(weights, words), wanted, atol=1e-5)
+    assert np.allclose(position_labels(weights, np.frombuffer(b"house", np.uint8)[None])[:, 0], plain_labels(weights, b"house"), atol=1e-5)
+
+
+def test_long_words_are_read_as_a_whole():
+    for size in (1, WINDOW_BYTES - 1, WINDOW_BYTES, WINDOW_BYTES + 1, 97, 1000):
+        word = bytes(97 + i * i % 26 for i in range(size))
+        assert b"".join(part[first:end] for part, first, end in windows(word)) == word
+    weights = new_parameters(3, 4, 1)
+    assert np.allclose(word_votes(weights, [word]), plain_labels(weights, word).mean(axis=0), atol=1e-3)
+
+
 def test_held_out_accuracy(spark, data_root):
     tables = f"{data_root}/sf0.01"
     truth = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang")
@@ -56,3 +100,17 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert [(r.lang_pred, r.score) for r in identify_languages(docs).collect()] == [("und", 0.0)]
     assert identify_languages(docs.limit(0)).count() == 0
+
+
+def test_long_texts_in_other_languages_go(spark, data_root):
+    """However long a text is, it stays only if its words look like a learnt language."""
+    known = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    other = [
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.",
+        "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+    ]
+    rows = [(-i - 1, f"{text} " * 200, None) for i, text in enumerate(other)]
+    left = keep_identified(known.union(spark.createDataFrame(rows, known.schema)))
+    assert left.filter("doc_id < 0").count() == 0
+    worded = known.filter(F.size(F.split("text", r"\s+")) >= 20)
+    assert left.join(worded, "doc_id", "left_semi").count() == worded.count()

@@ -7,7 +7,15 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from linkforge.llm.url_rules import LEAST_CONFIDENCE, LEAST_PAGES, LEAST_SUPPORT, STATED_RULES, judge_urls, page_verdicts
+from linkforge.llm.url_rules import (
+    LEAST_CONFIDENCE,
+    LEAST_PAGES,
+    LEAST_SUPPORT,
+    STATED_RULES,
+    judge_urls,
+    page_labels,
+    page_verdicts,
+)
 
 
 def plain_parts(url):
@@ -74,7 +82,7 @@ def test_odd_rows(spark):
     pages += [(100 + i, f"http://{'bad' if i % 2 else 'good'}.example/{'x' if i % 3 else 'y'}/{'l' * 5000}") for i in range(60)]
     labels = [(100 + i, int(i % 2 == 1 and i % 3 > 0)) for i in range(50)] + [(100, None), (None, 1), (5000, 1)]
     table = spark.createDataFrame(pages, "page_id long, url string").withColumn("host", F.lit("clash"))
-    marks = spark.createDataFrame(labels, "doc_id long, toxic long")
+    marks = spark.createDataFrame(labels, "page_id long, toxic long")
     found = sorted((tuple(r) for r in judge_urls(table, marks).collect()), key=str)
     assert found == expected(pages, labels)
     assert any(r[3] is None and r[4] == "block" for r in found)
@@ -82,8 +90,18 @@ def test_odd_rows(spark):
     assert judge_urls(table.limit(0), marks).count() == 0
 
 
+def test_labels_belong_to_the_document_that_a_url_names(spark):
+    pages = [(1, "http://a.example/en/7?x=1"), (2, "http://a.example/en/1"), (3, "http://a.example/7/en"), (4, None), (7, "u://h/99999999999999999999")]
+    table = spark.createDataFrame(pages, "page_id long, url string")
+    labels = spark.createDataFrame([(7, 1), (2, 1), (1, None)], "doc_id long, toxic long")
+    assert sorted(map(tuple, page_labels(table, labels).collect())) == [(1, 1), (2, None)]
+
+
 def test_whole_table(spark, data_root):
     tables = f"{data_root}/sf0.01"
     pages = [tuple(r) for r in spark.read.parquet(f"{tables}/pages.parquet").select("page_id", "url").collect()]
-    labels = [tuple(r) for r in spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "toxic").collect()]
+    toxic = {r.doc_id: r.toxic for r in spark.read.parquet(f"{tables}/labels.parquet").collect()}
+    shown = [(p, re.search("/([0-9]+)$", plain_parts(url)[1])) for p, url in pages]
+    labels = [(p, toxic[int(m[1])]) for p, m in shown if m and int(m[1]) in toxic]
+    assert len(labels) > 10
     assert sorted((tuple(r) for r in page_verdicts(spark, tables).collect()), key=str) == expected(pages, labels)

@@ -7,7 +7,7 @@ import io
 
 from pyspark.sql import functions as F
 
-from linkforge.llm.warc_source import read_records
+from linkforge.llm.warc_source import arrow_uri, read_records
 from linkforge.llm.web_archive import archived_pages, read_archives, write_archives
 
 
@@ -42,6 +42,16 @@ def test_odd_rows(spark, tmp_path):
     assert read_archives(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_paths_of_stores():
+    for path, wanted in {
+        "s3a://bucket/a b.gz": "s3://bucket/a b.gz",
+        "wasbs://box@account.blob.core.windows.net/a": "abfss://box@account.dfs.core.windows.net/a",
+        "hdfs://name:8020/a": "hdfs://name:8020/a",
+        "file:/tmp/a": "/tmp/a",
+    }.items():
+        assert arrow_uri(path) == wanted
+
+
 def test_unwanted_payloads_are_skipped():
     record = b"WARC/1.1\r\nWARC-Type: %s\r\nContent-Length: 4\r\n\r\nabcd\r\n\r\n"
     stream = io.BytesIO(record % b"request" + record % b"metadata")
