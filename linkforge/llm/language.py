@@ -37,8 +37,9 @@ WINDOW_BYTES = 64
 CACHED_WORDS = 300_000
 ROWS_AT_ONCE = 4096
 # A document whose words are less clear than this has no language that can be told.  With four
-# languages, words that say nothing have 0.25; texts of some length in one of them have 0.38 or more.
-LEAST_CLEARNESS = 0.3
+# languages, words that say nothing have 0.25.  Held-out texts of some length have 0.39 or more, those
+# in other languages mostly 0.2 to 0.4; close relatives of a learnt language can pass.
+LEAST_CLEARNESS = 0.38
 
 _LETTER_BYTE = re.compile(rb"[A-Za-z\x80-\xff]")
 

@@ -108,6 +108,7 @@ def test_long_texts_in_other_languages_go(spark, data_root):
     other = [
         "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.",
         "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+        "Minden emberi lény szabadon születik és egyenlő méltósága és joga van.",
     ]
     rows = [(-i - 1, f"{text} " * 200, None) for i, text in enumerate(other)]
     left = keep_identified(known.union(spark.createDataFrame(rows, known.schema)))
