@@ -40,6 +40,8 @@ ROWS_AT_ONCE = 4096
 # languages, words that say nothing have 0.25.  Held-out texts of some length have 0.39 or more, those
 # in other languages mostly 0.2 to 0.4; close relatives of a learnt language can pass.
 LEAST_CLEARNESS = 0.38
+# Fully clear words counted beside those of a text, so that a few odd words don't reject it.
+CLEAR_WORDS = 5
 
 _LETTER_BYTE = re.compile(rb"[A-Za-z\x80-\xff]")
 
@@ -181,7 +183,8 @@ class Identifier:
             total = votes.sum(axis=0, dtype=np.float64)
             chances = np.exp(total - total.max())
             best = int(chances.argmax())
-            clear = float(np.exp(votes[votes.any(axis=1), best]).mean()) if votes.any() else 1.0
+            own = np.exp(votes[votes.any(axis=1), best])
+            clear = float((own.sum() + CLEAR_WORDS) / (len(own) + CLEAR_WORDS))
             result.append((self.languages[best], float(chances[best] / chances.sum()), clear))
         return result
 
