@@ -41,12 +41,14 @@ def allocate_codes(
     seed: int = 0,
     max_attempts: int = 8,
     day: str | None = None,
+    own_code: str | None = None,
 ) -> DataFrame:
     """Codes unique ignoring case against the registry and within the batch.
 
     ``pending`` has one row per ``url_key`` with ``ts`` and ``request_id``; any other
     columns ride along.  ``code_length`` may name a column, too.  ``day`` names the column of the day that a key belongs to;
-    without it all belong to one.  Returns every pending key with ``short_link_ID``
+    without it all belong to one.  ``own_code`` names a column of codes that keys propose
+    first, in place of their hash code for attempt 0.  Returns every pending key with ``short_link_ID``
     and ``attempt``, both NULL for a key that lost all attempts.
     """
     payload = [c for c in pending.columns if c not in ("short_link_ID", "attempt")]
@@ -57,7 +59,11 @@ def allocate_codes(
     given_up: list[DataFrame] = []
     moved: list[DataFrame] = []
     while True:
-        proposals = generate_codes(current, code_length, seed, F.col("attempt")).withColumns(
+        proposals = generate_codes(current, code_length, seed, F.col("attempt"))
+        if own_code:
+            first = F.when(F.col("attempt") == 0, F.col(own_code))
+            proposals = proposals.withColumn("short_link_ID", F.coalesce(first, "short_link_ID"))
+        proposals = proposals.withColumns(
             {"code_key": F.lower("short_link_ID"), "is_new": F.lit(True)}
         )
         wanted = proposals.select("code_key").distinct()

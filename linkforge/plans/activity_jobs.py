@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linkforge.functions.access_log import parse_line
 from linkforge.functions.times import day_of
 from linkforge.functions.urls import is_ipv4, target_host
+from linkforge.operators.networks import link_networks
 from linkforge.operators.resolution import classify_requests, code_index, resolve_requests
 from linkforge.operators.timelines import as_of_join, fullest_span, periods, running_peak
 from linkforge.plans import tables
@@ -184,3 +185,9 @@ def lost_visits(requests: DataFrame, links: DataFrame, lookups: DataFrame) -> Da
 def redirects_to_dead_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links that sent visitors to a host that no longer resolved, to decide which to repair first."""
     return lost_visits(tables.requests(spark, tables_dir), tables.links(spark, tables_dir), tables.host_lookups(spark, tables_dir))
+
+
+def host_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Target hosts grouped by shared addresses, to uncover the networks behind spam links."""
+    answers = tables.hosts(spark, tables_dir).select("host", "ip").union(tables.host_lookups(spark, tables_dir).select("host", "ip"))
+    return link_networks(answers, tables.links(spark, tables_dir))

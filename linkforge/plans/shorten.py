@@ -54,16 +54,19 @@ def shorten(
     max_attempts: int = 8,
     base_url: str = DEFAULT_BASE_URL,
     deduplicate: bool = True,
+    aliases: DataFrame | None = None,
 ) -> ShortenResult:
     """Judge every submission and allocate codes for new URL keys.
 
-    ``links`` is the registry as this batch sees it.  The per-request table is
+    ``links`` is the registry as this batch sees it.  ``aliases`` are rows that left it: they
+    match no URL, but their codes and entries aren't given out again.  The per-request table is
     checkpointed once: it feeds both the new-key selection (and so every
     allocation round) and the outcomes.
     """
     subs = distinct_requests(submissions) if deduplicate else submissions
     judged = pre_registry_status(subs, links, reduce_hosts(hosts)).checkpoint()
-    allocated = allocate_codes(select_new(judged), links, code_length, seed, max_attempts)
+    held = links if aliases is None else links.unionByName(aliases)
+    allocated = allocate_codes(select_new(judged), held, code_length, seed, max_attempts)
     codes = allocated.select(
         "url_key", F.col("short_link_ID").alias("new_code"), F.col("request_id").alias("creator")
     )
@@ -83,7 +86,7 @@ def shorten(
         "short_url", F.when(F.col("short_link_ID").isNotNull(), F.concat(F.lit(base_url), F.col("short_link_ID")))
     )
     won = allocated.filter(F.col("short_link_ID").isNotNull())
-    numbered = assign_entries(won, max_entry(links))
+    numbered = assign_entries(won, max_entry(held))
     new_links = numbered.select(
         "entry", "long_link", "short_link_ID", "op_time", F.col("ip").alias("entry_source_ip")
     ).select(*[F.col(f.name).cast(f.dataType) for f in schemas.LINKS.fields])
