@@ -11,12 +11,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkforge.llm.common import read_table, written
+from linkforge.llm.common import read_table
 from linkforge.llm.decontaminate import drop_leaks
 from linkforge.llm.exact_copies import drop_exact_copies
 from linkforge.llm.language import keep_identified
 from linkforge.llm.packing import pack, read_tokenizer
 from linkforge.llm.simhash import drop_near_copies
+from linkforge.session import written
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkforge.llm.common import Numbers, columns_named, read_table, slices, text_bytes, written
+from linkforge.llm.common import Numbers, columns_named, read_table, slices, text_bytes
+from linkforge.session import written
 
 # Words of the longest phrases.
 LONGEST = 5

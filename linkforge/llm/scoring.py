@@ -25,8 +25,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkforge.llm.common import Numbers, columns_named, read_table, slices, text_bytes, written
+from linkforge.llm.common import Numbers, columns_named, read_table, slices, text_bytes
 from linkforge.llm.context_tree import Estimate, log_chances, meet, sum_up, weigh, weigh_tree
+from linkforge.session import written
 
 # Bytes of the longest contexts.
 DEPTH = 5

@@ -24,8 +24,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkforge.llm.common import identified, keep_chosen, read_table, slices, text_bytes, written
-from linkforge.llm.components import connected_components
+from linkforge.llm.common import identified, keep_chosen, read_table, slices, text_bytes
+from linkforge.operators.components import connected_components
+from linkforge.session import written
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2

@@ -13,7 +13,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkforge.llm.common import columns_named, read_table, written
+from linkforge.llm.common import columns_named, read_table
+from linkforge.session import written
 
 # Rules as host and path, with the verdict.
 STATED_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}

@@ -7,9 +7,9 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkforge.llm.common import columns_named, read_table, written
+from linkforge.llm.common import columns_named, read_table
 from linkforge.llm.warc_source import SCHEMA, WarcSource
-from linkforge.session import run_dir
+from linkforge.session import run_dir, written
 
 # Smaller payloads are stored again each time.
 LEAST_REVISIT_BYTES = 1000
