@@ -133,9 +133,10 @@ def run_resolve_stream_live(stream: DataFrame, registry: Registry, sink: str, ch
     require_own_sink(stream.sparkSession, sink, checkpoint)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        fresh = unseen(batch, sink, epoch_id)
-        resolved = resolve_requests(fresh, registry.read()).filter(F.col("route") != "create")
-        write_outcomes(resolved.select(*[f.name for f in RESOLVE_OUTCOMES.fields], "day"), sink, epoch_id)
+        resolved = resolve_requests(batch, registry.read()).filter(F.col("route") != "create")
+        # Resolved first: ``unseen`` deals the rows out by request, so that no writer gets all those of a popular code.
+        fresh = unseen(resolved.select("request_id", "ts", "status", "location"), sink, epoch_id)
+        write_outcomes(fresh.select(*[f.name for f in RESOLVE_OUTCOMES.fields], "day"), sink, epoch_id)
 
     _run(stream.writeStream.foreachBatch(process), checkpoint)
 

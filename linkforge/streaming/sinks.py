@@ -40,7 +40,8 @@ def require_own_sink(spark: SparkSession, sink_path: str, checkpoint: str) -> No
 def unseen(batch: DataFrame, sink_path: str, epoch_id: int, key: str = "request_id") -> DataFrame:
     """Rows of ``batch`` (one per key) whose key no earlier micro-batch wrote."""
     spark = batch.sparkSession
-    rows = batch.dropDuplicates([key]).withColumn("day", day_of("ts"))
+    # Dealt out first: copies are few, so looking for them in each part of the input would only sort it once more.
+    rows = batch.repartition(key).dropDuplicates([key]).withColumn("day", day_of("ts"))
     earlier = _written_before(spark, sink_path, epoch_id)
     days = [r[0] for r in rows.select("day").distinct().collect()] if earlier else []
     if not days:

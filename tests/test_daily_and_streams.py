@@ -200,6 +200,33 @@ def test_live_registry_stream_sees_codes_appended_between_micro_batches(spark):
     }
 
 
+def test_live_stream_deals_a_popular_code_to_several_writers(spark):
+    from linkforge.streaming.jobs import run_resolve_stream_live
+
+    base = tempfile.mkdtemp(prefix="popular-")
+    spark.createDataFrame([(1, "a.example.com/x", "aaaaaa", T0, "192.0.2.1")], schemas.LINKS).write.parquet(f"{base}/links.parquet")
+    registry = Registry(spark, f"{base}/registry", base=[f"{base}/links.parquet"])
+    spark.createDataFrame([(i, T0, "aaaaaa", True) for i in range(400)], schemas.REQUESTS).write.parquet(f"{base}/src/a.parquet")
+    stream = spark.readStream.schema(schemas.REQUESTS).parquet(f"{base}/src/*.parquet")
+    # As with a registry too large to broadcast and partitions too large to combine.
+    large = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {k: spark.conf.get(k, None) for k in large}
+    for k, v in large.items():
+        spark.conf.set(k, v)
+    try:
+        run_resolve_stream_live(stream, registry, f"{base}/out", f"{base}/ckpt")
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    out = spark.read.parquet(f"{base}/out")
+    assert out.filter("status = 'found'").count() == 400
+    assert max(r["count"] for r in out.groupBy(F.input_file_name()).count().collect()) < 200
+
+
 def test_windowed_counts_keep_late_rows_and_count_repeats_once(spark):
     from linkforge.streaming.jobs import hourly_route_counts, read_hourly_counts, run_count_stream
 
