@@ -4,10 +4,11 @@ A lookup is found only when exactly one registry row carries its code
 (ignoring letter case by default).  The registry is first reduced to one row
 per code key with its row count, so the join can never multiply requests and
 the key is unique on the registry side.  Requests that are not lookups never
-enter the join.  The most popular code takes about a tenth of all requests;
-its join partition is split by AQE's skew handling, and aggregating reports
-count requests per code before joining, so the hot key is absorbed by the
-map-side partial aggregation.
+enter the join.  The most popular code takes about a tenth of all requests.
+Joins therefore hash the registry side, whose keys are spread evenly, and
+stream the requests past it unsorted, so a popular code needs no memory; AQE
+splits its join partition.  Aggregating reports count requests per code before
+joining, so the hot key is absorbed by the map-side partial aggregation.
 """
 
 from __future__ import annotations
@@ -65,7 +66,7 @@ def resolve_codes(lookups: DataFrame, links: DataFrame, case_sensitive: bool = F
     code = lookup_key("code", case_sensitive)
     keyed = lookups.withColumns({"code_key": code, "_match": match_key(code)})
     index = index.withColumn("_match", match_key(F.col("code_key"))).drop("code_key")
-    joined = keyed.join(index, "_match", "left").drop("_match")
+    joined = keyed.join(index.hint("shuffle_hash"), "_match", "left").drop("_match")
     found = F.coalesce(F.col("n_rows") == 1, F.lit(False))
     return (
         joined.withColumn("status", F.when(found, F.lit("found")).otherwise(F.lit("not_found")))
@@ -118,7 +119,7 @@ def resolve_requests(
     is_lookup = F.col("route") == "lookup"
     code = lookup_key("code", case_sensitive)
     keyed = classified.withColumns({"code_key": code, "_match": spread_key(code, is_lookup, F.col("request_id"))})
-    joined = keyed.join(index, "_match", "left").drop("_match")
+    joined = keyed.join(index.hint("shuffle_hash"), "_match", "left").drop("_match")
     found = is_lookup & F.coalesce(F.col("n_rows") == 1, F.lit(False))
     status = F.when(~is_lookup, F.col("route")).when(found, F.lit("found")).otherwise(F.lit("not_found"))
     return (
@@ -161,7 +162,7 @@ def resolve_as_of(requests: DataFrame, links: DataFrame, code_length: int = 6) -
     """Resolve lookups against the registry as it stood at each request's ``ts``."""
     classified = classify_requests(requests, code_length).filter(F.col("route") == "lookup")
     index = as_of_index(links).withColumn("_match", match_key(F.col("code_key")))
-    joined = classified.withColumn("_match", match_key(F.lower("code"))).join(index, "_match", "left")
+    joined = classified.withColumn("_match", match_key(F.lower("code"))).join(index.hint("shuffle_hash"), "_match", "left")
     found = F.coalesce(
         (F.col("op_time") <= F.col("ts")) & (F.col("second_time").isNull() | (F.col("ts") < F.col("second_time"))),
         F.lit(False),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkforge import schemas
 from linkforge.operators.hosts import attach_ip
-from linkforge.operators.resolution import resolve_codes, resolve_requests
+from linkforge.operators.resolution import resolve_as_of, resolve_codes, resolve_requests
 from linkforge.operators.submissions import match_existing
 
 T0 = dt.datetime(2024, 3, 1)
@@ -62,6 +62,16 @@ def test_hot_key_is_split(spark, small_limits, job):
     assert "skew=true" in _final_plan(joined)
 
 
+def test_requests_are_not_sorted_by_code(spark, small_limits):
+    """A popular code holds any number of requests, so none of the joins may gather them in memory."""
+    links = spark.createDataFrame([(1, "a.example/x", "aaaaaa", T0, "192.0.2.1")], schemas.LINKS)
+    requests = spark.createDataFrame([(i, T0, "AAAAAA", True) for i in range(9)], schemas.REQUESTS)
+    for joined in (resolve_requests(requests, links), resolve_as_of(requests, links), resolve_codes(requests.withColumn("code", F.col("query_string")), links)):
+        by_match = [line for line in _final_plan(joined).splitlines() if "Join" in line and "_match" in line]
+        assert by_match and all("ShuffledHashJoin" in line for line in by_match)
+        assert {r.status for r in joined.collect()} == {"found"}
+
+
 def test_codes_that_start_with_a_nul_character_resolve(spark):
     code = "\u0000abcde"
     links = spark.createDataFrame([(1, "a.example/x", code, T0, "192.0.2.1")], schemas.LINKS)
