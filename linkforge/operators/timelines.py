@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkforge.functions.times import day_of, epoch_seconds, floor_to_hour
+from linkforge.session import written
 
 
 def as_of_join(events: DataFrame, states: DataFrame, key: str, at: str, since: str) -> DataFrame:
@@ -20,6 +21,8 @@ def as_of_join(events: DataFrame, states: DataFrame, key: str, at: str, since: s
     columns, which are NULL where an event has no state yet.  Events without a key have
     none.  Of states with equal key and time the greatest counts.
     """
+    # Read for their days, their times and those without a key: written, they are made only once.
+    events = written(events, "dated-events")
     carried = [c for c in states.columns if c != key]
     state = F.struct(since, *[c for c in carried if c != since])
     days = [key, "_day"]

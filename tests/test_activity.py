@@ -12,6 +12,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkforge import schemas
 from linkforge.operators.timelines import as_of_join, fullest_span, periods, running_peak
@@ -166,6 +167,21 @@ def test_states_as_of_events(spark):
     assert_same(rows_of(found.select("id", "k", "at", "since", "value")), wanted)
 
 
+def test_events_are_made_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def key(i):
+        made.add(1)
+        return "ab"[i % 2] if i % 3 else None
+
+    times = F.lit(START).cast("timestamp_ntz")
+    events = spark.range(60).select("id", key("id").alias("k"), times.alias("at"))
+    states = spark.range(1).select(F.lit("a").alias("k"), times.alias("since"), F.lit(1).alias("value"))
+    assert as_of_join(events, states, "k", "at", "since").filter("value = 1").count() == 20
+    assert made.value == 60
+
+
 def test_peaks_spans_and_periods(spark):
     draw = random.Random(4)
     changes = [(draw.choice("ab"), at, draw.choice([1, 1, -1])) for at in made_up_times(draw, 200)]
