@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkforge.functions.access_log import parse_line
+from linkforge.functions.access_log import parse_lines
 from linkforge.functions.times import day_of
 from linkforge.functions.urls import is_ipv4, target_host
 from linkforge.operators.networks import link_networks
@@ -25,7 +25,7 @@ SPAN_SECONDS = 60
 # -- web server log -------------------------------------------------------------
 def parse_log(lines: DataFrame) -> DataFrame:
     """Typed parts of every line, with the line itself; copies of a line count once."""
-    return lines.distinct().select("line_id", "line", *[part.alias(name) for name, part in parse_line(F.col("line")).items()])
+    return parse_lines(lines.distinct())
 
 
 def ingest_access_log(lines: DataFrame, base: str) -> DataFrame:

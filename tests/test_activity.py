@@ -69,6 +69,13 @@ def test_every_clause_of_the_line_grammar(spark):
         assert found[number][0] == (number >= len(BAD_LINES)), line
 
 
+def test_a_line_is_matched_once(spark):
+    """However many parts are read, and also if only sound lines are wanted."""
+    lines = spark.createDataFrame([(1, GOOD)], schemas.ACCESS_LOG)
+    plan = activity_jobs.parse_log(lines).filter("sound")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(line") == 1
+
+
 def test_log_ingest_and_rerun(spark, sf_small, tmp_path):
     lines = tables.access_log(spark, sf_small)
     wanted = Counter((line_id, *plain_line(line)) for line_id, line in set(map(tuple, lines.collect())))
