@@ -169,7 +169,9 @@ def host_address_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lost_visits(requests: DataFrame, links: DataFrame, lookups: DataFrame) -> DataFrame:
     """Registry rows with found requests whose host didn't resolve at that moment, and how many."""
-    resolved = resolve_requests(requests, links).filter("status = 'found'").select("entry", "ts", target_host("long_link").alias("host"))
+    # Hosts are taken from the registry, which has far fewer rows than the log.
+    hosts = links.withColumn("long_link", target_host("long_link"))
+    resolved = resolve_requests(requests, hosts).filter("status = 'found'").select("entry", "ts", F.col("long_link").alias("host"))
     # Hosts that need no lookup get none.
     asked = resolved.withColumn("asked", F.when(~is_ipv4("host"), F.col("host")))
     answers = lookups.groupBy(F.lower("host").alias("asked"), "asked_at").agg((F.count_if(is_ipv4("ip")) == 0).alias("failed"))
