@@ -31,8 +31,10 @@ TOP = 2000
 GROUP_BYTES = 8 << 20
 # Groups that one task takes one after the other, which evens out their sizes.
 GROUPS_PER_TASK = 4
-# Text whose suffixes a task sorts at once.
+# Text whose words a task numbers at once.
 CHUNK_BYTES = 16 << 20
+# Suffixes of such a text that are laid out word by word at once.
+SLICE = 1 << 18
 # Parts of a language's candidates that are ranked before they meet.
 RANKED_PARTS = 64
 
@@ -62,7 +64,7 @@ class Words:
             self.names += [language.encode() + b"\t" + word for word in list(numbers)[1:]]
             self.totals[language] = int(words.sum())
         self.sequence = np.concatenate([*parts, np.zeros(LONGEST, np.int32)])
-        self.starts = np.flatnonzero(self.sequence)
+        self.starts = np.flatnonzero(self.sequence).astype(np.int32)
         self.hashes = np.array([crc32(name) for name in self.names], np.uint64)
 
     def column(self, before: np.ndarray | None, at: np.ndarray, depth: int) -> np.ndarray:
@@ -76,6 +78,23 @@ class Words:
         mixed = (mixed + np.uint64(1)) * _MIXER
         return mixed ^ (mixed >> np.uint64(29))
 
+    def dealt(self, groups: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Group of each suffix, and words of the prefix that decides it: the shortest that isn't ``frequent``."""
+        group, decided = np.zeros(len(self.starts), np.int32), np.zeros(len(self.starts), np.int32)
+        for start in range(0, len(self.starts), SLICE):
+            at = np.arange(start, min(start + SLICE, len(self.starts)))
+            column = prefix = None
+            for depth in range(LONGEST):
+                column = self.column(column, self.starts[at], depth)
+                prefix = self.mixed(prefix, column)
+                rare = np.ones(len(prefix), bool)
+                if depth < LONGEST - 1 and len(frequent):
+                    rare = frequent[np.minimum(np.searchsorted(frequent, prefix), len(frequent) - 1)] != prefix
+                decided[at[rare]] = depth + 1
+                group[at[rare]] = (prefix[rare] >> np.uint64(8)) % np.uint64(groups)
+                at, column, prefix = at[~rare], column[~rare], prefix[~rare]
+        return group, decided
+
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
     for batch in slices(batches, size=CHUNK_BYTES):
@@ -137,43 +156,40 @@ def _order(columns: list[np.ndarray], sizes: list[int]) -> tuple[np.ndarray, np.
 
 
 def _suffix_parts(texts: DataFrame, groups: int, frequent: np.ndarray) -> DataFrame:
-    """Distinct suffixes of each chunk by group: words, word numbers, occurrences and length of the deciding prefix."""
+    """Distinct suffixes of each chunk by group: words, word numbers, occurrences and length of the deciding prefix.
+
+    A group that goes on in the chunk's next slice has a part in each.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _chunks(batches):
-            columns, prefix = [], None
-            decided = np.zeros(len(words.starts), np.int32)
-            group = np.zeros(len(words.starts), np.int64)
-            for depth in range(LONGEST):
-                columns.append(words.column(columns[-1] if columns else None, words.starts, depth))
-                prefix = words.mixed(prefix, columns[-1])
-                rare = np.ones(len(prefix), bool)
-                if depth < LONGEST - 1 and len(frequent):
-                    rare = frequent[np.minimum(np.searchsorted(frequent, prefix), len(frequent) - 1)] != prefix
-                now = (decided == 0) & rare
-                decided[now] = depth + 1
-                group[now] = (prefix[now] >> np.uint64(8)) % np.uint64(groups)
-            order, new = _order([group, *columns], [groups] + [len(words.names)] * LONGEST)
-            firsts = np.flatnonzero(new)
-            counts = np.diff(firsts, append=len(order)).astype(np.int32)
-            order = order[firsts]
-            group, suffixes, decided = group[order], np.stack([*columns, decided])[:, order], decided[order]
-            cuts = [*np.flatnonzero(np.diff(group, prepend=-1)).tolist(), len(group)]
+            groups_of, decided_by = words.dealt(groups, frequent)
+            by_group = np.argsort(groups_of, kind="stable").astype(np.int32)
             place = np.zeros(len(words.names), np.int32)
-            for start, end in zip(cuts, cuts[1:]):
-                used = suffixes[:LONGEST, start:end]
-                flat = used.reshape(-1)
-                place[flat] = np.arange(len(flat))
-                held = flat[place[flat] == np.arange(len(flat))]
-                held = held[held > 0]
-                place[held], place[0] = np.arange(1, len(held) + 1), 0
-                arrays = np.concatenate([place[flat], counts[start:end], decided[start:end]])
-                names = b"\n".join([words.names[number] for number in held.tolist()])
-                row = {
-                    "group": int(group[start]), "suffixes": end - start, "words": pa.compress(names, "zstd", asbytes=True),
-                    "words_size": len(names), "numbers": pa.compress(arrays.tobytes(), "zstd", asbytes=True),
-                }
-                yield pa.RecordBatch.from_pylist([row], schema)
+            for first in range(0, len(by_group), SLICE):
+                at = by_group[first : first + SLICE]
+                group, columns = groups_of[at], []
+                for depth in range(LONGEST):
+                    columns.append(words.column(columns[-1] if columns else None, words.starts[at], depth))
+                order, new = _order([group, *columns], [groups] + [len(words.names)] * LONGEST)
+                firsts = np.flatnonzero(new)
+                counts = np.diff(firsts, append=len(order)).astype(np.int32)
+                order = order[firsts]
+                group, suffixes, decided = group[order], np.stack([column[order] for column in columns]), decided_by[at[order]]
+                cuts = [*np.flatnonzero(np.diff(group, prepend=-1)).tolist(), len(group)]
+                for start, end in zip(cuts, cuts[1:]):
+                    flat = suffixes[:, start:end].reshape(-1)
+                    place[flat] = np.arange(len(flat))
+                    held = flat[place[flat] == np.arange(len(flat))]
+                    held = held[held > 0]
+                    place[held], place[0] = np.arange(1, len(held) + 1), 0
+                    arrays = np.concatenate([place[flat], counts[start:end], decided[start:end]])
+                    names = b"\n".join([words.names[number] for number in held.tolist()])
+                    row = {
+                        "group": int(group[start]), "suffixes": end - start, "words": pa.compress(names, "zstd", asbytes=True),
+                        "words_size": len(names), "numbers": pa.compress(arrays.tobytes(), "zstd", asbytes=True),
+                    }
+                    yield pa.RecordBatch.from_pylist([row], schema)
 
     fields = "group long, suffixes long, words binary, words_size long, numbers binary"
     schema = pa.schema([(f.split()[0], pa.binary() if f.endswith("binary") else pa.int64()) for f in fields.split(", ")])

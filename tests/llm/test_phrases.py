@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,6 +70,38 @@ def test_like_a_plain_count(spark, monkeypatch, group_bytes):
     assert len(wanted) > 60
 
 
+def dealt(rows, groups):
+    """The parts that one task makes of ``rows``."""
+    batch = pa.RecordBatch.from_pydict({"lang": [lang for lang, _ in rows], "text": [text for _, text in rows]})
+    docs = SimpleNamespace(mapInArrow=lambda work, fields: work(iter([batch])))
+    for part in phrases._suffix_parts(docs, groups, np.array([], np.uint64)):
+        yield from part.to_pylist()
+
+
+def test_memory_of_dealing_suffixes():
+    """A task holds a few numbers for each word of its text, not all suffixes word by word."""
+    draw = random.Random(5)
+    rows = [("en", " ".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=2000))) for _ in range(1000)]
+    tracemalloc.start()
+    try:
+        assert {part["group"] for part in dealt(rows, 64)} <= set(range(64))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 60 * 2000 * 1000
+
+
+def test_group_in_several_slices(monkeypatch):
+    """Suffixes laid out a few at a time give the same phrases as all at once."""
+    rows = [(lang or "und", text or "") for lang, text in made_up_rows(1)]
+    whole = list(dealt(rows, 1))
+    monkeypatch.setattr(phrases, "SLICE", 100)
+    sliced = list(dealt(rows, 1))
+    assert len(whole) == 1 and len(sliced) > 20
+    found = [sorted(phrases.SuffixTree(iter(parts)).phrases(4)) for parts in (whole, sliced)]
+    assert found[0] == found[1] and len(found[0]) > 60
+
+
 def test_scores_beyond_64_bits(spark, monkeypatch):
     counts = [("en", "a", 4_000_000_000_000), ("en", "b", 5_000_000_000_000), ("en", "a b", 3_000_000_000_001)]
     totals = spark.createDataFrame([("en", 90_000_000_000_000)], "lang string, n long")
